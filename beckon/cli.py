@@ -43,15 +43,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def job_options(args: argparse.Namespace) -> dict:
+    """The keyword arguments of the chosen job."""
+    options = {parameter.name: _read_option(args, parameter) for parameter in _options(args.job)}
+    if "output_dir" in inspect.signature(args.job).parameters:
+        options["output_dir"] = args.output_dir
+    return options
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("beckon").setLevel(logging.INFO)
     spark = build_session(f"beckon {args.name}", args.master)
-    options = {parameter.name: _read_option(args, parameter) for parameter in _options(args.job)}
-    if "output_dir" in inspect.signature(args.job).parameters:
-        options["output_dir"] = args.output_dir
-    result = args.job(spark, args.input_dir, **options)
+    result = args.job(spark, args.input_dir, **job_options(args))
     Store(spark, args.output_dir).write(f"results/{args.name}", result).show()
 
 

@@ -16,6 +16,7 @@ from beckon.storage.store import Store
 MISSING = -1e18
 
 _MIN_ROWS_PER_TASK = 50_000
+_ROUNDING_NOISE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,7 @@ class TreeModel:
             stepSize=boosting.rate,
             maxDepth=boosting.max_depth,
             minInstancesPerNode=boosting.min_leaf_rows,
+            minInfoGain=_ROUNDING_NOISE,
             maxIter=boosting.fixed_rounds,
             seed=0,
         )

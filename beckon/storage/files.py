@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, through the session's Hadoop file system."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -13,11 +14,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if it is absent or a stop came between it and its checksum."""
     file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+            return None
+        raise
     finally:
         stream.close()
 

@@ -98,11 +98,8 @@ class Store:
 
     def read_json(self, name: str) -> dict | None:
         """The content of a JSON file, or None if it is absent or was cut short."""
-        path = self.path(f"{name}.json")
-        if not files.exists(self.spark, path):
-            return None
         try:
-            return json.loads(files.read_text(self.spark, path))
+            return json.loads(files.read_text(self.spark, self.path(f"{name}.json")) or "")
         except json.JSONDecodeError:
             return None
 

@@ -1,16 +1,22 @@
-"""Helpers for comparing a job's result with its SQL definition or with rows written out by hand."""
+"""Helpers for building inputs, comparing results and simulating stops."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from beckon.sources.schemas import RAW_SCHEMAS
+from beckon.storage import files
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
@@ -57,6 +63,13 @@ def write_export(folder: Path, name: str, rows: Sequence[dict], part: str | None
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(RAW_SCHEMAS[name])), path)
 
 
+def write_exports(folder: Path, **tables: Sequence[dict]) -> str:
+    """Write all eight raw tables. Those that are not given are empty."""
+    for name in RAW_SCHEMAS:
+        write_export(folder, name, tables.get(name, []))
+    return str(folder)
+
+
 def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
 
@@ -66,6 +79,47 @@ def text_lines(folder: Path) -> list[str]:
     return [line for file in sorted(folder.glob("part-*")) for line in file.read_text("utf-8").splitlines()]
 
 
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files below a folder. Their names are unique to the write that made them."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode=mode)
+    return printed.getvalue()
+
+
+def auc(scored: pd.DataFrame, score: str = "probability") -> float:
+    """The area under the ROC curve by the rank-sum formula."""
+    ranks = scored[score].rank()[scored.label == 1]
+    return (ranks.mean() - (len(ranks) + 1) / 2) / (len(scored) - len(ranks))
+
+
+@contextmanager
+def stop_before_marking(name: str) -> Iterator[None]:
+    """Expect a run that is stopped after it wrote the files of ``name`` but before it marked them complete."""
+    write_text = files.write_text
+
+    def write_or_stop(spark, path, text):
+        if f"/{name}/" in path:
+            raise InterruptedError(path)
+        write_text(spark, path, text)
+
+    with mock.patch.object(files, "write_text", write_or_stop), pytest.raises(InterruptedError):
+        yield
+
+
+def forget_last_commit(output_dir: str) -> None:
+    """Make each stream look as if it was stopped after writing its last batch but before committing it."""
+    logs = list(Path(output_dir).rglob("commits"))
+    assert logs
+    for log in logs:
+        last = max(int(file.name) for file in log.glob("[0-9]*"))
+        (log / str(last)).unlink()
+        (log / f".{last}.crc").unlink(missing_ok=True)
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns], strict=True))
 
