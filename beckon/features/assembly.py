@@ -143,14 +143,14 @@ def frequency_table(stages: FeatureStages) -> DataFrame:
 
     counted = ("uid_code", "qid_code", *profile.CATEGORY_CODES, "hour", "weekday", "q_day", "q_hour", "q_weekday")
     kept = (*without(ROW_COLUMNS, ["day"]), *counted, "score", *MEMBER_TOPIC_FEATURES, *profile.PAIR_FEATURES)
-    rows = profile.with_topic_overlap(described(stages.targets)).select(*kept)
+    rows = profile.with_topic_overlap(described(stages.targets())).select(*kept)
     encoded = frequency_encode(rows, counted, fit_on=described(tables.invitations))
     return lookup(lookup(encoded, replies, QUESTION), habits, MEMBER)
 
 
 def checked(stages: FeatureStages, table: DataFrame) -> DataFrame:
     """Return an assembled table after making sure that it has as many rows as each snapshot has targets."""
-    require_same_counts(stages.targets, table, "snapshot")
+    require_same_counts(stages.targets(), table, "snapshot")
     return table
 
 
@@ -172,7 +172,7 @@ def _frequencies_among_targets(
     stages: FeatureStages, key: str, tables: Sequence[DataFrame], columns: Sequence[str]
 ) -> DataFrame:
     """Encode attributes of an entity once per entity, weighted by its targets, instead of once per target."""
-    entities = merge_tables([stages.targets.groupBy(key).agg(F.count("*").alias("targets")), *tables], [key], "left")
+    entities = merge_tables([stages.targets().groupBy(key).agg(F.count("*").alias("targets")), *tables], [key], "left")
     return frequency_encode(entities, columns, weight="targets").drop("targets")
 
 
@@ -189,7 +189,7 @@ def _assemble(
         MEMBER: [*of_members, stages.member_history, partial(member_frequencies, stages)],
     }
     built = iter(stages.together(*[stage for group in wanted.values() for stage in group]))
-    rows = stages.targets.select(*ROW_COLUMNS, "hour", weekday("day").alias("weekday"))
+    rows = stages.targets().select(*ROW_COLUMNS, "hour", weekday("day").alias("weekday"))
     return lookup_all(rows, {keys: [next(built) for _ in group] for keys, group in wanted.items() if group})
 
 

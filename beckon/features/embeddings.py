@@ -1,83 +1,70 @@
 """Member and question vectors pooled from topic and word vectors, and the cosines between them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beckon.features.entities import MEMBER, PAIR
-from beckon.functions.arrays import dot, each_item, unit
+from beckon.functions.arrays import each_item
 from beckon.functions.stats import total
-from beckon.operators.joins import lookup_all, merge_tables, restrict
-from beckon.operators.pooling import VectorTable
+from beckon.functions.vectors import dot
+from beckon.operators.joins import lookup, merge_tables, restrict
+from beckon.operators.pooling import Pool, VectorTable
 
 
 def question_vectors(questions: DataFrame, topics: VectorTable, words: VectorTable) -> DataFrame:
     """Mean, sum and maximum over each question's distinct topics, and the mean over its title's words."""
-    topic_modes = {"topic_mean": "mean", "topic_sum": "sum", "topic_max": "max"}
-    pooled = [
-        topics.pool_lists(questions, ["qid"], F.array_distinct("topics"), topic_modes),
-        words.pool_lists(questions, ["qid"], "title_words", {"title_mean": "mean"}),
-    ]
-    return merge_tables([questions.select("qid"), *pooled], ["qid"], "left").drop("total_weight")
+    of_topics = {f"topic_{mode}": Pool(F.array_distinct("topics"), mode) for mode in ("mean", "sum", "max")}
+    pooled = topics.with_pooled(questions, ["qid"], of_topics)
+    return words.with_pooled(pooled, ["qid"], {"title_mean": Pool("title_words")}).select(
+        "qid", *of_topics, "title_mean"
+    )
 
 
 def member_vectors(members: DataFrame, topics: VectorTable) -> DataFrame:
     """The means over each member's distinct followed topics and over their interests, plain and weighted."""
-    interests = members.select("uid", F.inline(F.arrays_zip("interest_topics", "interest_weights")))
-    interests = interests.toDF("uid", "id", "weight")
-    pooled = [
-        topics.pool_lists(members, ["uid"], F.array_distinct("followed"), {"followed_mean": "mean"}),
-        topics.pool(interests, ["uid"], {"interest_mean": "mean"}),
-        topics.pool(interests, ["uid"], {"interest_weighted": "mean"}, "weight"),
-    ]
-    return merge_tables([members.select("uid"), *pooled], ["uid"], "left").drop("total_weight")
+    pools = {
+        "followed_mean": Pool(F.array_distinct("followed")),
+        "interest_mean": Pool("interest_topics"),
+        "interest_weighted": Pool("interest_topics", weights="interest_weights"),
+    }
+    return topics.with_pooled(members, ["uid"], pools).select("uid", *pools)
 
 
 def written_text_vectors(history: DataFrame, words: VectorTable) -> DataFrame:
     """The mean vector of all words that each member wrote in the answers of a snapshot's history."""
-    pooled = words.pool_lists(history, MEMBER, "body_words", {"text_mean": "mean"})
+    pooled = words.pool_groups(history, MEMBER, "text_mean", Pool("body_words"))
     return pooled.withColumnRenamed("total_weight", "words_used")
 
 
-def directions(
-    rows: DataFrame, keys: Sequence[str], ids: str | Column, vectors: VectorTable, name: str
-) -> DataFrame:
-    """The unit vector of each key's items, as ``name``; null if their vectors add up to zero."""
-    return vectors.pool_lists(rows, keys, ids, {name: "sum"}).select(*keys, unit(name).alias(name))
+def topic_direction(topics: str) -> Pool:
+    """The direction of a set of topics. Sorting gives equal sets vectors that are equal to the last bit."""
+    return Pool(F.sort_array(F.array_distinct(topics)), "direction")
 
 
 def topic_cosines(
     targets: DataFrame, members: DataFrame, questions: DataFrame, member_topics: DataFrame, topics: VectorTable
 ) -> DataFrame:
     """How close each target question's topics are to those its member follows, likes and has answered."""
-    members, questions = restrict(members, targets, ["uid"]), restrict(questions, targets, ["qid"])
-    return _pair_cosines(
-        targets,
-        [directions(questions, ["qid"], F.array_distinct("topics"), topics, "asked")],
-        [
-            directions(members, ["uid"], F.array_distinct("followed"), topics, "followed"),
-            directions(members, ["uid"], "interest_topics", topics, "interest"),
-            directions(member_topics, MEMBER, F.array("topic"), topics, "answered"),
-        ],
-        {f"cos_{side}": ("asked", side) for side in ("followed", "interest", "answered")},
-    )
+    asked = topics.with_pooled(restrict(questions, targets, ["qid"]), ["qid"], {"asked": topic_direction("topics")})
+    answered = member_topics.groupBy(*MEMBER).agg(F.collect_list("topic").alias("answered"))
+    lists = merge_tables([targets.select(*MEMBER).distinct(), answered, members], MEMBER, "left")
+    sets = {"followed": "followed", "interest": "interest_topics", "answered": "answered"}
+    known = topics.with_pooled(lists, MEMBER, {f"of_{name}": topic_direction(s) for name, s in sets.items()})
+    return _pair_cosines(targets, asked, known, {f"cos_{name}": ("asked", f"of_{name}") for name in sets})
 
 
 def text_cosines(
     targets: DataFrame, questions: DataFrame, history: DataFrame, topics: VectorTable, words: VectorTable
 ) -> DataFrame:
     """How close each target question's topics and title are to the text its member wrote in ``history``."""
-    questions = restrict(questions, targets, ["qid"])
-    return _pair_cosines(
-        targets,
-        [
-            directions(questions, ["qid"], F.array_distinct("topics"), topics, "topics"),
-            directions(questions, ["qid"], "title_words", words, "title"),
-        ],
-        [directions(history, MEMBER, "body_words", words, "written")],
-        {f"cos_{side}": (side, "written") for side in ("topics", "title")},
-    )
+    asked = restrict(questions, targets, ["qid"])
+    asked = topics.with_pooled(asked, ["qid"], {"of_topics": topic_direction("topics")})
+    asked = words.with_pooled(asked, ["qid"], {"of_title": Pool("title_words", "direction")})
+    written = words.pool_groups(history, MEMBER, "written", Pool("body_words", "direction"))
+    cosines = {f"cos_{name}": (f"of_{name}", "written") for name in ("topics", "title")}
+    return _pair_cosines(targets, asked, written, cosines)
 
 
 def coverage(lists: DataFrame, column: str, vectors: DataFrame) -> DataFrame:
@@ -93,12 +80,8 @@ def coverage(lists: DataFrame, column: str, vectors: DataFrame) -> DataFrame:
 
 
 def _pair_cosines(
-    targets: DataFrame,
-    of_questions: Sequence[DataFrame],
-    of_members: Sequence[DataFrame],
-    cosines: Mapping[str, tuple[str, str]],
+    targets: DataFrame, questions: DataFrame, members: DataFrame, cosines: Mapping[str, tuple[str, str]]
 ) -> DataFrame:
     """Vectors are pooled and normalised once per entity, which leaves one inner product per distinct pair."""
-    pairs = targets.select(*PAIR).distinct()
-    both = lookup_all(pairs, {("qid",): of_questions, MEMBER: of_members})
+    both = lookup(lookup(targets.select(*PAIR).distinct(), questions, ["qid"]), members, MEMBER)
     return both.select(*PAIR, *[dot(*sides).alias(name) for name, sides in cosines.items()])

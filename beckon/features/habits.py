@@ -5,22 +5,20 @@ snapshot's activity window and the answer must not be later than the cutoff. Eve
 invitations and repeated answer rows weigh more, except in counts of distinct answers.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beckon.features.entities import MEMBER, PAIR, QUESTION
 from beckon.functions.scalars import weekday
 from beckon.functions.stats import describe
 from beckon.operators.joins import lookup
+from beckon.operators.modes import weighted_modes
 from beckon.snapshots import ACTIVITY_HISTORY_DAYS, TRAILING_DAYS, Snapshots, history_window
 
 NO_VALUE = -1
 
 # The column suffix of each window, and how many days up to the cutoff its invitations lie in.
 _WINDOWS = {"": ACTIVITY_HISTORY_DAYS} | {f"_last{days}": days for days in TRAILING_DAYS}
-_TRAILING = list(_WINDOWS)[1:]
 
 
 def invited_answers(answers: DataFrame, invites: DataFrame, snapshots: Snapshots) -> DataFrame:
@@ -46,9 +44,11 @@ def invited_answers(answers: DataFrame, invites: DataFrame, snapshots: Snapshots
 
 def question_replies(invited: DataFrame) -> DataFrame:
     """The distinct invited answers of each question, and their share in each trailing window."""
-    counts = invited.groupBy(*QUESTION).agg(*_replies("q_"), F.max("a_day").alias("q_last_answer_day"))
-    shares = [(F.col(f"q_replies{w}") / F.col("q_replies")).alias(f"q_reply_share{w}") for w in _TRAILING]
-    return counts.select(*QUESTION, *[f"q_replies{w}" for w in _WINDOWS], *shares, "q_last_answer_day")
+    return invited.groupBy(*QUESTION).agg(
+        *[_replies(window).alias(f"q_replies{window}") for window in _WINDOWS],
+        *[(_replies(window) / _replies("")).alias(f"q_reply_share{window}") for window in _WINDOWS if window],
+        F.max("a_day").alias("q_last_answer_day"),
+    )
 
 
 def last_replies(invited: DataFrame) -> DataFrame:
@@ -66,64 +66,34 @@ def member_habits(invited: DataFrame) -> DataFrame:
 
     The hour lag is the difference of the clock hours plus 24, not the elapsed time.
     """
-    cells = _weekly_cells(invited)
-    member = Window.partitionBy(*MEMBER)
-    # For each mode: the value it is taken of, and the matches that vote for it.
-    modes = {f"hour{w}": ("a_hour", f"matches{w}") for w in _WINDOWS} | {"weekday": ("weekday", "matches")}
-    votes = {
-        f"votes_{mode}": F.sum(matches).over(member.orderBy(value).rangeBetween(0, 0))
-        for mode, (value, matches) in modes.items()
-    }
-    voted = cells.withColumns(votes).withColumns({f"most_{name}": F.max(name).over(member) for name in votes})
-
-    def mean(summed: str, matches: str = "matches") -> Column:
-        return F.try_divide(F.sum(summed), F.sum(matches))
-
-    def lag_stats(lag: str) -> list[Column]:
-        return [
-            mean(f"{lag}_sum").alias(f"u_{lag}_mean"),
-            F.sum(f"{lag}_sum").alias(f"u_{lag}_sum"),
-            F.max(f"{lag}_max").alias(f"u_{lag}_max"),
-            F.min(f"{lag}_min").alias(f"u_{lag}_min"),
-        ]
-
-    habits = voted.groupBy(*MEMBER).agg(
-        *[F.nullif(F.sum(f"replies{w}"), F.lit(0)).alias(f"u_replies{w}") for w in _WINDOWS],
-        *lag_stats("hour_lag"),
-        *lag_stats("day_lag"),
-        *[mean(f"hours{w}", f"matches{w}").alias(f"u_mean_hour{w}") for w in _WINDOWS],
-        *[_mean_of_winners(value, f"votes_{mode}").alias(f"u_modal_{mode}") for mode, (value, _) in modes.items()],
-        F.max("last_day").alias("u_last_answer_day"),
+    matches = {window: F.col("copies") * F.col(f"invitations{window}") for window in _WINDOWS}
+    mean_hours = [
+        F.try_divide(F.sum(count * F.col("a_hour")), F.sum(count)).alias(f"u_mean_hour{window}")
+        for window, count in matches.items()
+    ]
+    totals = invited.groupBy(*MEMBER).agg(
+        *[F.nullif(_replies(window), F.lit(0)).alias(f"u_replies{window}") for window in _WINDOWS],
+        *_lag_stats("hour", F.col("a_hour") + 24),
+        *_lag_stats("day", F.col("a_day")),
+        *mean_hours,
+        F.max("a_day").alias("u_last_answer_day"),
     )
-    return habits.fillna(NO_VALUE)
-
+    polls = {f"u_modal_hour{window}": (F.col("a_hour"), count) for window, count in matches.items()}
+    polls["u_modal_weekday"] = (weekday("a_day"), matches[""])
+    habits = totals.join(weighted_modes(invited, MEMBER, polls), list(MEMBER))
+    return habits.select(*totals.columns[:-1], *polls, "u_last_answer_day").fillna(NO_VALUE)
 
-def _replies(prefix: str) -> Sequence[Column]:
-    return [F.count_if(F.col(f"invitations{w}") > 0).alias(f"{prefix}replies{w}") for w in _WINDOWS]
 
-
-def _weekly_cells(invited: DataFrame) -> DataFrame:
-    """Totals over the matches per member, weekday and hour: at most 168 rows for even the busiest member."""
-    matches = {window: F.col("copies") * F.col(f"invitations{window}") for window in _WINDOWS}
-    lags = []
-    for unit, answered in (("hour", F.col("a_hour") + 24), ("day", F.col("a_day"))):
-        lags += [
-            F.sum(matches[""] * answered - F.col("copies") * F.col(f"{unit}_sum")).alias(f"{unit}_lag_sum"),
-            F.max(answered - F.col(f"{unit}_min")).alias(f"{unit}_lag_max"),
-            F.min(answered - F.col(f"{unit}_max")).alias(f"{unit}_lag_min"),
-        ]
-    return invited.groupBy(*MEMBER, weekday("a_day").alias("weekday"), "a_hour").agg(
-        *_replies(""),
-        *[F.sum(count).alias(f"matches{window}") for window, count in matches.items()],
-        *[F.sum(count * F.col("a_hour")).alias(f"hours{window}") for window, count in matches.items()],
-        *lags,
-        F.max("a_day").alias("last_day"),
-    )
+def _replies(window: str) -> Column:
+    return F.count_if(F.col(f"invitations{window}") > 0)
 
 
-def _mean_of_winners(value: str, votes: str) -> Column:
-    """The mean of the distinct values with the most votes, rounded down; null without votes."""
-    wins = (F.col(votes) > 0) & (F.col(votes) == F.col(f"most_{votes}"))
-    winners = F.collect_set(F.when(wins, F.col(value)))
-    summed = F.aggregate(winners, F.lit(0), lambda so_far, winner: so_far + winner)
-    return F.floor(F.try_divide(summed, F.size(winners))).cast("int")
+def _lag_stats(unit: str, answered: Column) -> list[Column]:
+    """Statistics of ``answered`` minus the invitation's day or hour over all matches."""
+    summed = F.sum(F.col("copies") * (F.col("invitations") * answered - F.col(f"{unit}_sum")))
+    return [
+        (summed / F.sum(F.col("copies") * F.col("invitations"))).alias(f"u_{unit}_lag_mean"),
+        summed.alias(f"u_{unit}_lag_sum"),
+        F.max(answered - F.col(f"{unit}_min")).alias(f"u_{unit}_lag_max"),
+        F.min(answered - F.col(f"{unit}_max")).alias(f"u_{unit}_lag_min"),
+    ]

@@ -54,6 +54,11 @@ def member_profiles(members: DataFrame) -> DataFrame:
     return encoded.select("uid", *MEMBER_FEATURES, "top_interest", *MEMBER_TOPICS)
 
 
+def member_counts(members: DataFrame) -> DataFrame:
+    """The categories as they are, the score and the topic counts, and the topic lists that pairs need."""
+    return with_interest_features(members).select("uid", *CATEGORIES, "score", *MEMBER_COUNTS, *MEMBER_TOPICS)
+
+
 def question_profiles(questions: DataFrame) -> DataFrame:
     """The lengths and creation time of each question, and the topic list that pairs need."""
     counts = [F.size(items).alias(name) for name, items in QUESTION_COUNTS.items()]
@@ -102,7 +107,10 @@ def weekdays() -> dict[str, Column]:
 
 
 def with_count_features(rows: DataFrame, members: DataFrame, questions: DataFrame) -> DataFrame:
-    """Add the member's categories as they are, all list lengths, the overlap counts and ``gap_days``."""
-    both = with_member_and_question(rows, with_interest_features(members), question_profiles(questions))
+    """Add the member's categories as they are, all list lengths, the overlap counts and ``gap_days``.
+
+    The two sides come from :func:`member_counts` and :func:`question_profiles`.
+    """
+    both = with_member_and_question(rows, members, questions)
     features = (*CATEGORIES, "score", *MEMBER_COUNTS, *QUESTION_COUNTS, *OVERLAP_COUNTS)
     return with_topic_overlap(both).select(*rows.columns, *features, question_age()["gap_days"].alias("gap_days"))

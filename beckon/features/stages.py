@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import asdict
-from functools import cached_property, wraps
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from beckon.features import embeddings, habits, history, profile, topics
 from beckon.features.entities import MEMBER
 from beckon.operators.joins import merge_tables, restrict
 from beckon.operators.pooling import VectorTable
-from beckon.session import map_concurrently
+from beckon.session import run_together
 from beckon.snapshots import SNAPSHOTS, Snapshots
 from beckon.sources.tables import Tables
 from beckon.storage.store import Store
@@ -45,13 +45,14 @@ class FeatureStages:
         self.output = Store(spark, output_dir)
         self.store = self.output.folder("features", {"input": input_dir, "snapshots": list(map(asdict, snapshots))})
 
-    @cached_property
-    def targets(self) -> DataFrame:
-        return self.tables.targets(self.snapshots)
-
     def together(self, *stages: Stage) -> list[DataFrame]:
         """Run several stages side by side. One that they have in common is still built only once."""
-        return map_concurrently(self.store.spark, lambda stage: stage(), stages)
+        return run_together(self.store.spark, *stages)
+
+    @stored
+    def targets(self) -> DataFrame:
+        """One week of the log, which most other stages need more than once."""
+        return self.tables.targets(self.snapshots).drop("invite_time")
 
     @stored
     def member_profiles(self) -> DataFrame:
@@ -73,13 +74,17 @@ class FeatureStages:
     def member_delays(self) -> DataFrame:
         return history.answer_delay_stats(self.tables.answers, self.tables.questions, self.snapshots)
 
+    @stored
+    def invited_answers(self) -> DataFrame:
+        return habits.invited_answers(self.tables.answers, self.tables.invites, self.snapshots)
+
     @stored
     def member_habits(self) -> DataFrame:
-        return habits.member_habits(self._invited_answers())
+        return habits.member_habits(self.invited_answers())
 
     @stored
     def question_replies(self) -> DataFrame:
-        return habits.question_replies(self._invited_answers())
+        return habits.question_replies(self.invited_answers())
 
     @stored
     def question_topic_edges(self) -> DataFrame:
@@ -88,8 +93,9 @@ class FeatureStages:
     @stored
     def member_topic_edges(self) -> DataFrame:
         """The answered topics of the members among each snapshot's targets."""
-        answers = restrict(topics.authored(self.tables.answers, self.snapshots), self.targets, MEMBER)
-        return topics.member_topic_edges(answers, self.question_topic_edges())
+        targets, edges = self.together(self.targets, self.question_topic_edges)
+        answers = restrict(topics.authored(self.tables.answers, self.snapshots), targets, MEMBER)
+        return topics.member_topic_edges(answers, edges)
 
     @stored
     def topic_measures(self) -> DataFrame:
@@ -111,12 +117,9 @@ class FeatureStages:
     def topic_cosines(self) -> DataFrame:
         tables, vectors = self.tables, VectorTable(self.tables.topic_vectors)
         answered = self.member_topic_edges()
-        return embeddings.topic_cosines(self.targets, tables.members, tables.questions, answered, vectors)
+        return embeddings.topic_cosines(self.targets(), tables.members, tables.questions, answered, vectors)
 
     def _history(self, key: str) -> DataFrame:
         invited = history.invite_label_stats(self.tables.invites, key, self.snapshots)
         answered = history.answer_stats(self.tables.answers, self.tables.questions, key, self.snapshots)
         return merge_tables([invited, answered], ["snapshot", key])
-
-    def _invited_answers(self) -> DataFrame:
-        return habits.invited_answers(self.tables.answers, self.tables.invites, self.snapshots)

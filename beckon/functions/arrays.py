@@ -1,4 +1,4 @@
-"""Expressions on lists of ids and on vectors, both of which are plain arrays."""
+"""Expressions on lists of ids."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,17 +31,3 @@ def values_for(wanted: Column, items: str | Column, values: str | Column) -> Col
 def padded(items: str, length: int) -> Column:
     """Exactly ``length`` entries: the first items, then zeros."""
     return F.slice(F.concat(or_empty(items), F.array_repeat(F.lit(0), length)), 1, length)
-
-
-def unit(vector: str) -> Column:
-    """The vector scaled to length 1; null if it is null or all zero."""
-
-    def scaled(squares: Column) -> Column:
-        return F.when(squares > 0, F.transform(vector, lambda x: x / F.sqrt(squares)))
-
-    return F.aggregate(vector, F.lit(0.0), lambda squares, x: squares + x * x, scaled)
-
-
-def dot(left: str, right: str) -> Column:
-    """The inner product, which is the cosine for two :func:`unit` vectors; null if either is null."""
-    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda so_far, x: so_far + x)

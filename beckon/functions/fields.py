@@ -14,7 +14,7 @@ WORD = "W"
 CHAR = "SW"
 
 # Formats of the raw fields.
-TIME = r"\AD([0-9]{1,5})-H([01]?[0-9]|2[0-3])\z"
+TIME = r"\AD[0-9]{1,5}-H(?:[01]?[0-9]|2[0-3])\z"
 ITEM_NUMBER = r"[1-9][0-9]{0,8}"
 NUMBER = r"-?[0-9]{1,9}(?:\.[0-9]+)?(?:[eE]-[0-9]+)?"
 VECTOR = rf"\A *{NUMBER}(?: +{NUMBER}){{{VECTOR_SIZE - 1}}} *\z"
@@ -22,17 +22,17 @@ VECTOR = rf"\A *{NUMBER}(?: +{NUMBER}){{{VECTOR_SIZE - 1}}} *\z"
 
 def day_of(column: str) -> Column:
     """The day of a time such as ``D3865-H22``; null if the time is unreadable."""
-    return _captured_int(column, TIME, 1)
+    return _int_if(column, TIME, F.substr(F.substring_index(column, "-", 1), F.lit(2)))
 
 
 def hour_of(column: str) -> Column:
     """The hour of a time such as ``D3865-H22``; null if the time is unreadable."""
-    return _captured_int(column, TIME, 2)
+    return _int_if(column, TIME, F.substring_index(column, "H", -1))
 
 
 def item_of(column: str, prefix: str) -> Column:
     """The number of one item such as ``T7``; null for anything else."""
-    return _captured_int(column, rf"\A{prefix}({ITEM_NUMBER})\z", 1)
+    return _int_if(column, rf"\A{prefix}{ITEM_NUMBER}\z", F.substr(column, F.lit(len(prefix) + 1)))
 
 
 def items_of(column: str, prefix: str) -> Column:
@@ -57,9 +57,8 @@ def vector_of(column: str) -> Column:
     return F.when(is_vector(column), F.split(F.trim(column), " +").cast("array<double>"))
 
 
-def _captured_int(column: str, pattern: str, group: int) -> Column:
-    # regexp_extract gives empty text without a match, and casting that costs an exception per row.
-    return F.get(F.regexp_extract_all(column, F.lit(pattern), group), 0).cast("int")
+def _int_if(column: str, pattern: str, digits: Column) -> Column:
+    return F.when(F.col(column).rlike(pattern), digits.cast("int"))
 
 
 def _entries(column: str, pattern: str) -> Column:

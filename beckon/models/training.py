@@ -2,16 +2,17 @@
 
 import logging
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import Protocol
 
+from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from beckon.operators.slots import vector_metadata, vector_size
 from beckon.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -30,29 +31,40 @@ class Model(Protocol):
         """What a report should say about the model."""
 
 
-@contextmanager
-def training_set(rows: DataFrame, min_rows_per_task: int) -> Iterator[DataFrame]:
-    """Cache ``rows`` in even partitions while a learner makes its many passes over them.
+def or_blank(rows: DataFrame) -> DataFrame:
+    """The rows, or if there are none a blank row of each label, from which a model learns to say one half."""
+    if not rows.isEmpty():
+        return rows
+    log.warning("There are no rows to learn from; the model will give every row a probability of 0.5")
+    return rows.sparkSession.range(2).select(*[_blank(field) for field in rows.schema])
 
-    A learner pays for every task in every pass, so a small set gets few partitions. An empty set is
-    replaced by one blank row of each label, which gives a model that says one half for everything.
+
+def training_set(rows: DataFrame, min_rows_per_task: int) -> DataFrame:
+    """Checkpoint ``rows`` in even partitions for a learner's many passes.
+
+    Each pass pays for every task and ships the lineage with it. So a small set gets few partitions, and the
+    plan that made the rows is cut off.
     """
-    count = rows.count()
-    if count == 0:
-        log.warning("There are no rows to learn from; the model will give every row a probability of 0.5")
-        rows = rows.sparkSession.range(2).select(*[_blank(field) for field in rows.schema])
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(count // min_rows_per_task, cores), math.ceil(count / _MAX_ROWS_PER_TASK))
-    cached = rows.repartition(tasks).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+    return rows.repartition(tasks).checkpoint()
+
+
+def prepare(
+    rows: DataFrame, stages: Sequence[Estimator | Transformer], features: str, min_rows_per_task: int
+) -> tuple[list[Transformer], DataFrame]:
+    """Fit the stages that lead to the vector column ``features``; return them and the training set."""
+    rows = or_blank(rows)
+    fitted = Pipeline(stages=list(stages)).fit(rows)
+    examples = fitted.transform(rows).select("label", features)
+    # A learner needs the size of the vector, but not a description of each slot.
+    sized = examples.withMetadata(features, vector_metadata(vector_size(examples.schema[features])))
+    return fitted.stages, training_set(sized, min_rows_per_task)
 
 
 def _blank(field: StructField) -> Column:
     if isinstance(field.dataType, VectorUDT):
-        value = array_to_vector(F.array_repeat(F.lit(0.0), field.metadata["ml_attr"]["num_attrs"]))
+        value = array_to_vector(F.array_repeat(F.lit(0.0), vector_size(field)))
     else:
         value = (F.col("id") if field.name == "label" else F.lit(0)).cast(field.dataType)
     return value.alias(field.name, metadata=field.metadata)

@@ -8,7 +8,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beckon.models.training import training_set
+from beckon.models.training import or_blank, training_set
+from beckon.operators.slots import vector_metadata
 from beckon.storage.scratch import enable_checkpoints
 from beckon.storage.store import Store
 
@@ -66,9 +67,8 @@ class TreeModel:
                 validationIndicatorCol="valid", validationTol=boosting.tolerance, maxIter=boosting.max_rounds
             )
         else:
-            examples = examples.where(~F.col("valid"))
-        with training_set(examples, _MIN_ROWS_PER_TASK) as cached:
-            booster = learner.fit(cached)
+            examples = or_blank(examples.where(~F.col("valid")))
+        booster = learner.fit(training_set(examples, _MIN_ROWS_PER_TASK))
         # Only the probability is needed, and every further output would walk all trees again.
         return cls(tuple(features), booster.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol(""))
 
@@ -120,5 +120,4 @@ class TreeModel:
 
 def _vector(features: Sequence[str]) -> Column:
     values = ", ".join(f"coalesce(double(`{name}`), {MISSING})" for name in features)
-    size = {"ml_attr": {"num_attrs": len(features)}}
-    return array_to_vector(F.expr(f"array({values})")).alias("_features", metadata=size)
+    return array_to_vector(F.expr(f"array({values})")).alias("_features", metadata=vector_metadata(len(features)))

@@ -29,6 +29,11 @@ def without(columns: Iterable[str], patterns: Sequence[str]) -> list[str]:
     return [name for name in dict.fromkeys(columns) if not any(fnmatchcase(name, p) for p in patterns)]
 
 
+def keep(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Select columns by name. On a wide table this makes far fewer calls into the JVM than ``select``."""
+    return rows.selectExpr(*[f"`{name}`" for name in names])
+
+
 def stacked(values: Mapping[str, Column], name: str, value: str) -> Column:
     """A generator of one (``name``, ``value``) row per entry, to aggregate many columns in one shuffle."""
     entries = [F.struct(F.lit(key).alias(name), column.alias(value)) for key, column in values.items()]

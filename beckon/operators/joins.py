@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beckon.operators.columns import keep
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the other columns of ``table`` to ``rows``, whose keys may be hot or null. ``how`` may be inner.
@@ -18,14 +20,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     it gives the join a partitioning of its own which Spark is always free to split.
     """
     added = [name for name in table.columns if name not in keys]
-    renamed = {key: f"_table_{key}" for key in keys}
-
-    def route(names: Sequence[str]) -> Column:
-        return F.xxhash64(F.lit(",".join(added)), *[F.col(name).cast("string") for name in names])
-
-    same_keys = [F.col(key) == F.col(other) for key, other in renamed.items()]
-    same_route = route(keys) == route(list(renamed.values()))
-    return rows.join(table.withColumnsRenamed(renamed), [same_route, *same_keys], how).drop(*renamed.values())
+    route = F.xxhash64(F.lit(",".join(added)), *[F.col(key).cast("string") for key in keys])
+    joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), ["_route", *keys], how)
+    return keep(joined, [*rows.columns, *added])
 
 
 def merge_tables(tables: Sequence[DataFrame], keys: Sequence[str], how: str = "full") -> DataFrame:

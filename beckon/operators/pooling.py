@@ -1,64 +1,113 @@
-"""Pooling the vectors of many items into one vector per key."""
+"""Pooling the vectors of a list of items into one vector."""
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
+from typing import Literal, NamedTuple
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beckon.functions.arrays import each_item
 from beckon.functions.fields import VECTOR_SIZE
-from beckon.operators.joins import lookup
+from beckon.functions.vectors import by_position, normalised
+from beckon.operators.joins import lookup, merge_tables
 
-# A vector takes about 600 bytes in a hash table, so this many make a broadcast of about 300 MB.
-BROADCAST_VECTORS = 500_000
+# This many vectors make a broadcast of about 130 MB.
+BROADCAST_VECTORS = 250_000
 
-# How each pooling mode aggregates one position of the vectors.
-_MODES = {
-    "sum": "sum(_weight * embedding[{0}])",
-    "mean": "sum(_weight * embedding[{0}])",
-    "max": "max(embedding[{0}])",
+# How each mode aggregates one position of the vectors.
+_WEIGHTED_SUM = "sum(weight * get(embedding, {i}))"
+_AGGREGATES = {
+    "sum": _WEIGHTED_SUM,
+    "direction": _WEIGHTED_SUM,
+    "mean": f"try_divide({_WEIGHTED_SUM}, sum(weight))",
+    "max": "max(get(embedding, {i}))",
 }
 
 
+class Pool(NamedTuple):
+    """A list of ids and how to pool their vectors. ``direction`` is the sum scaled to length 1.
+
+    A repeated item counts each time, and one without a vector is skipped along with its entry in ``weights``.
+    The result is null if no item remains, if the weights add up to 0, or if it has no direction.
+    """
+
+    items: str | Column
+    mode: Literal["mean", "sum", "max", "direction"] = "mean"
+    weights: str | None = None
+
+
 class VectorTable:
-    """Vectors by ``id``. The table is counted once, and broadcast only if it is within the limit."""
+    """Vectors by ``id``. The table is counted once; it is broadcast within the limit and joined beyond it."""
 
     def __init__(self, vectors: DataFrame, broadcast_vectors: int = BROADCAST_VECTORS):
         self._vectors = vectors.select("id", "embedding")
-        self._is_small = vectors.count() <= broadcast_vectors
+        self._is_small = 0 < vectors.count() <= broadcast_vectors
 
-    def pool(
-        self, items: DataFrame, keys: Sequence[str], modes: Mapping[str, str], weight: str | None = None
-    ) -> DataFrame:
-        """One row per key that has an item with a vector; ``items`` has one row per key and ``id``.
+    def with_pooled(self, rows: DataFrame, keys: Sequence[str], pools: Mapping[str, Pool]) -> DataFrame:
+        """Add a column for each pool to rows with unique ``keys``. A small table needs no shuffle for that."""
+        if self._is_small:
+            return rows.withColumns({name: self._from_matrix(pool) for name, pool in pools.items()})
+        pooled = [self.pool_groups(rows, keys, name, pool).drop("total_weight") for name, pool in pools.items()]
+        return merge_tables([rows, *pooled], keys, "left")
+
+    def pool_groups(self, rows: DataFrame, keys: Sequence[str], name: str, pool: Pool) -> DataFrame:
+        """Pool the items of all rows of each key together, leaving out the keys whose result is null.
 
-        ``modes`` maps each output column to ``mean``, ``sum`` or ``max``. ``total_weight`` is the number of
-        items used, or the sum of their ``weight``; a mean is null if that is 0. Every position is an ordinary
-        aggregate, so a key with very many items is combined in each task before the shuffle.
+        ``total_weight`` is the number of items used or the sum of their weights. Every position is an
+        ordinary aggregate, so a key with very many items is combined in each task before the shuffle.
         """
-        weighted = items.select(*keys, "id", (F.col(weight) if weight else F.lit(1)).alias("_weight"))
+        if pool.weights:
+            items = rows.select(*keys, F.inline(F.arrays_zip(pool.items, pool.weights)))
+        else:
+            items = rows.select(*keys, each_item(pool.items), F.lit(1))
+        items = items.toDF(*keys, "id", "weight")
         if self._is_small:
-            found = weighted.join(F.broadcast(self._vectors), "id")
+            found = items.join(F.broadcast(self._vectors), "id")
         else:
-            combined = weighted.groupBy(*keys, "id").agg(F.sum("_weight").alias("_weight"))
+            combined = items.groupBy(*keys, "id").agg(F.sum("weight").alias("weight"))
             found = lookup(combined, self._vectors, ["id"], "inner")
-        pooled = found.groupBy(*keys).agg(
-            F.sum("_weight").alias("total_weight"),
-            *[_by_position(_MODES[mode]).alias(name) for name, mode in modes.items()],
+        pooled = (
+            found.groupBy(*keys)
+            .agg(F.sum("weight").alias("total_weight"), by_position(_AGGREGATES[pool.mode]).alias(name))
+            .where(F.col("total_weight") != 0)
         )
-        return pooled.withColumns({name: _divided(name) for name, mode in modes.items() if mode == "mean"})
+        return normalised(pooled, name) if pool.mode == "direction" else pooled
+
+    @cached_property
+    def _matrix(self) -> Broadcast:
+        """The sorted ids, and their vectors as the columns of a matrix."""
+        table = self._vectors.toArrow().sort_by("id")
+        numbers = table["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, VECTOR_SIZE)
+        return self._vectors.sparkSession.sparkContext.broadcast((table["id"].to_numpy(), numbers.T.copy()))
 
-    def pool_lists(
-        self, rows: DataFrame, keys: Sequence[str], ids: str | Column, modes: Mapping[str, str]
-    ) -> DataFrame:
-        """Pool the items of a list column. A repeated item counts each time."""
-        return self.pool(rows.select(*keys, each_item(ids).alias("id")), keys, modes)
+    def _from_matrix(self, pool: Pool) -> Column:
+        shared, mode = self._matrix, pool.mode
 
+        @F.arrow_udf("array<double>")
+        def pooled(lists: pa.Array, *weight_lists: pa.Array) -> pa.Array:
+            ids, matrix = shared.value
+            items = lists.flatten().to_numpy()
+            places = np.searchsorted(ids, items).clip(max=len(ids) - 1)
+            known = ids[places] == items
+            places, owners = places[known], lists.value_parent_indices().to_numpy()[known]
+            weights = weight_lists[0].flatten().to_numpy()[known] if weight_lists else np.ones(len(places))
 
-def _by_position(template: str) -> Column:
-    return F.expr(f"array({', '.join(template.format(place) for place in range(VECTOR_SIZE))})")
+            result = np.zeros((len(lists), len(matrix)))
+            filled, starts = np.unique(owners, return_index=True)
+            combine = np.maximum if mode == "max" else np.add
+            # One position at a time keeps the memory proportional to the number of items.
+            for position, coordinates in enumerate(matrix):
+                result[filled, position] = combine.reduceat(coordinates[places] * weights, starts)
 
+            totals = np.bincount(owners, weights, len(lists))
+            divisors = {"mean": totals, "direction": np.linalg.norm(result, axis=1)}.get(mode, 1.0)
+            is_null = (totals == 0) | (divisors == 0)
+            result /= np.where(is_null, 1.0, divisors)[:, np.newaxis]
+            offsets = np.arange(len(lists) + 1, dtype=np.int32) * len(matrix)
+            return pa.ListArray.from_arrays(offsets, result.ravel(), mask=pa.array(is_null))
 
-def _divided(sums: str) -> Column:
-    weight = F.col("total_weight")
-    return F.when(weight != 0, F.transform(sums, lambda x: x / weight))
+        return pooled(pool.items, pool.weights) if pool.weights else pooled(pool.items)

@@ -10,6 +10,7 @@ from beckon.session import map_concurrently
 from beckon.sources.schemas import UNUSED_MEMBER_FIELDS
 from beckon.sources.tables import Tables
 from beckon.sources.text import read_tsv, write_tsv
+from beckon.storage.scratch import pin
 from beckon.storage.store import Store
 
 
@@ -55,7 +56,8 @@ def count_feature_files(spark: SparkSession, input_dir: str, output_dir: str | N
     """
     tables, store = Tables(spark, input_dir), Store(spark, output_dir).folder("count_features")
     invitations = tables.invitations.select("split", "line_no", "qid", "uid", "invite_time", "label", "day")
-    features = profile.with_count_features(invitations, tables.members, tables.questions)
+    sides = [profile.member_counts(tables.members), profile.question_profiles(tables.questions)]
+    features = profile.with_count_features(invitations, *map_concurrently(spark, pin, sides))
 
     def export(split: str) -> DataFrame:
         rows = features.where(F.col("split") == split).drop("split", *(["label"] if split == "eval" else []))

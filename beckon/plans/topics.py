@@ -80,4 +80,4 @@ def answered_topic_overlap(
 ) -> DataFrame:
     """Find the topics of each target question that its member has answered in, and the words written there."""
     stages = FeatureStages(spark, input_dir, output_dir, snapshots)
-    return topics.shared_answered_topics(stages.targets, stages.tables.questions, stages.member_topic_edges())
+    return topics.shared_answered_topics(stages.targets(), stages.tables.questions, stages.member_topic_edges())

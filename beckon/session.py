@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,16 +13,24 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that change how fast a job runs, never what it returns. They can be set on a running session.
+TUNING = {
     # The rows of one hot key compress well, so their partition looks smaller than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Where every partition of a feature table proves small, the log is joined to it without being sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles a longer method, and wide aggregates generate them. Beyond it Spark splits the code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+# Settings that only take effect when the application starts.
+STARTUP = {
     # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Recording the Python call site of every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -33,8 +41,16 @@ def build_session(
     name: str = "beckon", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the recommended settings. Without ``master``, spark-submit chooses it."""
-    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Give the session each ``TUNING`` setting that neither the cluster nor the caller has chosen."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def map_concurrently(
@@ -47,6 +63,11 @@ def map_concurrently(
         return [future.result() for future in futures]
 
 
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run steps that take no argument side by side and return their results."""
+    return map_concurrently(spark, lambda step: step(), steps)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a few Python rows into a local relation, which has a known size and needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beckon.operators.columns import integer_columns
+from beckon.session import tune
 from beckon.snapshots import Snapshots, select_targets
 from beckon.sources.exports import read_export
 from beckon.sources.typed import typed_table
@@ -19,10 +20,11 @@ class Tables:
 
     ``folder`` holds either raw exports, which are typed as they are read, or the output of
     ``preprocess_raw_files``, which is typed already and lets jobs skip the days they do not need.
+    Every job starts here, so this is also where the session gets its :func:`~beckon.session.tune` defaults.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark = tune(spark)
         self.folder = folder
 
     def table(self, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from beckon.features.stages import FeatureStages
-from beckon.operators.pooling import VectorTable
+from beckon.operators.pooling import Pool, VectorTable
 from beckon.plans import embeddings, feature_tables, history, profiles, topics
 from beckon.snapshots import Snapshot, history_window
 from beckon.sources.tables import Tables
@@ -110,12 +110,13 @@ def test_cosines_of_pooled_vectors(spark, exports):
 
 
 def test_vectors_beyond_the_broadcast_limit_pool_the_same(spark, odd_dir, many_partitions):
-    tables, modes = Tables(spark, odd_dir), {"mean": "mean", "sum": "sum", "max": "max"}
+    tables = Tables(spark, odd_dir)
+    pools = {mode: Pool("followed", mode) for mode in ("mean", "sum", "max", "direction")}
+    pools["weighted"] = Pool("interest_topics", weights="interest_weights")
     small, large = (
-        VectorTable(tables.word_vectors, limit).pool_lists(tables.questions, ["qid"], "desc_words", modes)
-        for limit in (1000, 1)
+        VectorTable(tables.topic_vectors, limit).with_pooled(tables.members, ["uid"], pools) for limit in (99, 1)
     )
-    assert "BroadcastHashJoin" in plan_of(small) and "BroadcastHashJoin" not in plan_of(large)
+    assert "Exchange" not in plan_of(small) and "Broadcast" not in plan_of(large)
     assert_same_rows(large.collect(), small.collect())
 
 
