@@ -10,9 +10,10 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+from beckon import plans, streaming
 from beckon.session import build_session
 from beckon.snapshots import train_and_eval
-from beckon.storage.store import Store
+from beckon.storage.store import output_store
 
 Job = Callable[..., DataFrame]
 
@@ -20,11 +21,9 @@ Job = Callable[..., DataFrame]
 def find_jobs() -> dict[str, Job]:
     """Every public function of the job packages that takes a session and an input folder, by name."""
     jobs = {}
-    for package in map(import_module, ("beckon.plans", "beckon.streaming")):
+    for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                if name[0] != "_" and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]:
-                    jobs[name] = function
+            jobs.update(inspect.getmembers(import_module(found.name), _is_job))
     return jobs
 
 
@@ -56,8 +55,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("beckon").setLevel(logging.INFO)
     spark = build_session(f"beckon {args.name}", args.master)
+    store = output_store(spark, args.output_dir)
     result = args.job(spark, args.input_dir, **job_options(args))
-    Store(spark, args.output_dir).write(f"results/{args.name}", result).show()
+    store.write(f"results/{args.name}", result).show()
+
+
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "input_dir"]
 
 
 def _options(job: Job) -> list[inspect.Parameter]:
@@ -69,11 +75,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     """Offer a job's parameter as a flag, or a group of settings as one flag per field."""
 
     def add(name: str, default, **how) -> None:
-        command.add_argument(f"--{name.replace('_', '-')}", default=default, help=f"default: {default}", **how)
+        flag = "--" + name.replace("_", "-")
+        command.add_argument(flag, default=default, help=f"default: {default}", **how)
 
     name, default = parameter.name, parameter.default
     if name == "snapshots":
-        add("cutoffs", [snapshot.cutoff for snapshot in default], type=int, nargs=2, metavar=("TRAIN", "EVAL"))
+        cutoffs = [snapshot.cutoff for snapshot in default]
+        add("cutoffs", cutoffs, type=int, nargs=2, metavar=("TRAIN", "EVAL"))
     elif name == "days":
         add(name, default, type=int, nargs="+")
     elif isinstance(default, bool):
@@ -88,5 +96,6 @@ def _read_option(args: argparse.Namespace, parameter: inspect.Parameter):
     if parameter.name == "snapshots":
         return train_and_eval(*args.cutoffs)
     if is_dataclass(parameter.default):
-        return replace(parameter.default, **{field: getattr(args, field) for field in asdict(parameter.default)})
+        fields = {field: getattr(args, field) for field in asdict(parameter.default)}
+        return replace(parameter.default, **fields)
     return getattr(args, parameter.name)

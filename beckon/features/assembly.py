@@ -141,7 +141,8 @@ def frequency_table(stages: FeatureStages) -> DataFrame:
     def described(rows: DataFrame) -> DataFrame:
         return profile.with_member_and_question(rows, members, questions).withColumns(profile.weekdays())
 
-    counted = ("uid_code", "qid_code", *profile.CATEGORY_CODES, "hour", "weekday", "q_day", "q_hour", "q_weekday")
+    times = ("hour", "weekday", "q_day", "q_hour", "q_weekday")
+    counted = ("uid_code", "qid_code", *profile.CATEGORY_CODES, *times)
     kept = (*without(ROW_COLUMNS, ["day"]), *counted, "score", *MEMBER_TOPIC_FEATURES, *profile.PAIR_FEATURES)
     rows = profile.with_topic_overlap(described(stages.targets())).select(*kept)
     encoded = frequency_encode(rows, counted, fit_on=described(tables.invitations))
@@ -157,7 +158,8 @@ def checked(stages: FeatureStages, table: DataFrame) -> DataFrame:
 @stored
 def member_frequencies(stages: FeatureStages) -> DataFrame:
     """The profile of each target member, with the id and text categories encoded by their frequency."""
-    codes, profiles = stages.together(partial(key_codes, stages.tables.members, "uid"), stages.member_profiles)
+    member_codes = partial(key_codes, stages.tables.members, "uid")
+    codes, profiles = stages.together(member_codes, stages.member_profiles)
     described = [codes, profiles.select("uid", *profile.CATEGORY_CODES, "score")]
     return _frequencies_among_targets(stages, "uid", described, ["uid_code", *_TEXT_CODES])
 
@@ -165,14 +167,16 @@ def member_frequencies(stages: FeatureStages) -> DataFrame:
 @stored
 def question_frequencies(stages: FeatureStages) -> DataFrame:
     """The id of each target question, encoded by its frequency."""
-    return _frequencies_among_targets(stages, "qid", [key_codes(stages.tables.questions, "qid")], ["qid_code"])
+    codes = key_codes(stages.tables.questions, "qid")
+    return _frequencies_among_targets(stages, "qid", [codes], ["qid_code"])
 
 
 def _frequencies_among_targets(
     stages: FeatureStages, key: str, tables: Sequence[DataFrame], columns: Sequence[str]
 ) -> DataFrame:
     """Encode attributes of an entity once per entity, weighted by its targets, instead of once per target."""
-    entities = merge_tables([stages.targets().groupBy(key).agg(F.count("*").alias("targets")), *tables], [key], "left")
+    counts = stages.targets().groupBy(key).agg(F.count("*").alias("targets"))
+    entities = merge_tables([counts, *tables], [key], "left")
     return frequency_encode(entities, columns, weight="targets").drop("targets")
 
 

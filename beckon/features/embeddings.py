@@ -44,10 +44,16 @@ def topic_direction(topics: str) -> Pool:
 
 
 def topic_cosines(
-    targets: DataFrame, members: DataFrame, questions: DataFrame, member_topics: DataFrame, topics: VectorTable
+    targets: DataFrame,
+    members: DataFrame,
+    questions: DataFrame,
+    member_topics: DataFrame,
+    topics: VectorTable,
 ) -> DataFrame:
     """How close each target question's topics are to those its member follows, likes and has answered."""
-    asked = topics.with_pooled(restrict(questions, targets, ["qid"]), ["qid"], {"asked": topic_direction("topics")})
+    asked = restrict(questions, targets, ["qid"])
+    asked = topics.with_pooled(asked, ["qid"], {"asked": topic_direction("topics")})
+    # The edges are distinct, so the topic vocabulary bounds the list of even the busiest member.
     answered = member_topics.groupBy(*MEMBER).agg(F.collect_list("topic").alias("answered"))
     lists = merge_tables([targets.select(*MEMBER).distinct(), answered, members], MEMBER, "left")
     sets = {"followed": "followed", "interest": "interest_topics", "answered": "answered"}

@@ -113,4 +113,5 @@ def with_count_features(rows: DataFrame, members: DataFrame, questions: DataFram
     """
     both = with_member_and_question(rows, members, questions)
     features = (*CATEGORIES, "score", *MEMBER_COUNTS, *QUESTION_COUNTS, *OVERLAP_COUNTS)
-    return with_topic_overlap(both).select(*rows.columns, *features, question_age()["gap_days"].alias("gap_days"))
+    gap_days = question_age()["gap_days"].alias("gap_days")
+    return with_topic_overlap(both).select(*rows.columns, *features, gap_days)

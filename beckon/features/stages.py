@@ -11,9 +11,9 @@ from beckon.features.entities import MEMBER
 from beckon.operators.joins import merge_tables, restrict
 from beckon.operators.pooling import VectorTable
 from beckon.session import run_together
-from beckon.snapshots import SNAPSHOTS, Snapshots
+from beckon.snapshots import Snapshots
 from beckon.sources.tables import Tables
-from beckon.storage.store import Store
+from beckon.storage.store import output_store
 
 Stage = Callable[[], DataFrame]
 _Build = Callable[["FeatureStages"], DataFrame]
@@ -38,12 +38,16 @@ class FeatureStages:
     """
 
     def __init__(
-        self, spark: SparkSession, input_dir: str, output_dir: str | None, snapshots: Snapshots = SNAPSHOTS
+        self, spark: SparkSession, input_dir: str, output_dir: str | None, snapshots: Snapshots = ()
     ):
+        """``snapshots`` may be left out by jobs that use only the stages without history."""
         self.tables = Tables(spark, input_dir)
         self.snapshots = snapshots
-        self.output = Store(spark, output_dir)
-        self.store = self.output.folder("features", {"input": input_dir, "snapshots": list(map(asdict, snapshots))})
+        self.output = output_store(spark, output_dir)
+        settings = {"input": input_dir}
+        if snapshots:
+            settings["snapshots"] = [asdict(snapshot) for snapshot in snapshots]
+        self.store = self.output.folder("features", settings)
 
     def together(self, *stages: Stage) -> list[DataFrame]:
         """Run several stages side by side. One that they have in common is still built only once."""

@@ -37,20 +37,25 @@ def answer_totals(answers: DataFrame, edges: DataFrame, by: str) -> DataFrame:
 
 def topic_answer_totals(answers: DataFrame, edges: DataFrame, snapshots: Snapshots) -> DataFrame:
     """How many answers each topic drew up to each cutoff, and how well they were received."""
-    return answer_totals(history_window(answers, "a_day", snapshots, ACTIVITY_HISTORY_DAYS), edges, "snapshot")
+    history = history_window(answers, "a_day", snapshots, ACTIVITY_HISTORY_DAYS)
+    return answer_totals(history, edges, "snapshot")
 
 
 def topic_acceptance(invites: DataFrame, edges: DataFrame, snapshots: Snapshots) -> DataFrame:
     """The ``INVITE_MEASURES`` of each topic: how often invitations to its questions were accepted."""
     history = history_window(invites, "day", snapshots, CONVERSION_HISTORY_DAYS)
-    per_question = history.groupBy(*QUESTION).agg(F.sum("label").alias("accepted"), F.count("*").alias("sent"))
+    per_question = history.groupBy(*QUESTION).agg(
+        F.sum("label").alias("accepted"), F.count("*").alias("sent")
+    )
     counts = _sum_by_topic(per_question, edges, "snapshot", ["accepted", "sent"])
     stats = counts.select(*TOPIC, *label_stats(F.col("accepted"), F.col("sent"), "inv"))
     rates = {"accept": F.col("inv_mean"), "decline": 1 - F.col("inv_mean")}
     return stats.withColumns(rates).select(*TOPIC, *INVITE_MEASURES)
 
 
-def topic_measures(answers: DataFrame, invites: DataFrame, edges: DataFrame, snapshots: Snapshots) -> DataFrame:
+def topic_measures(
+    answers: DataFrame, invites: DataFrame, edges: DataFrame, snapshots: Snapshots
+) -> DataFrame:
     """Both kinds of measure side by side. A topic has nulls for a kind that it has no rows of."""
     kinds = [topic_answer_totals(answers, edges, snapshots), topic_acceptance(invites, edges, snapshots)]
     return merge_tables(kinds, TOPIC)

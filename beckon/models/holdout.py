@@ -22,4 +22,5 @@ def fit_by_role(rows: DataFrame, features: Sequence[str], boosting: Boosting, st
 
 def score_by_role(model: Model, rows: DataFrame) -> DataFrame:
     """Add ``probability``, which is null for dropped rows only."""
-    return model.score(rows).withColumn("probability", F.when(F.col("role") != "dropped", F.col("probability")))
+    unless_dropped = F.when(F.col("role") != "dropped", F.col("probability"))
+    return model.score(rows).withColumn("probability", unless_dropped)

@@ -70,7 +70,8 @@ class TreeModel:
             examples = or_blank(examples.where(~F.col("valid")))
         booster = learner.fit(training_set(examples, _MIN_ROWS_PER_TASK))
         # Only the probability is needed, and every further output would walk all trees again.
-        return cls(tuple(features), booster.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol(""))
+        booster.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
+        return cls(tuple(features), booster)
 
     @staticmethod
     def is_saved(store: Store) -> bool:
@@ -120,4 +121,5 @@ class TreeModel:
 
 def _vector(features: Sequence[str]) -> Column:
     values = ", ".join(f"coalesce(double(`{name}`), {MISSING})" for name in features)
-    return array_to_vector(F.expr(f"array({values})")).alias("_features", metadata=vector_metadata(len(features)))
+    vector = array_to_vector(F.expr(f"array({values})"))
+    return vector.alias("_features", metadata=vector_metadata(len(features)))

@@ -140,7 +140,7 @@ def key_codes(table: DataFrame, key: str, start: int = 0) -> DataFrame:
 def frequency_encode(
     rows: DataFrame, columns: Sequence[str], fit_on: DataFrame | None = None, weight: str | None = None
 ) -> DataFrame:
-    """Add ``<column>_freq`` to columns of codes, merge their rare codes into 0 and move the others up by 1."""
+    """Add ``<column>_freq`` to code columns, merge their rare codes into 0 and move the others up by 1."""
     encoded = Encoder(rows if fit_on is None else fit_on, columns, weight).with_frequencies(rows)
     merged = {name: F.when(F.col(f"{name}_rare"), 0).otherwise(F.col(name) + 1) for name in columns}
     return encoded.withColumns(merged).drop(*[f"{name}_rare" for name in columns])
@@ -156,4 +156,7 @@ def _summarise(counts: DataFrame) -> dict[str, _Summary]:
 
 
 def _literal_lookup(dictionary: Mapping[str, int], text: Column) -> Column:
-    return F.try_element_at(F.from_json(F.lit(json.dumps(dictionary)), "map<string,bigint>"), text)
+    # As JSON, all entries reach the JVM in one call, and the optimizer folds them into a literal.
+    entries = json.dumps([{"value": value, "number": number} for value, number in dictionary.items()])
+    parsed = F.from_json(F.lit(entries), "array<struct<value: string, number: bigint>>")
+    return F.try_element_at(F.map_from_entries(parsed), text)

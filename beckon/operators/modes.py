@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def weighted_modes(rows: DataFrame, keys: Sequence[str], polls: Mapping[str, tuple[Column, Column]]) -> DataFrame:
+def weighted_modes(
+    rows: DataFrame, keys: Sequence[str], polls: Mapping[str, tuple[Column, Column]]
+) -> DataFrame:
     """One row per key with a column for each poll, which is given as an integer choice and its votes.
 
     The result is the mean of the choices with the most votes, rounded down, or null without votes. Spark's

@@ -48,11 +48,11 @@ class VectorTable:
         self._is_small = 0 < vectors.count() <= broadcast_vectors
 
     def with_pooled(self, rows: DataFrame, keys: Sequence[str], pools: Mapping[str, Pool]) -> DataFrame:
-        """Add a column for each pool to rows with unique ``keys``. A small table needs no shuffle for that."""
+        """Add a column for each pool to rows with unique ``keys``. A small table needs no shuffle."""
         if self._is_small:
             return rows.withColumns({name: self._from_matrix(pool) for name, pool in pools.items()})
-        pooled = [self.pool_groups(rows, keys, name, pool).drop("total_weight") for name, pool in pools.items()]
-        return merge_tables([rows, *pooled], keys, "left")
+        pooled = [self.pool_groups(rows, keys, name, pool) for name, pool in pools.items()]
+        return merge_tables([rows, *pooled], keys, "left").drop("total_weight")
 
     def pool_groups(self, rows: DataFrame, keys: Sequence[str], name: str, pool: Pool) -> DataFrame:
         """Pool the items of all rows of each key together, leaving out the keys whose result is null.

@@ -37,7 +37,9 @@ def with_rank(rows: DataFrame, order: Sequence[str | Column], name: str, start:
     return number_rows(ranges, {"_range": F.spark_partition_id()}, name, start)
 
 
-def with_total_before(rows: DataFrame, groups: Sequence[str], order: str, weight: str, name: str) -> DataFrame:
+def with_total_before(
+    rows: DataFrame, groups: Sequence[str], order: str, weight: str, name: str
+) -> DataFrame:
     """Add the sum of ``weight`` over the earlier rows of the group. ``order`` must be unique in a group."""
     ranges = pin(rows.repartitionByRange(*groups, order).withColumn("_range", F.spark_partition_id()))
     # As one struct, the keys also match where a group is null.

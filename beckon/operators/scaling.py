@@ -32,7 +32,9 @@ def estimated_percentile_spans(
     return _spans(rows, {name: F.percentile_approx(_filled(name), fraction, 10_000) for name in columns})
 
 
-def percentile_spans(rows: DataFrame, columns: Sequence[str], fraction: float = PERCENTILE) -> dict[str, Span]:
+def percentile_spans(
+    rows: DataFrame, columns: Sequence[str], fraction: float = PERCENTILE
+) -> dict[str, Span]:
     """From each column's minimum to its exact, linearly interpolated percentile.
 
     Spark's ``percentile`` holds all distinct values in one task. Here they are counted and ranked across
@@ -40,7 +42,8 @@ def percentile_spans(rows: DataFrame, columns: Sequence[str], fraction: float =
     """
     position = Fraction(str(fraction)) * (rows.count() - 1)
     cells = rows.select(stacked({name: _filled(name) for name in columns}, "column", "value"))
-    ranked = with_total_before(cells.groupBy("column", "value").count(), ["column"], "value", "count", "first")
+    counts = cells.groupBy("column", "value").count()
+    ranked = with_total_before(counts, ["column"], "value", "count", "first")
 
     def value_at(place: int) -> Column:
         return F.max(F.when(F.col("first") <= place, F.col("value")))

@@ -2,5 +2,5 @@
 
 Each job takes a session and an input folder (see :class:`beckon.sources.tables.Tables`) and returns a
 DataFrame. Jobs that store tables, models or files also take ``output_dir``; without it they use a new folder
-below ``spark.checkpoint.dir``. Where a result can be stated in SQL, ``sql/<job>.sql`` states it independently.
+below ``spark.checkpoint.dir``. Where a result can be stated in SQL, ``sql/<job>.sql`` states it.
 """

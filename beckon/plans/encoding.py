@@ -16,7 +16,7 @@ from beckon.operators.slots import slot_layout, with_slot_entries
 from beckon.session import map_concurrently
 from beckon.snapshots import INVITE_HISTORY_DAYS, SNAPSHOTS, Snapshot, Snapshots, history_window
 from beckon.sources.tables import Tables
-from beckon.storage.store import Store
+from beckon.storage.store import output_store
 
 HEAVY_TAILED_METRICS = ("word_count", "likes", "comments", "bookmarks", "thanks", "reports")
 
@@ -61,7 +61,7 @@ def assemble_features(spark: SparkSession, input_dir: str, output_dir: str | Non
     """Show the sparse model vector of each invitation by its non-zero slots, and store the slots' names."""
     tables = Tables(spark, input_dir)
     inputs = ModelInputs(tables.invitations, tables.members, tables.questions)
-    Store(spark, output_dir).write("slot_names", inputs.slot_names().hint("rebalance"))
+    output_store(spark, output_dir).write("slot_names", inputs.slot_names().hint("rebalance"))
     vectors = slot_layout(inputs.rows, CODES, SCALED, "slots").transform(inputs.rows)
     return with_slot_entries(vectors.select("split", "line_no", "label", "slots"), "slots").drop("slots")
 
@@ -70,7 +70,7 @@ def index_topic_sequences(spark: SparkSession, input_dir: str, output_dir: str |
     """Turn each invitation's question topics and member interests into padded sequences of ten indexes."""
     tables = Tables(spark, input_dir)
     vocabulary = model_inputs.topic_vocabulary(tables.members, tables.questions, tables.topic_vectors)
-    stored = Store(spark, output_dir).write("topic_vocabulary", vocabulary)
+    stored = output_store(spark, output_dir).write("topic_vocabulary", vocabulary)
     rows = model_inputs.with_topic_sequences(tables.invitations, tables.members, tables.questions, stored)
     return rows.select("split", "line_no", "question_sequence", "interest_sequence")
 
@@ -89,7 +89,8 @@ def percentile_scale_approx(spark: SparkSession, input_dir: str) -> DataFrame:
     rows = lookup(tables.invitations, stats, ["uid"]).fillna(0.0, names)
     spans = estimated_percentile_spans(rows, names)
     scaled = with_scaled(rows, spans).withColumns({f"{n}_p90": F.lit(spans[n].high) for n in names})
-    return scaled.select("split", "line_no", *[n + suffix for n in names for suffix in ("", "_p90", "_scaled")])
+    columns = [name + suffix for name in names for suffix in ("", "_p90", "_scaled")]
+    return scaled.select("split", "line_no", *columns)
 
 
 def log_scale(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from beckon.snapshots import ANSWER_HISTORY_DAYS, INVITE_HISTORY_DAYS, SNAPSHOTS
 from beckon.sources.tables import Tables
 from beckon.sources.text import write_tsv
 from beckon.storage.snapshot_table import materialize
-from beckon.storage.store import Store
+from beckon.storage.store import clustered, output_store
 
 
 def invite_history_lookup(spark: SparkSession, input_dir: str, snapshots: Snapshots = SNAPSHOTS) -> DataFrame:
@@ -32,7 +32,7 @@ def materialize_features(
     Absent snapshots are added in order of cutoff and stored ones are reused. The newest is then rebuilt,
     since invitations that arrive late may still change it.
     """
-    invites, store = Tables(spark, input_dir).invites, Store(spark, output_dir)
+    invites, store = Tables(spark, input_dir).invites, output_store(spark, output_dir)
     in_order = sorted(snapshots, key=lambda snapshot: snapshot.cutoff)
 
     def build(wanted: Snapshots) -> DataFrame:
@@ -52,12 +52,12 @@ def rolling_snapshot_backfill(
 
     With ``days``, only those days are computed and replaced, and only the history they need is read.
     """
-    store, name = Store(spark, output_dir), "rolling_history"
+    store, name = output_store(spark, output_dir), "rolling_history"
     invitations = Tables(spark, input_dir).invitations
     rows = invitations.select("split", "line_no", "qid", "uid", "day")
     if days is None:
         features = history.with_rolling_history(rows, invitations)
-        return store.write(name, features.hint("rebalance", "day"), ["day"])
+        return store.write(name, clustered(features, ["day"]), ["day"])
     needed = {day - back for day in days for back in range(INVITE_HISTORY_DAYS + 1)}
     features = history.with_rolling_history(
         rows.where(F.col("day").isin(*days)), invitations.where(F.col("day").isin(needed))

@@ -11,7 +11,7 @@ from beckon.sources.schemas import UNUSED_MEMBER_FIELDS
 from beckon.sources.tables import Tables
 from beckon.sources.text import read_tsv, write_tsv
 from beckon.storage.scratch import pin
-from beckon.storage.store import Store
+from beckon.storage.store import output_store
 
 
 def enrich_invites(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -35,7 +35,9 @@ def member_profile_features(spark: SparkSession, input_dir: str, output_dir: str
     return FeatureStages(spark, input_dir, output_dir).member_profiles().drop(*profile.MEMBER_TOPICS)
 
 
-def question_profile_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def question_profile_features(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store each question's text lengths, topic count and creation time."""
     return FeatureStages(spark, input_dir, output_dir).question_profiles().drop("topics")
 
@@ -46,7 +48,7 @@ def pair_topic_features(spark: SparkSession, input_dir: str, output_dir: str | N
     pairs = tables.invitations.select("uid", "qid").distinct()
     both = profile.with_member_and_question(pairs, tables.members, tables.questions)
     features = profile.with_topic_overlap(both).select("uid", "qid", *profile.PAIR_FEATURES)
-    return Store(spark, output_dir).write("pair_overlaps", features)
+    return output_store(spark, output_dir).write("pair_overlaps", features)
 
 
 def count_feature_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,7 +56,7 @@ def count_feature_files(spark: SparkSession, input_dir: str, output_dir: str | N
 
     Both are tab-separated with a header, and the scoring one has no label. They are returned as read back.
     """
-    tables, store = Tables(spark, input_dir), Store(spark, output_dir).folder("count_features")
+    tables, store = Tables(spark, input_dir), output_store(spark, output_dir).folder("count_features")
     invitations = tables.invitations.select("split", "line_no", "qid", "uid", "invite_time", "label", "day")
     sides = [profile.member_counts(tables.members), profile.question_profiles(tables.questions)]
     features = profile.with_count_features(invitations, *map_concurrently(spark, pin, sides))

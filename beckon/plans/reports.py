@@ -144,10 +144,11 @@ def snapshot_audit(spark: SparkSession, input_dir: str, snapshots: Snapshots = S
 
 
 def roc_auc(spark: SparkSession, input_dir: str, snapshots: Snapshots = SNAPSHOTS) -> DataFrame:
-    """Compute the exact AUC of reputation and of past acceptance rates, overall and per cold-start segment."""
+    """Compute the exact AUC of reputation and past acceptance rates, overall and per cold-start segment."""
     tables, train = Tables(spark, input_dir), [training_snapshot(snapshots)]
     week = history.with_invite_history(tables.targets(train), tables.invites, train)
-    described = lookup(with_segment(week, tables.invites, train), tables.members.select("uid", "score"), ["uid"])
+    segmented = with_segment(week, tables.invites, train)
+    described = lookup(segmented, tables.members.select("uid", "score"), ["uid"])
     predictors = {"reputation": "score", "member_rate": "u_inv_mean", "question_rate": "q_inv_mean"}
     values = stacked({name: F.col(column) for name, column in predictors.items()}, "predictor", "value")
     scored = described.select(values, "segment", "label")
@@ -181,4 +182,7 @@ def _profile_exports(
 
 
 def _label_counts() -> list[Column]:
-    return [F.count_if(F.col("label") == 1).alias("accepted"), F.count_if(F.col("label") == 0).alias("declined")]
+    return [
+        F.count_if(F.col("label") == 1).alias("accepted"),
+        F.count_if(F.col("label") == 0).alias("declined"),
+    ]

@@ -19,14 +19,15 @@ def downsample_negatives(
 
 def dedup_invite_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Keep the first logged invitation of each member and question; the labelled log comes first."""
-    rows = Tables(spark, input_dir).invitations.select("uid", "qid", "split", "line_no", "invite_time", "label")
+    invitations = Tables(spark, input_dir).invitations
+    rows = invitations.select("uid", "qid", "split", "line_no", "invite_time", "label")
     return first_per_key(rows, ["uid", "qid"], [F.col("split") != "train", "line_no"])
 
 
 def holdout_split(
     spark: SparkSession, input_dir: str, seed: int = SEED, split: DaySplit = DaySplit()
 ) -> DataFrame:
-    """Mark labelled invitations for validation: a random tenth, a random fifth, the last fifth, and by day."""
+    """Mark invitations for validation: a random tenth, a random fifth, the last fifth, and by day."""
     marked = Tables(spark, input_dir).invites.select(
         "line_no",
         "label",

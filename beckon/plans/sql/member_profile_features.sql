@@ -1,12 +1,14 @@
 -- The history-free features of each member.
 WITH described AS (
     SELECT *,
-        coalesce(interest_topics[list_position(interest_weights, list_max(interest_weights))], -1) AS top_interest
+        coalesce(interest_topics[list_position(interest_weights, list_max(interest_weights))], -1)
+            AS top_interest
     FROM ingest_members
 )
 SELECT uid,
     CASE WHEN gender IS NOT NULL THEN (dense_rank() OVER (ORDER BY gender) - 1)::INT END AS gender_code,
-    CASE WHEN visit_freq IS NOT NULL THEN (dense_rank() OVER (ORDER BY visit_freq) - 1)::INT END AS visit_freq_code,
+    CASE WHEN visit_freq IS NOT NULL THEN (dense_rank() OVER (ORDER BY visit_freq) - 1)::INT END
+        AS visit_freq_code,
     CASE WHEN flag_a IS NOT NULL THEN (dense_rank() OVER (ORDER BY flag_a) - 1)::INT END AS flag_a_code,
     CASE WHEN flag_b IS NOT NULL THEN (dense_rank() OVER (ORDER BY flag_b) - 1)::INT END AS flag_b_code,
     CASE WHEN flag_c IS NOT NULL THEN (dense_rank() OVER (ORDER BY flag_c) - 1)::INT END AS flag_c_code,

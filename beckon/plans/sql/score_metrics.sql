@@ -1,6 +1,7 @@
 -- The errors of past acceptance rates as probabilities for the training week.
 WITH week AS (
-    SELECT *, (SELECT coalesce(avg(label), 0.5) FROM labelled_invites WHERE day BETWEEN 3838 AND 3860) AS overall
+    SELECT *,
+        (SELECT coalesce(avg(label), 0.5) FROM labelled_invites WHERE day BETWEEN 3838 AND 3860) AS overall
     FROM invite_history_lookup
     WHERE snapshot = 'train'
 ), scored AS (

@@ -8,7 +8,7 @@ from beckon.features.stages import FeatureStages
 from beckon.operators.joins import merge_tables
 from beckon.snapshots import SNAPSHOTS, Snapshots
 from beckon.sources.tables import Tables
-from beckon.storage.store import Store
+from beckon.storage.store import output_store
 
 
 def topic_answer_stats(
@@ -21,7 +21,7 @@ def topic_answer_stats(
     reach = topics.topic_reach(topics.member_topic_edges(topics.authored(tables.answers, snapshots), edges))
     stats = merge_tables([totals, reach], topics.TOPIC, "left").fillna({"member_count": 0})
     named = stats.withColumnRenamed("answers", "answer_count")
-    return Store(spark, output_dir).write("topic_answers", named, ["snapshot"])
+    return output_store(spark, output_dir).write("topic_answers", named, ["snapshot"])
 
 
 def topic_conversion(
@@ -31,7 +31,7 @@ def topic_conversion(
     tables = Tables(spark, input_dir)
     stats = topics.topic_acceptance(tables.invites, topics.topic_edges(tables.questions), snapshots)
     named = stats.withColumnsRenamed({rate: f"{rate}_rate" for rate in topics.RATES})
-    return Store(spark, output_dir).write("topic_acceptance", named, ["snapshot"])
+    return output_store(spark, output_dir).write("topic_acceptance", named, ["snapshot"])
 
 
 def question_topic_features(
@@ -78,6 +78,7 @@ def user_topic_conversion(
 def answered_topic_overlap(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, snapshots: Snapshots = SNAPSHOTS
 ) -> DataFrame:
-    """Find the topics of each target question that its member has answered in, and the words written there."""
+    """Find the topics of each target question that its member has answered in, and the words there."""
     stages = FeatureStages(spark, input_dir, output_dir, snapshots)
-    return topics.shared_answered_topics(stages.targets(), stages.tables.questions, stages.member_topic_edges())
+    answered = stages.member_topic_edges()
+    return topics.shared_answered_topics(stages.targets(), stages.tables.questions, answered)

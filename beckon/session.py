@@ -19,8 +19,8 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Where every partition of a feature table proves small, the log is joined to it without being sorted.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The JVM never compiles a longer method, and wide aggregates generate them. Beyond it Spark splits the code.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+    # Wide aggregates generate methods that are too long for the JVM to compile. This makes Spark split them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 

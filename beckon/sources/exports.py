@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from beckon.session import tune
 from beckon.sources.schemas import RAW_SCHEMAS, VECTOR_TABLES
 from beckon.sources.text import number_lines
 from beckon.storage import files
@@ -54,7 +55,7 @@ def stream_export(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files of an export as a stream, including those that arrive later."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name])
+    reader = tune(spark).readStream.schema(RAW_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{folder}/{name}.parquet"

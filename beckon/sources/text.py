@@ -16,8 +16,8 @@ _DIALECT = {
 }
 
 # Null is written as an empty field. The reader tells that from quoted empty text only if it is given another
-# mark for null, so it gets one that no data holds.
-_UNUSED_NULL_MARK = "￿null￿"
+# mark for null, so it gets one that starts with a code point that is not a character.
+_UNUSED_NULL_MARK = chr(0xFFFF) + "null"
 
 
 def write_tsv(rows: DataFrame, path: str, header: bool) -> None:

@@ -14,6 +14,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file or a folder with anything in it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location) and len(file_system.listStatus(location)) > 0
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or None if it is absent or a stop came between it and its checksum."""
     file_system, location = _resolve(spark, path)

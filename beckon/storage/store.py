@@ -13,20 +13,23 @@ from beckon.storage.scratch import new_path
 
 log = logging.getLogger(__name__)
 
-# Written into a table's folder after its data. It also holds the schema, which an empty table would lose.
-_MARKER = "_table"
+# Marks a folder as an output folder of this library.
+_OWNER = "_beckon"
+# Notes what a folder's content is made from.
 _SETTINGS = "_settings"
+# Follows a table's data into its folder. It also holds the schema, which an empty table would lose.
+_MARKER = "_table"
 
 
 class Store:
-    """Tables and reports below ``root``, or below a new folder in the shared folder if there is none.
+    """The tables and reports below ``root``.
 
-    Tables are plain Parquet folders that any reader can open. One writer at a time may use a store.
+    Tables are plain Parquet folders that any reader can open. One run at a time may write to a store.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/") if root else new_path(spark, "output")
+        self.root = root.rstrip("/")
         self._locks: dict[str, threading.Lock] = {}
 
     def path(self, name: str) -> str:
@@ -35,16 +38,16 @@ class Store:
     def folder(self, name: str, settings: dict | None = None) -> "Store":
         """A store within this one.
 
-        ``settings`` says what its content is made from. They are noted on first use, and a later run with
-        other settings is refused, so that it cannot mistake the stored results for its own.
+        ``settings`` says what its content is made from. Each is noted on first use, and a later run with
+        another value is refused, so that it cannot mistake the stored results for its own.
         """
         inner = Store(self.spark, self.path(name))
-        if settings is not None:
-            noted = inner.read_json(_SETTINGS)
-            if noted is None:
-                inner.write_json(_SETTINGS, settings)
-            elif noted != json.loads(json.dumps(settings)):
-                raise ValueError(f"{inner.root} holds results for {noted}; use another folder for {settings}")
+        if settings:
+            noted, wanted = inner.read_json(_SETTINGS) or {}, json.loads(json.dumps(settings))
+            if noted | wanted != wanted | noted:
+                raise ValueError(f"{inner.root} holds results for {noted}; use another folder for {wanted}")
+            if wanted.keys() - noted.keys():
+                inner.write_json(_SETTINGS, noted | wanted)
         return inner
 
     def has(self, name: str) -> bool:
@@ -80,18 +83,17 @@ class Store:
         """
         with self._locks.setdefault(name, threading.Lock()):
             if self.has(name):
-                log.info("Reusing %s", self.path(name))
+                log.debug("Reusing %s", self.path(name))
                 return self.read(name)
             rows = build()
             return self.write(name, rows, [column for column in partition_by if column in rows.columns])
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that ``rows`` has rows for and leave the others untouched."""
-        rows = rows.hint("rebalance", *partition_by)
         if self.has(name):
-            self._save(name, rows, partition_by, "dynamic")
+            self._save(name, clustered(rows, partition_by), partition_by, "dynamic")
         else:
-            self.write(name, rows, partition_by)
+            self.write(name, clustered(rows, partition_by), partition_by)
 
     def write_json(self, name: str, content: dict) -> None:
         files.write_text(self.spark, self.path(f"{name}.json"), json.dumps(content, indent=1))
@@ -110,3 +112,22 @@ class Store:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*partition_by).parquet(self.path(name))
         log.info("Wrote %s", self.path(name))
+
+
+def output_store(spark: SparkSession, output_dir: str | None = None) -> Store:
+    """The store that a job writes to: ``output_dir``, or else a new folder in the shared folder.
+
+    Jobs replace their own tables there. So that they can replace nothing else, the folder must be new, empty
+    or the output folder of an earlier job.
+    """
+    store = Store(spark, output_dir or new_path(spark, "output"))
+    if not files.exists(spark, store.path(_OWNER)):
+        if files.has_content(spark, store.root):
+            raise FileExistsError(f"{store.root} holds other data; choose a new or empty output folder")
+        files.write_text(spark, store.path(_OWNER), "")
+    return store
+
+
+def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows together, so that stray rows make no tiny files; large ones are split."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows

@@ -8,10 +8,12 @@ from beckon.functions.stats import label_stats
 from beckon.snapshots import INVITE_HISTORY_DAYS
 from beckon.sources.exports import stream_export
 from beckon.sources.typed import typed_invites
-from beckon.storage.store import Store
+from beckon.storage.store import Store, output_store
 from beckon.streaming.runner import add_up, commit, commit_totals, days_of, process_stream, stored_or_empty
 
-_STATS = "entity string, id string, cutoff int, inv_mean double, inv_sum bigint, inv_std double, inv_count bigint"
+_STATS = (
+    "entity string, id string, cutoff int, inv_mean double, inv_sum bigint, inv_std double, inv_count bigint"
+)
 _COUNTS = ("inv_sum", "inv_count")
 
 
@@ -23,7 +25,7 @@ def stream_invite_label_stats(
     A batch adds its own counts to the stored statistics and subtracts those of the days that it pushes out of
     the window, which a second table keeps by day. An id whose count reaches 0 is removed.
     """
-    store = Store(spark, output_dir).folder("live_acceptance")
+    store = output_store(spark, output_dir).folder("live_acceptance")
     process_stream(typed_invites(stream_export(spark, input_dir, "invites", files_per_batch)), store, _update)
     return stored_or_empty(store, "stats", _STATS)
 

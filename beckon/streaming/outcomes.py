@@ -7,11 +7,13 @@ from beckon.features.outcomes import REPLY_HOURS, answer_moments, with_outcomes
 from beckon.operators.joins import restrict
 from beckon.sources.exports import stream_export
 from beckon.sources.typed import typed_answers, typed_invites
-from beckon.storage.store import Store
+from beckon.storage.store import Store, output_store
 from beckon.streaming.runner import commit, days_of, process_stream, stored_or_empty
 
 _INVITATION = ("line_no", "qid", "uid", "day", "hour")
-_OUTCOMES = "line_no bigint, qid string, uid string, day int, hour int, answered boolean, aid string, lag_hours int"
+_OUTCOMES = (
+    "line_no bigint, qid string, uid string, day int, hour int, answered boolean, aid string, lag_hours int"
+)
 _PAIR = ("uid", "qid")
 _DAYS_APART = range(REPLY_HOURS // 24 + 1)
 
@@ -25,7 +27,7 @@ def stream_invite_outcomes(
     stored by day. A batch settles its own invitations and the stored ones whose pair has a new answer, and
     rewrites only the days on which an outcome changed.
     """
-    store = Store(spark, output_dir).folder("live_outcomes")
+    store = output_store(spark, output_dir).folder("live_outcomes")
     invites = typed_invites(stream_export(spark, input_dir, "invites", files_per_batch))
     answers = typed_answers(stream_export(spark, input_dir, "answers", files_per_batch))
     events = invites.select(*_INVITATION).unionByName(

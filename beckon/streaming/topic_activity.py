@@ -9,7 +9,7 @@ from beckon.features.topics import QUALITY, answer_totals, topic_edges
 from beckon.sources.exports import stream_export
 from beckon.sources.tables import Tables
 from beckon.sources.typed import typed_answers
-from beckon.storage.store import Store
+from beckon.storage.store import Store, output_store
 from beckon.streaming.runner import commit_totals, days_of, process_stream, stored_or_empty
 
 _TOTALS = "topic int, day int, answer_count bigint, likes bigint, bookmarks bigint, thanks bigint"
@@ -23,7 +23,7 @@ def stream_topic_activity(
     A copy can come any time later, so no watermark could ever release the ids from a state store. They are
     kept in a table by day instead. Copies share their day, so a batch reads only the days it has answers of.
     """
-    store = Store(spark, output_dir).folder("live_topics")
+    store = output_store(spark, output_dir).folder("live_topics")
     arriving = typed_answers(stream_export(spark, input_dir, "answers", files_per_batch))
     answers = arriving.select("aid", "qid", F.col("a_day").alias("day"), *QUALITY)
     process_stream(answers, store, partial(_update, input_dir))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from beckon.session import build_session, small_frame
-from beckon.storage.store import Store
+from beckon.storage.store import Store, output_store
 from tests.odd_tables import odd_tables
 from tests.support import write_exports
 
@@ -59,7 +59,7 @@ def frame(spark):
 
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
-    return Store(spark, str(tmp_path / "store"))
+    return output_store(spark, str(tmp_path / "store"))
 
 
 @pytest.fixture

@@ -1,19 +1,37 @@
-"""Small raw tables full of legal oddities. All ids and the deliberately broken fields are made up for the tests.
+"""Small raw tables full of oddities. All ids and the deliberately broken fields are made up for the tests.
 
 One member and one question hold a third of each log, and one answer is copied many times.
 """
 
 import random
 
-from beckon.sources.schemas import ANONYMOUS_CATEGORIES, ANSWER_METRICS, FLAGS, QUESTION_LISTS
+from beckon.sources.schemas import ANSWER_METRICS, CATEGORIES, FLAGS, QUESTION_LISTS
 
-AWKWARD_TEXTS = ["", " ", "-1", "a", "A", "a ", "10", "9", "é", "é", "￮", "😀", "x\ty", 'say "hi"', "a\nb", "\\N"]
+AWKWARD_TEXTS = [
+    *["", " ", "-1", "a", "A", "a ", "10", "9"],
+    *["x\ty", 'say "hi"', "a\nb", "\\N"],
+    # One letter in two Unicode forms.
+    *["\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}"],
+    # These two sort one way by code point and the other way in UTF-16.
+    *["\N{HALFWIDTH WHITE CIRCLE}", "\N{GRINNING FACE}"],
+]
 MEMBERS = [f"M{number}" for number in range(1, 25)] + ["m1", "M1 "] + AWKWARD_TEXTS
 QUESTIONS = [f"Q{number}" for number in range(1, 25)] + ["q1", " Q1", "M1"] + AWKWARD_TEXTS
 
 # The first and last days of all windows, with their neighbours.
-EDGE_DAYS = [0, 3806, 3807, 3809, 3810, 3813, 3814, 3816, 3817, 3836, 3837, 3838, 3843, 3844, 3845, 3846, 3847]
-BAD_TIMES = [None, "", "-1", "D3860", "D3860-H24", "d3860-h1", "D3860-H1 ", "D3860-H1\n", "D３８６０-H1", "D123456-H1"]
+EDGE_DAYS = [0, 3806, 3807, 3809, 3810, 3813, 3814, 3816, 3817, *range(3836, 3839), *range(3843, 3848)]
+BAD_TIMES = [
+    None,
+    "",
+    "-1",
+    "D3860",
+    "D3860-H24",
+    "d3860-h1",
+    "D3860-H1 ",
+    "D3860-H1\n",
+    "D３８６０-H1",
+    "D123456-H1",
+]
 BAD_ITEMS = ["", "-1", "{}0", "{}01", " {}1", "{}1 ", "{}1234567890", "x{}1", "{}", "{}１"]
 WEIGHTS = ["0", "0.5", "0.5", "-0.5", "2", "2.0", "4.5E-4", "3.25", "NaN", "Infinity", "", ".5", "1e3"]
 SCORES = [None, -5.0, -0.0, 0.0, 0.5, 1.0, 10.0, 10.5, 100.0, 200.0, 300.0, 350.0, 400.0, 500.0, 600.0, 601.0]
@@ -24,11 +42,14 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def time(*late_days: int) -> str | None:
         day = rng.choice([*EDGE_DAYS, *range(3852, 3870), *range(3858, 3868), *late_days])
-        return rng.choice(BAD_TIMES) if rng.random() < 0.08 else f"D{day}-H{rng.choice(['0', '00', '7', '8', '23'])}"
+        if rng.random() < 0.08:
+            return rng.choice(BAD_TIMES)
+        return f"D{day}-H{rng.choice(['0', '00', '7', '8', '23'])}"
 
     def items(prefix: str, weighted: bool = False) -> str | None:
         def entry() -> str:
-            item = rng.choice(BAD_ITEMS).format(prefix) if rng.random() < 0.15 else f"{prefix}{rng.randint(1, 22)}"
+            is_broken = rng.random() < 0.15
+            item = rng.choice(BAD_ITEMS).format(prefix) if is_broken else f"{prefix}{rng.randint(1, 22)}"
             return f"{item}:{rng.choice(WEIGHTS)}" if weighted else item
 
         entries = [entry() for _ in range(rng.choice([0, 1, 1, 2, 3, 5, 30]))]
@@ -42,7 +63,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     def member(uid: str) -> dict:
         return {
             "uid": uid,
-            **{name: rng.choice([None, *AWKWARD_TEXTS]) for name in ("gender", "visit_freq", *ANONYMOUS_CATEGORIES)},
+            **{name: rng.choice([None, *AWKWARD_TEXTS]) for name in CATEGORIES if name not in FLAGS},
             **{name: rng.choice([None, -1, 0, 1, 2, 10]) for name in FLAGS},
             "keywords": rng.choice([None, "-1"]),
             "heat_grade": rng.choice(["0", "0 "]),
@@ -55,14 +76,19 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     def vectors(prefix: str) -> list[dict]:
         # Eighths add up exactly, so that sums which should be zero are zero.
         numbers = {number: [rng.randint(-16, 16) / 8 for _ in range(64)] for number in range(1, 19)}
-        numbers |= {2: [-x for x in numbers[1]], 3: [0.0] * 64, 4: [1.0] * 63, 5: [1.0] * 65, 6: [float("nan")] * 64}
+        numbers |= {
+            2: [-x for x in numbers[1]], 3: [0.0] * 64, 4: [1.0] * 63, 5: [1.0] * 65, 6: [float("nan")] * 64
+        }
         texts = {f"{prefix}{number}": " ".join(map(str, vector)) for number, vector in numbers.items()}
         texts |= {f"{prefix}7": None, f"{prefix}8": f"  {texts[f'{prefix}8'].replace(' ', '  ')} "}
         texts |= {bad.format(prefix): texts[f"{prefix}1"] for bad in BAD_ITEMS}
         return [{"id": item, "embedding": text} for item, text in texts.items()]
 
     line_numbers = rng.sample([*range(-5, 600), *range(2**40, 2**40 + 600)], 600)
-    invites = [{"line_no": n, **pair(), "invite_time": time(), "label": int(rng.random() < 0.3)} for n in line_numbers]
+    invites = [
+        {"line_no": n, **pair(), "invite_time": time(), "label": int(rng.random() < 0.3)}
+        for n in line_numbers
+    ]
     invites_eval = [{"line_no": n, **pair(), "invite_time": time(3874, 99999)} for n in line_numbers[:120]]
     invites_eval += [
         {"line_no": 2**50 + n, "uid": uid, "qid": qid, "invite_time": "D3870-H5"}
@@ -85,13 +111,17 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         }
         answers += [answer] * (60 if number == 1 else rng.choice([1, 1, 1, 2]))
     questions = [
-        {"qid": qid, "question_time": time(3700, 3760, 3761), **{n: items(p) for n, p in QUESTION_LISTS.items()}}
+        {"qid": qid, "question_time": time(3700, 3760, 3761)}
+        | {name: items(prefix) for name, prefix in QUESTION_LISTS.items()}
         for qid in QUESTIONS
     ]
     return {
         "invites": invites,
         "invites_eval": invites_eval,
-        "members": [*map(member, MEMBERS), {"uid": "cancels", "followed": "T1,T2", "interests": "T9:0.5,T10:-0.5"}],
+        "members": [
+            *map(member, MEMBERS),
+            {"uid": "cancels", "followed": "T1,T2", "interests": "T9:0.5,T10:-0.5"},
+        ],
         "questions": [*questions, {"qid": "cancels", "topics": "T2,T1,T3", "title_words": "W3"}],
         "answers": answers,
         "topic_vectors": vectors("T"),

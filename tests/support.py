@@ -38,7 +38,9 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     assert_same_rows(_tuples(result.toArrow().select(list(types))), _tuples(expected), list(types))
 
 
-def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], names: Sequence[str] = ()) -> None:
+def assert_same_rows(
+    actual: Iterable[Sequence], expected: Iterable[Sequence], names: Sequence[str] = ()
+) -> None:
     """Both have the same rows in any order, up to rounding error."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     assert len(actual) == len(expected)
@@ -98,7 +100,7 @@ def auc(scored: pd.DataFrame, score: str = "probability") -> float:
 
 @contextmanager
 def stop_before_marking(name: str) -> Iterator[None]:
-    """Expect a run that is stopped after it wrote the files of ``name`` but before it marked them complete."""
+    """Expect a run that stops after writing the files of ``name`` but before marking them complete."""
     write_text = files.write_text
 
     def write_or_stop(spark, path, text):

@@ -1,5 +1,7 @@
 """Every job that has a SQL definition returns exactly what that definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from beckon.cli import find_jobs
@@ -9,8 +11,21 @@ from tests.support import assert_matches_sql
 JOBS = {name: job for name, job in find_jobs().items() if has_sql_definition(name)}
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The outcomes of the selected cases. Jobs on tiny tables mostly wait, so several run at a time."""
+
+    def compare(name, folder):
+        assert_matches_sql(JOBS[name](spark, folder), sql_definition(name), folder)
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    folders = {case["tables"]: request.getfixturevalue(case["tables"]) for case in cases}
+    pool = ThreadPoolExecutor(4)
+    yield {(c["name"], c["tables"]): pool.submit(compare, c["name"], folders[c["tables"]]) for c in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
-def test_job_matches_its_definition(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, folder), sql_definition(name), folder)
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_its_definition(comparisons, name, tables):
+    comparisons[name, tables].result()

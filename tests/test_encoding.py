@@ -78,8 +78,16 @@ def test_score_buckets_leave_their_gaps(frame):
 
 
 def test_types_are_narrowed_only_strictly_inside_their_limits(frame):
-    rows = frame("a int, b int, c bigint, d bigint, e int", (0, 0, -128, 0, None), (126, 127, 0, 2**31 - 1, None))
-    assert [r.stored_type for r in integer_ranges(rows)] == ["tinyint", "smallint", "smallint", "bigint", "int"]
+    rows = frame(
+        "a int, b int, c bigint, d bigint, e int", (0, 0, -128, 0, None), (126, 127, 0, 2**31 - 1, None)
+    )
+    assert [r.stored_type for r in integer_ranges(rows)] == [
+        "tinyint",
+        "smallint",
+        "smallint",
+        "bigint",
+        "int",
+    ]
 
 
 def test_constant_means_exactly_one_value(frame):
@@ -105,7 +113,11 @@ def test_every_slot_has_a_name(spark, exports, store):
     first = encoding.assemble_features(spark, folder, store.root).where("line_no = 0").first()
     names = dict(store.read("slot_names").collect())
     assert sorted(names) == list(range(first.slot_count))
-    assert [names[first.slot_indexes[place]] for place in (0, 1, -1)] == ["gender=woman", "visit_freq=-1", "score"]
+    assert [names[first.slot_indexes[place]] for place in (0, 1, -1)] == [
+        "gender=woman",
+        "visit_freq=-1",
+        "score",
+    ]
 
 
 def test_the_topic_vocabulary_is_stored_with_its_vectors(spark, exports, store):
@@ -133,5 +145,7 @@ def test_estimated_cardinalities_are_close_to_the_exact_ones(spark, request, tab
     report = reports.column_cardinality_approx(spark, folder)
     for name in ("invites", "answers"):
         estimates = rows_of(report.where(F.col("table_name") == name).drop("table_name"))
-        for estimate, exact in zip(estimates, rows_of(cardinality(read_export(spark, folder, name))), strict=True):
+        for estimate, exact in zip(
+            estimates, rows_of(cardinality(read_export(spark, folder, name))), strict=True
+        ):
             assert estimate == (exact[0], pytest.approx(exact[1], rel=0.05), exact[2])

@@ -24,7 +24,9 @@ def invites(*times_and_labels, qid="Q1"):
 
 
 def answers(*times, qid="Q1"):
-    return [{"aid": f"{qid}-{n}", "uid": "M1", "qid": qid, "answer_time": time} for n, time in enumerate(times)]
+    return [
+        {"aid": f"{qid}-{n}", "uid": "M1", "qid": qid, "answer_time": time} for n, time in enumerate(times)
+    ]
 
 
 def vector(*start):
@@ -63,7 +65,9 @@ def test_lags_compare_clock_hours_and_ignore_answers_after_the_cutoff(spark, exp
 
 def test_tied_usual_hours_are_averaged_and_rounded_down(spark, exports):
     written = answers(*[f"D3860-H{hour}" for hour in (8, 8, 21, 21, 3)])
-    result = history.user_answer_habits(spark, exports(invites=invites(("D3860-H0", 1)), answers=written), None, TRAIN)
+    result = history.user_answer_habits(
+        spark, exports(invites=invites(("D3860-H0", 1)), answers=written), None, TRAIN
+    )
     assert_only_row(result, u_modal_hour=14, u_modal_hour_last3=14, u_mean_hour=12.2, u_modal_weekday=3)
 
 
@@ -103,7 +107,9 @@ def test_cosines_of_pooled_vectors(spark, exports):
         members=[{"uid": "M1", "followed": "T1,T2,T2", "interests": "T1:5,T3:1"}],
         questions=[{"qid": "Q1", "topics": "T1,T99"}],
         invites=invites(("D3861-H1", 1)),
-        topic_vectors=[{"id": f"T{n}", "embedding": vector(*v)} for n, v in {1: [1], 2: [0, 1], 3: [-1]}.items()],
+        topic_vectors=[
+            {"id": f"T{n}", "embedding": vector(*v)} for n, v in {1: [1], 2: [0, 1], 3: [-1]}.items()
+        ],
     )
     result = embeddings.pair_topic_cosine(spark, folder, snapshots=TRAIN)
     assert_only_row(result, cos_followed=0.707107, cos_interest=None, cos_answered=None)
@@ -114,7 +120,9 @@ def test_vectors_beyond_the_broadcast_limit_pool_the_same(spark, odd_dir, many_p
     pools = {mode: Pool("followed", mode) for mode in ("mean", "sum", "max", "direction")}
     pools["weighted"] = Pool("interest_topics", weights="interest_weights")
     small, large = (
-        VectorTable(tables.topic_vectors, limit).with_pooled(tables.members, ["uid"], pools) for limit in (99, 1)
+        VectorTable(tables.topic_vectors, limit).with_pooled(
+            tables.members, ["uid"], pools
+        ) for limit in (99, 1)
     )
     assert "Exchange" not in plan_of(small) and "Broadcast" not in plan_of(large)
     assert_same_rows(large.collect(), small.collect())
@@ -126,7 +134,9 @@ def test_nothing_after_the_cutoff_changes_a_snapshot(spark, odd_dir, exports):
 
     tables = odd_tables()
     tables["answers"] = [row for row in tables["answers"] if not is_late(row["answer_time"])]
-    tables["invites"] = [row | {"label": 1} if is_late(row["invite_time"]) else row for row in tables["invites"]]
+    tables["invites"] = [
+        row | {"label": 1} if is_late(row["invite_time"]) else row for row in tables["invites"]
+    ]
     before, after = (
         feature_tables.full_feature_table(spark, folder, snapshots=TRAIN).drop("label").collect()
         for folder in (odd_dir, exports(**tables))
@@ -148,7 +158,9 @@ def test_materializing_again_rebuilds_only_the_newest_snapshot(spark, odd_dir, s
     first = rows_of(history.materialize_features(spark, odd_dir, store.root))
     files = {name: data_files(store.path(f"acceptance/snapshot={name}")) for name in ("train", "eval")}
     again = history.materialize_features(spark, odd_dir, store.root)
-    assert rows_of(again) == first == rows_of(read_tsv(spark, store.path("acceptance_text"), again.schema, True))
+    assert rows_of(again) == first == rows_of(
+        read_tsv(spark, store.path("acceptance_text"), again.schema, True)
+    )
     assert data_files(store.path("acceptance/snapshot=train")) == files["train"]
     assert data_files(store.path("acceptance/snapshot=eval")) != files["eval"]
 

@@ -23,7 +23,19 @@ def test_readable_times(spark):
 
 
 def test_unreadable_times_have_neither_day_nor_hour(spark):
-    times = [None, "", "D1", "D1-H24", "D1-H001", "D123456-H1", "d1-h1", " D1-H1", "D1-H1\n", "D１-H1", "D-1-H1"]
+    times = [
+        None,
+        "",
+        "D1",
+        "D1-H24",
+        "D1-H001",
+        "D123456-H1",
+        "d1-h1",
+        " D1-H1",
+        "D1-H1\n",
+        "D１-H1",
+        "D-1-H1",
+    ]
     assert set(evaluate(spark, times, day_of("text"), hour_of("text"))) == {(None, None)}
 
 
@@ -40,7 +52,9 @@ def test_long_lists_are_read_whole(spark):
 @settings(max_examples=15, deadline=None, database=None)
 @given(st.lists(st.text("TT,,0119 \n-", max_size=25), min_size=20, max_size=40))
 def test_lists_agree_with_splitting_on_commas(spark, texts):
-    expected = [[int(e[1:]) for e in text.split(",") if re.fullmatch("T[1-9][0-9]{0,8}", e)] for text in texts]
+    expected = [
+        [int(e[1:]) for e in text.split(",") if re.fullmatch("T[1-9][0-9]{0,8}", e)] for text in texts
+    ]
     assert evaluate(spark, texts, items_of("text", "T")) == expected
 
 
@@ -66,4 +80,6 @@ def test_interests(frame, interests, topics, weights):
 def test_vectors_need_exactly_64_numbers(spark):
     good, spaced = " ".join(["0.5"] * 64), f" {'  '.join(['-1'] * 64)}  "
     broken = [None, "", good + " 1", good[4:], good.replace("0.5", "nan", 1), good.replace(" ", "\t", 1)]
-    assert evaluate(spark, [good, spaced, *broken], vector_of("text")) == [[0.5] * 64, [-1.0] * 64] + [None] * 6
+    assert evaluate(
+        spark, [good, spaced, *broken], vector_of("text")
+    ) == [[0.5] * 64, [-1.0] * 64] + [None] * 6

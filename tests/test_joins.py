@@ -11,16 +11,31 @@ from tests.support import plan_of, rows_of
 def test_a_lookup_keeps_unmatched_and_null_keys(frame, many_partitions):
     rows = frame("key int, n int", (1, 1), (1, 2), (2, 3), (None, 4))
     table = frame("key bigint, name string", (1, "one"), (None, "none"))
-    assert rows_of(lookup(rows, table, ["key"])) == [(None, 4, None), (1, 1, "one"), (1, 2, "one"), (2, 3, None)]
+    assert rows_of(lookup(rows, table, ["key"])) == [
+        (None, 4, None),
+        (1, 1, "one"),
+        (1, 2, "one"),
+        (2, 3, None),
+    ]
 
 
 def test_tables_merge_on_the_keys_they_have(frame):
     by_both = frame("snapshot string, uid string, a int", ("train", "M1", 1))
     by_member = frame("uid string, b int", ("M1", 2), ("M3", 3))
-    rows = frame("snapshot string, uid string", ("train", "M1"), ("train", "M1"), ("eval", "M1"), ("eval", "M2"))
-    expected = [("eval", "M1", None, 2), ("eval", "M2", None, None), ("train", "M1", 1, 2), ("train", "M1", 1, 2)]
+    rows = frame(
+        "snapshot string, uid string", ("train", "M1"), ("train", "M1"), ("eval", "M1"), ("eval", "M2")
+    )
+    expected = [
+        ("eval", "M1", None, 2),
+        ("eval", "M2", None, None),
+        ("train", "M1", 1, 2),
+        ("train", "M1", 1, 2),
+    ]
     assert rows_of(lookup_all(rows, {("snapshot", "uid"): [by_both, by_member]})) == expected
-    assert rows_of(merge_tables([by_both.drop("snapshot"), by_member], ["uid"])) == [("M1", 1, 2), ("M3", None, 3)]
+    assert rows_of(merge_tables([by_both.drop("snapshot"), by_member], ["uid"])) == [
+        ("M1", 1, 2),
+        ("M3", None, 3),
+    ]
 
 
 def test_restricting_does_not_multiply(frame):
@@ -30,7 +45,9 @@ def test_restricting_does_not_multiply(frame):
 
 def test_hot_keys_are_split_even_between_steps_on_the_same_key(spark, configured, many_partitions):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
-    rows = spark.range(0, 90_000, numPartitions=12).select(key.alias("key"), F.md5(F.hex("id")).alias("payload"))
+    rows = spark.range(0, 90_000, numPartitions=12).select(
+        key.alias("key"), F.md5(F.hex("id")).alias("payload")
+    )
     counted = with_group_stats(rows, ["key"], [F.count("*").alias("rows")])
     result = with_group_stats(counted, ["key"], [F.max("payload").alias("last")], over=rows)
     summary = result.groupBy("key").agg(F.max("rows"), F.count_if(F.col("payload") == F.col("last"))).limit(1)

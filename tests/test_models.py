@@ -45,7 +45,9 @@ def test_a_loaded_tree_model_scores_the_same(rows, store):
     loaded = TreeModel.fit_once(store, fit.limit(0), ["b"], None, FEW_TREES)
     assert loaded.features == ("a", "x") and list(loaded.importances()) == ["x", "a"]
     assert rows_of(loaded.score(valid)) == rows_of(model.score(valid))
-    assert model.losses(valid)[-1] == pytest.approx(model.score(valid).agg(log_loss("probability")).first()[0])
+    assert model.losses(valid)[-1] == pytest.approx(
+        model.score(valid).agg(log_loss("probability")).first()[0]
+    )
 
 
 def test_boosting_stops_when_the_validation_rows_gain_nothing(rows):
@@ -91,7 +93,9 @@ def test_the_telling_category_ranks_first(rows):
 
 def test_the_network_keeps_the_leg_that_validates_best(rows):
     fit, valid = labelled(rows, "a + x > 1.2")
-    model = fit_network(fit, valid, CODES, NUMBERS, network=Network(hidden=(16, 8), max_legs=3, leg_tolerance=-1.0))
+    model = fit_network(
+        fit, valid, CODES, NUMBERS, network=Network(hidden=(16, 8), max_legs=3, leg_tolerance=-1.0)
+    )
     scored = model.score(valid)
     assert len(model.notes["losses"]) == 3 and auc(scored.toPandas()) > 0.85
     assert scored.agg(log_loss("probability")).first()[0] == pytest.approx(min(model.notes["losses"]))
@@ -102,7 +106,9 @@ def test_a_blend_uses_both_parts_and_scores_the_same_after_loading(rows, store):
     parts = [lambda part: fit_linear(part, ["c"], NUMBERS), lambda part: fit_crosses(part, ["a", "b"], [])]
     model = fit_blend(fit, parts)
     model.save(store)
-    chances = model.score(valid).toPandas().eval("pair = a != b\nhigh = x > 0.5").groupby(["pair", "high"]).probability
+    chances = model.score(valid).toPandas().eval(
+        "pair = a != b\nhigh = x > 0.5"
+    ).groupby(["pair", "high"]).probability
     assert chances.mean()[True, True] > 0.2 + max(chances.mean()[True, False], chances.mean()[False, True])
     assert rows_of(Classifier.load(store).score(valid)) == rows_of(model.score(valid))
 
@@ -120,7 +126,9 @@ def test_segment_models_lose_only_the_history_that_their_rows_lack():
 
 def test_fold_scores_are_averaged_only_if_complete(frame):
     def average(*scores):
-        return rows_of(average_fold_scores(frame("key int, fold int, probability double", *scores), ["key"], 2))
+        return rows_of(
+            average_fold_scores(frame("key int, fold int, probability double", *scores), ["key"], 2)
+        )
 
     assert average((1, 1, 0.75), (1, 0, 0.25)) == [(1, 0.5)]
     for incomplete in ([(1, 0, 0.5)], [(1, 0, 0.5), (1, 0, 0.5)], [(1, 0, 0.5), (1, 1, None)]):

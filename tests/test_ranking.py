@@ -19,10 +19,14 @@ def test_ranks_follow_code_points_without_gaps(frame, many_partitions):
 
 def test_running_totals_restart_in_each_group(frame, many_partitions):
     rng = random.Random(1)
-    groups = {name: [rng.randint(0, 9) for _ in range(size)] for name, size in ((None, 40), ("a", 1), ("b", 400))}
+    groups = {
+        name: [rng.randint(0, 9) for _ in range(size)] for name, size in ((None, 40), ("a", 1), ("b", 400))
+    }
     rows = [(name, place, weight) for name, weights in groups.items() for place, weight in enumerate(weights)]
     expected = [total for weights in groups.values() for total in accumulate(weights[:-1], initial=0)]
-    totals = with_total_before(frame("name string, place int, n int", *rows), ["name"], "place", "n", "before")
+    totals = with_total_before(
+        frame("name string, place int, n int", *rows), ["name"], "place", "n", "before"
+    )
     assert [row[3] for row in rows_of(totals)] == expected
 
 

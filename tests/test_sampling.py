@@ -53,7 +53,9 @@ def test_folds_are_balanced_and_shuffled_within_each_label(spark, folder, many_p
 
 def test_choices_depend_on_the_seed_and_not_on_the_layout(spark, odd_dir, many_partitions):
     def choices(rows, seed):
-        chosen = with_folds(rows, seed=seed).select("line_no", "fold", survives_thinning(0.5, seed), in_holdout(0.2, seed))
+        chosen = with_folds(rows, seed=seed).select(
+            "line_no", "fold", survives_thinning(0.5, seed), in_holdout(0.2, seed)
+        )
         return rows_of(chosen)
 
     invites = Tables(spark, odd_dir).invites
@@ -65,7 +67,14 @@ def test_roles_drop_only_declined_rows_and_validate_on_a_fifth_of_the_rest(spark
     invitations = Tables(spark, odd_dir).invitations
     roles = with_roles(invitations, keep_negatives=0.5).groupBy("label", "role").count()
     counts = {(label, role): count for label, role, count in roles.collect()}
-    assert set(counts) == {(None, "score"), (0, "dropped"), (0, "fit"), (0, "valid"), (1, "fit"), (1, "valid")}
+    assert set(counts) == {
+        (None, "score"),
+        (0, "dropped"),
+        (0, "fit"),
+        (0, "valid"),
+        (1, "fit"),
+        (1, "valid"),
+    }
     assert sum(counts.values()) == invitations.count()
     for label in (0, 1):
         assert abs(counts[label, "valid"] - (counts[label, "valid"] + counts[label, "fit"]) / 5) < 1

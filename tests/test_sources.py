@@ -77,7 +77,9 @@ def test_predictions_are_written_in_input_order(spark, frame, tmp_path, many_par
     files = len(list((tmp_path / "out").glob("part-*")))
     lines, names = text_lines(tmp_path / "out"), "qid\tuid\tinvite_time\tprobability"
     assert files > 1 and lines.count(names) == (files if header else 0)
-    assert [line for line in lines if line != names] == [f"Q{n}\tM1\tD1-H1\t{n / 1000}" for n in range(1, 201)]
+    assert [line for line in lines if line != names] == [
+        f"Q{n}\tM1\tD1-H1\t{n / 1000}" for n in range(1, 201)
+    ]
     read_back = read_prediction_file(spark, str(tmp_path / "out"), header)
     assert rows_of(read_back, "file_line", "qid") == [(n, f"Q{n}") for n in range(1, 201)]
 
@@ -89,5 +91,7 @@ def test_predictions_are_written_in_input_order(spark, frame, tmp_path, many_par
 )
 def test_unsound_scores_write_no_prediction_file(frame, tmp_path, scores):
     with pytest.raises(DataCheckError):
-        write_prediction_file(frame(INVITATION, (1, "Q", "M", None)), frame(SCORE, *scores), f"{tmp_path}/out")
+        write_prediction_file(
+            frame(INVITATION, (1, "Q", "M", None)), frame(SCORE, *scores), f"{tmp_path}/out"
+        )
     assert not (tmp_path / "out").exists()

@@ -11,7 +11,7 @@ from beckon.session import map_concurrently
 from beckon.snapshots import Snapshot
 from beckon.storage.scratch import pin, shared_folder
 from beckon.storage.snapshot_table import materialize
-from beckon.storage.store import Store
+from beckon.storage.store import Store, output_store
 from tests.support import data_files, rows_of
 
 
@@ -49,11 +49,18 @@ def test_replacing_partitions_leaves_the_others(frame, store):
 
 def test_a_folder_refuses_other_settings(store):
     store.folder("model", {"layers": (1, 2)})
-    store.folder("model", {"layers": (1, 2)})
+    store.folder("model", {"layers": (1, 2), "rate": 0.1})
     with pytest.raises(ValueError, match="another folder"):
         store.folder("model", {"layers": (3,)})
 
 
+def test_a_folder_with_other_data_is_not_written_to(spark, tmp_path):
+    (tmp_path / "members").mkdir()
+    with pytest.raises(FileExistsError):
+        output_store(spark, str(tmp_path))
+    assert [entry.name for entry in tmp_path.iterdir()] == ["members"]
+
+
 def test_snapshots_are_added_reused_and_replaced_one_by_one(frame, store):
     first, second, built = Snapshot("first", 1), Snapshot("second", 2), []
 

@@ -61,10 +61,14 @@ def test_the_window_slides_and_forgets(spark, tmp_path, store):
 def test_an_earlier_answer_corrects_an_outcome_and_other_days_stay_untouched(spark, tmp_path, store):
     def after_answer(aid, time):
         write_export(tmp_path, "answers", [{"aid": aid, "uid": "M", "qid": "Q", "answer_time": time}], aid)
-        return rows_of(stream_invite_outcomes(spark, str(tmp_path), store.root), "line_no", "aid", "lag_hours")
+        return rows_of(
+            stream_invite_outcomes(spark, str(tmp_path), store.root), "line_no", "aid", "lag_hours"
+        )
 
     times = {1: "D10-H5", 2: "D12-H0"}
-    invites = [{"line_no": n, "uid": "M", "qid": "Q", "invite_time": time, "label": 0} for n, time in times.items()]
+    invites = [
+        {"line_no": n, "uid": "M", "qid": "Q", "invite_time": time, "label": 0} for n, time in times.items()
+    ]
     write_export(tmp_path, "invites", invites, "all")
     assert after_answer("A9", "D17-H6") == [(1, None, None), (2, "A9", 126)]
     assert after_answer("A8", "D17-H5") == [(1, "A8", 168), (2, "A8", 125)]
