@@ -89,5 +89,7 @@ def _pair_cosines(
     targets: DataFrame, questions: DataFrame, members: DataFrame, cosines: Mapping[str, tuple[str, str]]
 ) -> DataFrame:
     """Vectors are pooled and normalised once per entity, which leaves one inner product per distinct pair."""
-    both = lookup(lookup(targets.select(*PAIR).distinct(), questions, ["qid"]), members, MEMBER)
+    # Spark's size estimates count an array as one number, so it must not choose to broadcast these tables.
+    asked = lookup(targets.select(*PAIR).distinct(), questions.hint("merge"), ["qid"])
+    both = lookup(asked, members.hint("merge"), MEMBER)
     return both.select(*PAIR, *[dot(*sides).alias(name) for name, sides in cosines.items()])
