@@ -8,6 +8,7 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -98,6 +99,22 @@ def auc(scored: pd.DataFrame, score: str = "probability") -> float:
     return (ranks.mean() - (len(ranks) + 1) / 2) / (len(scored) - len(ranks))
 
 
+def mean_log_loss(labels: Sequence[int], chances: Sequence[float] | float) -> float:
+    return -np.log(np.where(labels, chances, 1 - np.asarray(chances))).mean()
+
+
+def exact_logistic_fit(slots: np.ndarray, labels: Sequence[int], penalty: float) -> np.ndarray:
+    """The probabilities at the minimum of mean log-loss plus penalised squared weights, by Newton steps."""
+    inputs = np.column_stack([np.ones(len(slots)), slots])
+    ridge, weights = np.diag([0.0] + [2 * penalty] * slots.shape[1]), np.zeros(inputs.shape[1])
+    for _ in range(30):
+        chances = 1 / (1 + np.exp(-inputs @ weights))
+        gradient = inputs.T @ (chances - np.asarray(labels)) / len(inputs) + ridge @ weights
+        curvature = inputs.T * (chances * (1 - chances)) @ inputs / len(inputs) + ridge
+        weights -= np.linalg.solve(curvature, gradient)
+    return chances
+
+
 @contextmanager
 def stop_before_marking(name: str) -> Iterator[None]:
     """Expect a run that stops after writing the files of ``name`` but before marking them complete."""

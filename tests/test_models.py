@@ -15,7 +15,7 @@ from beckon.operators.checks import DataCheckError
 from beckon.operators.metrics import log_loss
 from beckon.session import small_frame
 from beckon.storage.scratch import pin
-from tests.support import auc, rows_of
+from tests.support import auc, exact_logistic_fit, rows_of
 
 CODES, NUMBERS = ["a", "b", "c"], ["x"]
 FEW_TREES = Boosting(fixed_rounds=3, max_rounds=8, min_leaf_rows=5)
@@ -67,14 +67,8 @@ def test_trees_cope_with_one_label_and_with_no_rows(rows):
 def test_the_linear_model_reaches_the_minimum_of_its_objective(rows):
     fit, _ = labelled(rows, "a + x > 1.2")
     scored = fit_linear(fit, CODES, NUMBERS, penalty=1e-3).score(fit).toPandas()
-    slots = np.column_stack([np.ones(len(scored)), scored[CODES], 1 - scored[CODES], scored.x])
-    penalty, weights = np.diag([0.0] + [2e-3] * 7), np.zeros(8)
-    for _ in range(20):
-        chances = 1 / (1 + np.exp(-slots @ weights))
-        gradient = slots.T @ (chances - scored.label) / len(scored) + penalty @ weights
-        curvature = slots.T * (chances * (1 - chances)) @ slots / len(scored) + penalty
-        weights -= np.linalg.solve(curvature, gradient)
-    assert np.allclose(scored.probability, chances, atol=0.01)
+    slots = np.column_stack([scored[CODES], 1 - scored[CODES], scored.x])
+    assert np.allclose(scored.probability, exact_logistic_fit(slots, scored.label, 1e-3), atol=0.01)
 
 
 def test_the_factorisation_machine_learns_a_pure_pair(rows):
@@ -101,6 +95,16 @@ def test_the_network_keeps_the_leg_that_validates_best(rows):
     assert scored.agg(log_loss("probability")).first()[0] == pytest.approx(min(model.notes["losses"]))
 
 
+def test_a_warm_up_gives_the_first_leg_a_head_start(rows):
+    fit, valid = labelled(rows, "a + x > 1.2")
+
+    def first_loss(warm_up_rows):
+        network = Network(hidden=(16, 8), leg_iterations=2, max_legs=1, warm_up_rows=warm_up_rows)
+        return fit_network(fit, valid, CODES, NUMBERS, network=network).notes["losses"][0]
+
+    assert first_loss(300) < first_loss(1_000_000)
+
+
 def test_a_blend_uses_both_parts_and_scores_the_same_after_loading(rows, store):
     fit, valid = labelled(rows, "a != b AND x > 0.5")
     parts = [lambda part: fit_linear(part, ["c"], NUMBERS), lambda part: fit_crosses(part, ["a", "b"], [])]
