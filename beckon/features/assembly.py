@@ -20,6 +20,7 @@ from beckon.operators.columns import matching, without
 from beckon.operators.encoding import frequency_encode, key_codes
 from beckon.operators.joins import lookup, lookup_all, merge_tables
 from beckon.operators.scaling import percentile_spans, with_scaled
+from beckon.session import map_concurrently
 from beckon.sources.schemas import ANONYMOUS_CATEGORIES
 from beckon.storage.scratch import pin
 
@@ -192,9 +193,9 @@ def _assemble(
         QUESTION: [*of_questions, stages.question_history, partial(question_frequencies, stages)],
         MEMBER: [*of_members, stages.member_history, partial(member_frequencies, stages)],
     }
-    built = iter(stages.together(*[stage for group in wanted.values() for stage in group]))
+    built = map_concurrently(stages.store.spark, lambda group: stages.together(*group), wanted.values())
     rows = stages.targets().select(*ROW_COLUMNS, "hour", weekday("day").alias("weekday"))
-    return lookup_all(rows, {keys: [next(built) for _ in group] for keys, group in wanted.items() if group})
+    return lookup_all(rows, {keys: tables for keys, tables in zip(wanted, built, strict=True) if tables})
 
 
 def _with_overlap(
