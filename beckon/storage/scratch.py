@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beckon.storage import files
 
+# The folders made so far in the innermost open scope.
+_MADE: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -32,14 +38,41 @@ def new_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/beckon-{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str = "scratch") -> str:
+    """A new folder that lasts until the enclosing ``scratch_scope`` ends, or else the application."""
+    path = new_path(spark, purpose)
+    files.make_temporary_folder(spark, path)
+    if (made := _MADE.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch folders made inside the block when it ends. Nothing may read them afterwards."""
+    made: list[str] = []
+    outer = _MADE.set(made)
+    try:
+        yield
+    finally:
+        _MADE.reset(outer)
+        for path in made:
+            files.remove_temporary_folder(spark, path)
+
+
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and continue from a written copy that lasts until the application ends.
+    """Compute ``rows`` once and continue from a copy in a ``scratch_folder``.
 
     The copy survives the loss of executors. Being Parquet, it also gives the optimizer a true size and
     lets later steps read only the columns they need, which a checkpoint would not.
     """
-    spark = rows.sparkSession
-    path = new_path(spark, "scratch")
-    files.make_temporary_folder(spark, path)
-    rows.write.mode("append").parquet(path)
+    return pin_result(rows.sparkSession, lambda: rows)
+
+
+def pin_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Pin what ``build`` returns, and release the copies that it made on the way."""
+    path = scratch_folder(spark)
+    with scratch_scope(spark):
+        rows = build()
+        rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
