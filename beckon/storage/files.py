@@ -20,6 +20,12 @@ def has_content(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and len(file_system.listStatus(location)) > 0
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same to readers that do not know the default file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or None if it is absent or a stop came between it and its checksum."""
     file_system, location = _resolve(spark, path)
@@ -37,10 +43,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
