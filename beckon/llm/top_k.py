@@ -103,14 +103,15 @@ def _narrow(pending: DataFrame, counts: DataFrame, bins: int) -> DataFrame:
     )
     chosen = F.array_min(F.filter("steps", lambda step: step["above"] < F.col("wanted")))
     width = F.expr(f"(high - low) div {bins} + 1")
-    low = F.col("low") + chosen["bin"] * width
-    update = {
-        "low": low,
-        "high": F.least("high", low + width - 1),
-        "wanted": F.col("wanted") - chosen["above"],
-        "located": (width == 1) | (chosen["above"] + chosen["hits"] <= F.col("wanted")),
-    }
-    return pending.join(ladder, "node").withColumns(update).drop("steps")
+    return (
+        pending.join(ladder, "node")
+        .withColumns({"step": chosen, "width": width})
+        .withColumn("low", F.col("low") + F.col("step.bin") * F.col("width"))
+        .withColumn("high", F.least("high", F.col("low") + F.col("width") - 1))
+        .withColumn("wanted", F.col("wanted") - F.col("step.above"))
+        .withColumn("located", (F.col("width") == 1) | (F.col("step.hits") <= F.col("wanted")))
+        .drop("steps", "step", "width")
+    )
 
 
 @dataclass(frozen=True)
