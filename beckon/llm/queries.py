@@ -113,7 +113,7 @@ def archived_pages(spark: SparkSession, input_dir: str, archive_dir: str | None
     write_warc(page_records(read_table(spark, input_dir, "pages")), archive_dir)
 
     def records(record_type: str, payloads: bool) -> DataFrame:
-        found = read_warc(spark, archive_dir, payloads).where(F.col("record_type") == record_type)
+        found = read_warc(spark, archive_dir, F.col("record_type") == record_type, payloads)
         return found.withColumn("page_id", F.col("headers")[PAGE_ID_FIELD].cast("long"))
 
     measured = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": sha1_base32(F.col("sha1"))}

@@ -19,15 +19,20 @@ _SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True, **options) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str | None = None, payloads: bool = True, **options
+) -> DataFrame:
     """The records of an archive, or of all archives below a folder, with the columns of ``RECORDS``.
 
-    Filters on the record type and the other header columns are pushed into the scan, which then steps over
-    the blocks of unwanted records, and over all blocks if ``payloads`` is false. Fields without a column of
-    their own are in ``headers``, by names in lower case. Absent fields are null. A folder without archives
-    gives no rows, and a damaged archive raises an error that names it.
+    Conditions of ``where`` on the record type and the other header columns are pushed into the scan, which
+    then steps over the blocks of unwanted records, and over all blocks if ``payloads`` is false. Fields
+    without a column of their own are in ``headers``, by names in lower case. Absent fields are null. A folder
+    without archives gives no rows, and a damaged archive raises an error that names it.
     """
-    return _register(spark).read.format("warc").load(files.qualified(spark, path), payloads=payloads, **options)
+    reader = _register(spark).read.format("warc").options(payloads=payloads, pushdown=True, **options)
+    records = reader.load(files.qualified(spark, path)).where(F.lit(True) if where is None else where)
+    # No later filter can move below this one, so every scan of the result has the same pushed predicates.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, **options) -> None:

@@ -62,8 +62,11 @@ _OPEN_BYTES = 1 << 20
 class WarcDataSource(ds.DataSource):
     """Reads ``*.warc`` and ``*.warc.gz`` below a path, and writes such files.
 
-    Options for reading: ``payloads`` (false leaves all blocks unread) and ``partition_bytes``. For writing:
-    ``compression`` (gzip or none), ``level`` and ``file_bytes``.
+    Options for reading: ``payloads`` (false leaves all blocks unread), ``partition_bytes`` and ``pushdown``.
+    For writing: ``compression`` (gzip or none), ``level`` and ``file_bytes``.
+
+    Spark 4.1 keeps one planned reader for all scans of a loaded DataFrame, so predicates pushed for one scan
+    would drop rows from another. Pushdown is therefore off by default; ``read_warc`` turns it on safely.
     """
 
     @classmethod
@@ -88,12 +91,13 @@ class WarcReader(ds.DataSourceReader):
         wanted = options.get("payloads", "true").lower() == "true"
         self.payloads = wanted and not {"payload", "http_head"}.isdisjoint(columns)
         self.partition_bytes = int(options.get("partition_bytes", 32 << 20))
+        self.pushdown = options.get("pushdown", "false").lower() == "true"
         self.filters: list[ds.Filter] = []
 
     def pushFilters(self, filters: list[ds.Filter]) -> list[ds.Filter]:
         """Take over the predicates on header fields, and leave the others to Spark."""
-        self.filters = [condition for condition in filters if _is_on_headers(condition)]
-        return [condition for condition in filters if not _is_on_headers(condition)]
+        self.filters = [condition for condition in filters if self.pushdown and _is_on_headers(condition)]
+        return [condition for condition in filters if condition not in self.filters]
 
     def partitions(self) -> list[ds.InputPartition]:
         """Whole files, largest first, with small ones packed together up to ``partition_bytes``."""
