@@ -28,9 +28,9 @@ PUNCTUATION = "!#(*+<|"
 
 _AS_LETTER, _AS_PUNCTUATION, _AS_ITSELF = 2.0, 4.0, 12.0
 
-# Why a slot may stand for nothing, and the cost of reading it so.
+# Why a slot may stand for nothing, and how much more it costs to read it so than as written.
 _NEEDED, _STRETCHED, _SPELLED_OUT, _PUNCTUATED, _DOUBLED, _SPLIT = range(6)
-_DROP_COST = np.array([np.inf, 0.0, 0.0, 3.0, 6.0, 10.0], np.float32)
+_DROP_COST = np.array([np.inf, 0.0, -5.0, 3.0, 6.0, 10.0], np.float32)
 
 # Doubled letters and gaps between words are everywhere. They become branches of the lattice only where
 # dropping one by itself comes within this much of keeping it, or next to another branch.
@@ -40,9 +40,9 @@ _EDGE, _GAP, _MARK, _LETTER, _GLYPH, _INVISIBLE = range(6)
 
 # The model's symbols are the word boundary, a to z, 36 classes of all other letters, and "unsure".
 _SYMBOLS, _BOUNDARY, _UNSURE = 64, 0, 63
-_SMOOTHING = 0.02
+_SMOOTHING = 0.001
 _DROPPED = 1
-_MAX_REMEMBERED = 200_000
+_MAX_REMEMBERED, _LONGEST_REMEMBERED = 200_000, 32
 
 
 class Deobfuscator:
@@ -66,12 +66,7 @@ class Deobfuscator:
         slots = codes.copy()
         slots[branches] |= reasons[branches].astype(np.uint32) << 24
         for first, end in zip(*(bound.tolist() for bound in _runs(branches, 2)), strict=True):
-            stretch = slots[first - 2 : end + 2].tobytes()
-            if stretch not in self._solved:
-                if len(self._solved) == _MAX_REMEMBERED:
-                    self._solved.clear()
-                self._solved[stretch] = self._best_path(slots[first - 2 : end + 2].tolist())
-            codes[first : end + 2] = self._solved[stretch] if end - first < 32 else self._solved.pop(stretch)
+            codes[first : end + 2] = self._solve(slots[first - 2 : end + 2])
         codes = codes[codes != _DROPPED]
         return np.delete(codes, np.flatnonzero((codes[:-1] == SPACE) & (codes[1:] == EDGE)))
 
@@ -102,6 +97,16 @@ class Deobfuscator:
     def _price(self, first, second, third):
         return self.cost.take((first * _SYMBOLS + second) * _SYMBOLS + third)
 
+    def _solve(self, slots: np.ndarray) -> np.ndarray:
+        """The best path through a stretch. Short stretches recur, so their paths are remembered."""
+        if len(slots) > _LONGEST_REMEMBERED:
+            return self._best_path(slots.tolist())
+        if (stretch := slots.tobytes()) not in self._solved:
+            if len(self._solved) == _MAX_REMEMBERED:
+                self._solved.clear()
+            self._solved[stretch] = self._best_path(slots.tolist())
+        return self._solved[stretch]
+
     def _best_path(self, slots: list[int]) -> np.ndarray:
         """What each slot but the first two stands for. A state is the last two symbols that were read."""
         symbol, price = _symbols().item, self.cost.item

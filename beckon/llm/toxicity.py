@@ -1,8 +1,9 @@
 """Toxicity scores of texts that were first restored from their disguises.
 
 One insult makes a long text toxic, so the classifier is a noisy-or: each cue that a text contains is an
-independent chance of its being toxic, and no amount of harmless text offsets it. Cues are words and runs of
-five characters, learned from labels. The library ships no word list.
+independent chance of its being toxic, and no amount of harmless text offsets it. A cue is a fragment that
+occurs at least once, twice or three times: a word, its beginning, or five characters from within it. Cues are
+learned from labels; the library ships no word list.
 """
 
 from collections.abc import Iterator
@@ -16,41 +17,48 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beckon.llm.arrays import scramble, to_lists
+from beckon.llm.arrays import offsets_of, scramble, to_lists
 from beckon.llm.deobfuscation import Deobfuscator, fit_deobfuscator, restore_text
 from beckon.llm.runtime import prepare
-from beckon.llm.texts import MARGIN, SPACE, code_points, piece_starts, pieces, strings, windows
+from beckon.llm.texts import SPACE, code_points, piece_starts, pieces, strings, windows
 from beckon.storage.scratch import pin, scratch_scope
 
-_RUN = MARGIN + 1
-_MULTIPLIERS = scramble(np.arange(64 + _RUN), 0).view(np.int64) | 1
+_SHORTEST_STEM = 3
+_RUN = 5
+# A fragment's hash has two low bits of zero. In a cue they hold the number of occurrences, less one.
+_MULTIPLIERS = (scramble(np.arange(64 + _RUN), 0).view(np.int64) | 1) << 2
+_LEVELS = range(3)
 _FILTER_BITS = 20
 
 # A cue needs this many toxic examples, and this log-likelihood ratio against its being there by chance.
 _MIN_SUPPORT = 3
-_MIN_EVIDENCE = 10.0
-_RIDGE = 0.01
+_MIN_EVIDENCE = 8.0
+_RIDGE = 0.1
 
 
 @dataclass(frozen=True)
 class Cues:
-    """A sorted set of feature hashes that can be searched for quickly."""
+    """A sorted set of cues that can be searched for quickly."""
 
     hashes: np.ndarray
 
     def find(self, row_windows: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a row and the index of a cue that it contains, ordered by row."""
+        """The pairs of a row and the index of a cue that it contains, ordered by row."""
+        # Padding that equals no fragment lets a search look past the last cue.
+        fragments = np.append(self.hashes & ~3, [1] * len(_LEVELS))
         found = [np.empty(0, np.int64)]
         for rows, codes in row_windows:
             starts = piece_starts(codes)
-            hashes, positions = _features(codes)
-            likely = np.flatnonzero(self._filter.take(hashes >> 64 - _FILTER_BITS))
-            cues = self.hashes.searchsorted(hashes[likely]) % max(len(self.hashes), 1)
-            hit = self.hashes[cues] == hashes[likely]
-            owners = rows[starts.searchsorted(positions[likely[hit]], "right") - 1]
-            found.append(np.unique(owners << 32 | cues[hit]))
-        pairs = np.unique(np.concatenate(found))
-        return pairs >> 32, pairs & 0xFFFFFFFF
+            for hashes, counted in _fragments(codes):
+                likely = np.flatnonzero(self._filter.take(hashes >> 64 - _FILTER_BITS) & counted)
+                first = self.hashes.searchsorted(hashes[likely])
+                hit = fragments[first] == hashes[likely]
+                found.append(rows[starts.searchsorted(likely[hit], "right") - 1] << 32 | first[hit])
+        pairs, occurrences = np.unique(np.concatenate(found), return_counts=True)
+        cues = (pairs & 0xFFFFFFFF)[:, None] + _LEVELS
+        needed = np.append(self.hashes & 3, [0] * len(_LEVELS))[cues]
+        pair, level = np.nonzero((fragments[cues] == fragments[cues[:, :1]]) & (occurrences[:, None] > needed))
+        return pairs[pair] >> 32, cues[pair, level]
 
     @cached_property
     def _filter(self) -> np.ndarray:
@@ -135,7 +143,8 @@ def _examples(docs: DataFrame, labels: DataFrame, deobfuscator: Deobfuscator, li
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     texts = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     restored = restore_text(texts, deobfuscator, name="text").withColumn("words", F.split("text", " "))
-    shingles = F.transform("words", lambda _, place: F.xxhash64(F.slice("words", place + 1, 5)))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - 4, F.lit(1)))
+    shingles = F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, 5)))
     distinct = restored.groupBy("toxic", F.array_min(shingles)).agg(F.min("text").alias("text"))
     return distinct.select("text", "toxic")
 
@@ -163,21 +172,28 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _distinct_features(text: str) -> np.ndarray:
-    by_piece = [pc.unique(_features(code_points([piece]))[0]) for piece in pieces(text)]
-    return (by_piece[0] if len(by_piece) == 1 else pc.unique(pa.chunked_array(by_piece))).to_numpy()
+    """Every cue that a restored text could offer."""
+    found = [hashes[counted] for piece in pieces(text) for hashes, counted in _fragments(code_points([piece]))]
+    fragments, occurrences = np.unique(np.concatenate(found), return_counts=True)
+    return np.concatenate([fragments[occurrences > level] | level for level in _LEVELS])
 
 
-def _features(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every run of five characters and every word of a restored window, and a position in each."""
-    chars = np.maximum(codes, SPACE).astype(np.int64)
-    count = len(chars) - MARGIN
-    runs = sum(chars[shift : shift + count] * _MULTIPLIERS[64 + shift] for shift in range(_RUN))
+def _fragments(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For word beginnings and for runs: the hash of what ends after each position, and whether that counts.
 
+    The gap after a word is its last character, which sets a whole word apart from an equal beginning.
+    """
+    chars = np.maximum(codes, SPACE).astype(np.int64)
     gaps = np.flatnonzero(chars == SPACE)
-    lengths = np.diff(gaps, append=len(chars))
-    place_in_word = np.arange(len(chars)) - np.repeat(gaps, lengths)
-    words = np.add.reduceat(chars * _MULTIPLIERS.take(place_in_word & 63), gaps)[lengths > 1]
-    return np.concatenate([runs, words]), np.concatenate([np.arange(MARGIN, len(chars)), gaps[lengths > 1] + 1])
+    opening = np.repeat(gaps[:-1], np.diff(gaps))
+    length = np.arange(1, len(chars)) - opening
+    sums = offsets_of(chars[1:] * _MULTIPLIERS.take(length & 63))
+    yield sums[1:] - sums.take(opening), length >= _SHORTEST_STEM
+
+    runs = np.zeros(len(length), np.int64)
+    for shift in range(_RUN):
+        runs[_RUN - 2 :] += chars[shift : len(chars) - _RUN + 1 + shift] * _MULTIPLIERS[64 + shift]
+    yield runs, length >= _RUN
 
 
 class _NoisyOr:
