@@ -1,10 +1,11 @@
 """The stored feature tables and how they depend on each other."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beckon.features import embeddings, habits, history, profile, topics
 from beckon.features.entities import MEMBER
@@ -12,7 +13,8 @@ from beckon.operators.joins import merge_tables, restrict
 from beckon.operators.pooling import VectorTable
 from beckon.session import run_together
 from beckon.snapshots import Snapshots
-from beckon.sources.tables import Tables
+from beckon.sources.schemas import RAW_SCHEMAS
+from beckon.sources.tables import PastTables, Tables
 from beckon.storage.store import output_store
 
 Stage = Callable[[], DataFrame]
@@ -33,18 +35,28 @@ class FeatureStages:
     """Builds each feature table when it is first asked for, and reads it from the store after that.
 
     The tables lie in ``features`` below the output folder. Jobs with the same output folder therefore share
-    their work, and a stopped job resumes after its last finished table. An output folder belongs to one input
-    folder and one set of snapshots, and refuses any other.
+    their work, and a stopped job resumes after its last finished table. An output folder belongs to one set of
+    input files and one set of snapshots, and refuses any other.
     """
 
     def __init__(
-        self, spark: SparkSession, input_dir: str, output_dir: str | None, snapshots: Snapshots = ()
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        output_dir: str | None,
+        snapshots: Snapshots = (),
+        reads: Iterable[str] = tuple(RAW_SCHEMAS),
+        as_of_day: int | None = None,
     ):
-        """``snapshots`` may be left out by jobs that use only the stages without history."""
-        self.tables = Tables(spark, input_dir)
+        """``snapshots`` may be left out by jobs that use only the stages without history.
+
+        ``reads`` names the tables that the job's stages are made from; the files of all others may change.
+        With ``as_of_day``, the stages see the input as it was then.
+        """
+        self.tables = Tables(spark, input_dir) if as_of_day is None else PastTables(spark, input_dir, as_of_day)
         self.snapshots = snapshots
         self.output = output_store(spark, output_dir)
-        settings = {"input": input_dir}
+        settings = {"input": input_dir, "as_of_day": as_of_day} | self.tables.signatures(reads)
         if snapshots:
             settings["snapshots"] = [asdict(snapshot) for snapshot in snapshots]
         self.store = self.output.folder("features", settings)
@@ -53,6 +65,15 @@ class FeatureStages:
         """Run several stages side by side. One that they have in common is still built only once."""
         return run_together(self.store.spark, *stages)
 
+    def share_answers(self) -> None:
+        """Parse a raw answer log once, without its texts, ahead of many stages that would each parse it."""
+        if not self.tables.is_typed("answers"):
+            in_time = F.col("a_day") <= max(snapshot.cutoff for snapshot in self.snapshots)
+            self.store.stage("answers", lambda: self.tables.answers.where(in_time).drop("body_chars", "body_words"))
+
+    def answers(self) -> DataFrame:
+        return self.store.read("answers") if self.store.has("answers") else self.tables.answers
+
     @stored
     def targets(self) -> DataFrame:
         """One week of the log, which most other stages need more than once."""
@@ -76,11 +97,11 @@ class FeatureStages:
 
     @stored
     def member_delays(self) -> DataFrame:
-        return history.answer_delay_stats(self.tables.answers, self.tables.questions, self.snapshots)
+        return history.answer_delay_stats(self.answers(), self.tables.questions, self.snapshots)
 
     @stored
     def invited_answers(self) -> DataFrame:
-        return habits.invited_answers(self.tables.answers, self.tables.invites, self.snapshots)
+        return habits.invited_answers(self.answers(), self.tables.invites, self.snapshots)
 
     @stored
     def member_habits(self) -> DataFrame:
@@ -98,13 +119,13 @@ class FeatureStages:
     def member_topic_edges(self) -> DataFrame:
         """The answered topics of the members among each snapshot's targets."""
         targets, edges = self.together(self.targets, self.question_topic_edges)
-        answers = restrict(topics.authored(self.tables.answers, self.snapshots), targets, MEMBER)
+        answers = restrict(topics.authored(self.answers(), self.snapshots), targets, MEMBER)
         return topics.member_topic_edges(answers, edges)
 
     @stored
     def topic_measures(self) -> DataFrame:
         edges = self.question_topic_edges()
-        return topics.topic_measures(self.tables.answers, self.tables.invites, edges, self.snapshots)
+        return topics.topic_measures(self.answers(), self.tables.invites, edges, self.snapshots)
 
     @stored
     def question_topic_stats(self) -> DataFrame:
@@ -114,7 +135,7 @@ class FeatureStages:
     def member_topic_stats(self) -> DataFrame:
         edges, measures = self.together(self.member_topic_edges, self.topic_measures)
         stats = topics.member_topic_stats(edges, measures, [*topics.ANSWER_MEASURES, "accept"])
-        counts = history.answer_stats(self.tables.answers, self.tables.questions, "uid", self.snapshots)
+        counts = history.answer_stats(self.answers(), self.tables.questions, "uid", self.snapshots)
         return topics.with_topic_breadth(stats, counts)
 
     @stored
@@ -123,7 +144,14 @@ class FeatureStages:
         answered = self.member_topic_edges()
         return embeddings.topic_cosines(self.targets(), tables.members, tables.questions, answered, vectors)
 
+    @stored
+    def text_cosines(self) -> DataFrame:
+        tables = self.tables
+        vectors = VectorTable(tables.topic_vectors), VectorTable(tables.word_vectors)
+        written = topics.authored(tables.answers, self.snapshots)
+        return embeddings.text_cosines(self.targets(), tables.questions, written, *vectors)
+
     def _history(self, key: str) -> DataFrame:
         invited = history.invite_label_stats(self.tables.invites, key, self.snapshots)
-        answered = history.answer_stats(self.tables.answers, self.tables.questions, key, self.snapshots)
+        answered = history.answer_stats(self.answers(), self.tables.questions, key, self.snapshots)
         return merge_tables([invited, answered], ["snapshot", key])

@@ -26,6 +26,11 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"{folder} has no export of {name}")
 
 
+def export_paths(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The paths at which ``folder`` has an export of the table."""
+    return [path for kind in ("parquet", "tsv", "vec") if files.exists(spark, path := f"{folder}/{name}.{kind}")]
+
+
 def read_text_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headerless tab-separated text, in which nothing is quoted or escaped.
 

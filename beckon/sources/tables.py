@@ -1,15 +1,16 @@
 """The typed tables of one input folder."""
 
-from functools import cached_property
+from collections.abc import Iterable
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beckon.operators.columns import integer_columns
 from beckon.session import tune
-from beckon.snapshots import Snapshots, select_targets
-from beckon.sources.exports import read_export
-from beckon.sources.typed import typed_table
+from beckon.snapshots import TARGET_DAYS, Snapshots, select_targets
+from beckon.sources.exports import export_paths, read_export
+from beckon.sources.typed import DAY_COLUMNS, typed_table
 from beckon.storage.store import Store
 
 TYPED_FOLDER = "typed"
@@ -26,13 +27,31 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = tune(spark)
         self.folder = folder
+        self._typed = Store(spark, folder).folder(TYPED_FOLDER)
 
     def table(self, name: str) -> DataFrame:
-        store = Store(self.spark, self.folder).folder(TYPED_FOLDER)
-        if store.has(name):
-            return widened(store.read(name))
+        if self.is_typed(name):
+            return widened(self._typed.read(name))
         return typed_table(name, read_export(self.spark, self.folder, name))
 
+    def is_typed(self, name: str) -> bool:
+        return self._typed.has(name)
+
+    def signatures(self, names: Iterable[str]) -> dict[str, str]:
+        """For each of these tables that is there, a text that changes with its files' names, sizes and times."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listings = {}
+        for name in names:
+            paths = [self._typed.path(name)] if self.is_typed(name) else export_paths(self.spark, self.folder, name)
+            if paths:
+                listings[f"{name} files"] = reader.load(paths).withColumn("table", F.lit(f"{name} files"))
+        if not listings:
+            return {}
+        stamp = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        signature = F.format_string("%d with %d bytes, %016x", F.count("*"), F.sum("length"), stamp)
+        found = reduce(DataFrame.union, listings.values()).groupBy("table").agg(signature)
+        return dict.fromkeys(listings, "none") | dict(found.collect())
+
     @cached_property
     def invites(self) -> DataFrame:
         return self.table("invites")
@@ -73,6 +92,24 @@ class Tables:
         return select_targets(self.invites, None if all_labelled else self.invites_eval, snapshots)
 
 
+class PastTables(Tables):
+    """The tables as they stood at the end of an earlier ``day``, when the next week waited to be scored."""
+
+    def __init__(self, spark: SparkSession, folder: str, day: int):
+        super().__init__(spark, folder)
+        self.day = day
+
+    def next_week(self) -> DataFrame:
+        """The invitations to score, with the labels that they turned out to have."""
+        return super().table("invites").where(F.col("day").between(self.day + 1, self.day + TARGET_DAYS))
+
+    def table(self, name: str) -> DataFrame:
+        if name == "invites_eval":
+            return self.next_week().withColumn("label", F.lit(None).cast("int"))
+        rows = super().table(name)
+        return rows.where(F.col(DAY_COLUMNS[name]) <= self.day) if name in ("invites", "answers") else rows
+
+
 def widened(stored: DataFrame) -> DataFrame:
     """Undo the narrow storage types, in which arithmetic would overflow."""
     types = {name: "bigint" if name == "line_no" else "int" for name in integer_columns(stored)}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from beckon.storage import files
-from beckon.storage.scratch import new_path
+from beckon.storage.scratch import new_path, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +44,9 @@ class Store:
         inner = Store(self.spark, self.path(name))
         if settings:
             noted, wanted = inner.read_json(_SETTINGS) or {}, json.loads(json.dumps(settings))
-            if noted | wanted != wanted | noted:
-                raise ValueError(f"{inner.root} holds results for {noted}; use another folder for {wanted}")
+            if changed := {key: value for key, value in wanted.items() if noted.get(key, value) != value}:
+                before = {key: noted[key] for key in changed}
+                raise ValueError(f"{inner.root} holds results for {before}; use another folder for {changed}")
             if wanted.keys() - noted.keys():
                 inner.write_json(_SETTINGS, noted | wanted)
         return inner
@@ -79,14 +80,16 @@ class Store:
     def stage(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
         """Read a table, building it first unless it is complete. Threads that ask together build it once.
 
-        A new table is partitioned by those of ``partition_by`` that it turns out to have.
+        A new table is partitioned by those of ``partition_by`` that it turns out to have. The scratch copies
+        that ``build`` makes are released once it is written.
         """
         with self._locks.setdefault(name, threading.Lock()):
             if self.has(name):
                 log.debug("Reusing %s", self.path(name))
                 return self.read(name)
-            rows = build()
-            return self.write(name, rows, [column for column in partition_by if column in rows.columns])
+            with scratch_scope(self.spark):
+                rows = build()
+                return self.write(name, rows, [column for column in partition_by if column in rows.columns])
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that ``rows`` has rows for and leave the others untouched."""

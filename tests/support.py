@@ -21,13 +21,11 @@ from beckon.storage import files
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
-    """Run DuckDB over views of the Parquet exports in ``folder``."""
+    """Run DuckDB over views of the Parquet tables in ``folder``."""
     with duckdb.connect() as connection:
-        for name in RAW_SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                pattern = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
+        for path in Path(folder).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{pattern}')")
         return pa.table(connection.sql(statement))
 
 

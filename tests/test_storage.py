@@ -1,5 +1,6 @@
 """Stored tables: completeness, reuse and partial replacement."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,12 +8,15 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from beckon.plans.ingest import preprocess_raw_files
+from beckon.plans.profiles import question_profile_features
 from beckon.session import map_concurrently
 from beckon.snapshots import Snapshot
+from beckon.storage import files
 from beckon.storage.scratch import pin, shared_folder
 from beckon.storage.snapshot_table import materialize
 from beckon.storage.store import Store, output_store
-from tests.support import data_files, rows_of
+from tests.support import data_files, rows_of, write_export
 
 
 def test_a_stage_is_built_once_even_by_concurrent_callers(spark, store):
@@ -87,6 +91,29 @@ def test_pinned_rows_lie_in_the_shared_folder_and_stay_the_same(spark):
     assert rows_of(pinned) == rows_of(pinned.repartition(3))
 
 
+def test_a_stage_releases_its_own_scratch_copies_and_no_others(spark, store):
+    outer, made = pin(spark.range(2)), []
+
+    def build():
+        copies = map_concurrently(spark, pin, [outer, outer])
+        made.extend(file for copy in copies for file in copy.inputFiles())
+        return copies[0].union(copies[1])
+
+    assert store.stage("twice", build).count() == 4 and outer.count() == 2
+    assert made and not any(files.exists(spark, file) for file in made)
+    files.remove_temporary_folder(spark, store.path("twice"))
+    assert store.has("twice")
+
+
+@pytest.mark.parametrize("job", [partial(preprocess_raw_files, names=["questions"]), question_profile_features])
+def test_changed_input_is_never_answered_from_old_tables(spark, exports, store, job):
+    folder = exports(questions=[{"qid": "Q1"}])
+    assert rows_of(job(spark, folder, store.root)) == rows_of(job(spark, folder, store.root))
+    write_export(Path(folder), "questions", [{"qid": "Q2"}])
+    with pytest.raises(ValueError, match="questions files"):
+        job(spark, folder, store.root)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/s/"})) == "/s"
