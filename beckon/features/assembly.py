@@ -16,17 +16,21 @@ from beckon.features.habits import recency
 from beckon.features.stages import FeatureStages, Stage, stored
 from beckon.functions.scalars import weekday
 from beckon.operators.checks import require_same_counts
-from beckon.operators.columns import matching, without
+from beckon.operators.columns import keep, matching, without
 from beckon.operators.encoding import frequency_encode, key_codes
 from beckon.operators.joins import lookup, lookup_all, merge_tables
 from beckon.operators.scaling import percentile_spans, with_scaled
 from beckon.session import map_concurrently
+from beckon.snapshots import cutoff_of
 from beckon.sources.schemas import ANONYMOUS_CATEGORIES
 from beckon.storage.scratch import pin
 
 # The columns of an assembled table that say which row it is and what happened. Models never see them.
 ROW_COLUMNS = ("snapshot", "line_no", "qid", "uid", "label", "day")
 
+# The features of the full table that its models leave out.
+NOT_FOR_MODELS = ("u_ans_count_scaled", "u_recency_days")
+
 MEMBER_TOPIC_FEATURES = (*profile.MEMBER_COUNTS, *profile.INTEREST_STATS)
 _TEXT_CODES = tuple(f"{name}_code" for name in ("gender", "visit_freq", *ANONYMOUS_CATEGORIES))
 
@@ -104,7 +108,10 @@ def similarity_table(stages: FeatureStages) -> DataFrame:
 
 @stored
 def full_table(stages: FeatureStages) -> DataFrame:
-    """The similarity table with topic roll-ups, question age and recency; heavy tails are scaled."""
+    """The similarity table with topic roll-ups, question age and recency; heavy tails are scaled.
+
+    A scaled column is 1 at its 90th percentile, or at its maximum if it is too sparse to have reached one.
+    """
 
     def member_topics() -> DataFrame:
         stats = stages.member_topic_stats()
@@ -121,15 +128,17 @@ def full_table(stages: FeatureStages) -> DataFrame:
         of_members=[member_topics],
     )
     derived = {**profile.question_age(), "u_recency_days": recency()}
-    unscaled = pin(rows.withColumns(derived).drop("q_day", "q_hour"))
-    return with_scaled(unscaled, percentile_spans(unscaled, PERCENTILE_SCALED)).drop(*PERCENTILE_SCALED)
+    spans = percentile_spans(pin(keep(rows, PERCENTILE_SCALED)), PERCENTILE_SCALED, widen_flat=True)
+    used_up = ("q_day", "q_hour", "u_last_answer_day", *PERCENTILE_SCALED)
+    return with_scaled(rows.withColumns(derived), spans).drop(*used_up)
 
 
 @stored
 def frequency_table(stages: FeatureStages) -> DataFrame:
     """Targets with profile, overlap, reply and habit features, and how common their ids and categories are.
 
-    Frequencies are counted over both whole invitation logs. They use no label, so they leak none.
+    Frequencies are counted over both whole invitation logs. They use no label, so they leak none. The last
+    answers are counted back from the cutoff, since a model would never meet their absolute days again.
     """
     tables = stages.tables
     members, questions, habits, replies = stages.together(
@@ -147,7 +156,10 @@ def frequency_table(stages: FeatureStages) -> DataFrame:
     kept = (*without(ROW_COLUMNS, ["day"]), *counted, "score", *MEMBER_TOPIC_FEATURES, *profile.PAIR_FEATURES)
     rows = profile.with_topic_overlap(described(stages.targets())).select(*kept)
     encoded = frequency_encode(rows, counted, fit_on=described(tables.invitations))
-    return lookup(lookup(encoded, replies, QUESTION), habits, MEMBER)
+    table = lookup(lookup(encoded, replies, QUESTION), habits, MEMBER)
+    last_days = {f"{side}_days_since_answer": f"{side}_last_answer_day" for side in "qu"}
+    since = {name: cutoff_of(stages.snapshots) - F.col(day) for name, day in last_days.items()}
+    return table.withColumns(since).drop(*last_days.values())
 
 
 def checked(stages: FeatureStages, table: DataFrame) -> DataFrame:
@@ -193,6 +205,7 @@ def _assemble(
         QUESTION: [*of_questions, stages.question_history, partial(question_frequencies, stages)],
         MEMBER: [*of_members, stages.member_history, partial(member_frequencies, stages)],
     }
+    stages.together(stages.share_answers, stages.targets)
     built = map_concurrently(stages.store.spark, lambda group: stages.together(*group), wanted.values())
     rows = stages.targets().select(*ROW_COLUMNS, "hour", weekday("day").alias("weekday"))
     return lookup_all(rows, {keys: tables for keys, tables in zip(wanted, built, strict=True) if tables})

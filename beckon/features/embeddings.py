@@ -1,6 +1,6 @@
 """Member and question vectors pooled from topic and word vectors, and the cosines between them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,26 +51,24 @@ def topic_cosines(
     topics: VectorTable,
 ) -> DataFrame:
     """How close each target question's topics are to those its member follows, likes and has answered."""
-    asked = restrict(questions, targets, ["qid"])
-    asked = topics.with_pooled(asked, ["qid"], {"asked": topic_direction("topics")})
     # The edges are distinct, so the topic vocabulary bounds the list of even the busiest member.
     answered = member_topics.groupBy(*MEMBER).agg(F.collect_list("topic").alias("answered"))
     lists = merge_tables([targets.select(*MEMBER).distinct(), answered, members], MEMBER, "left")
     sets = {"followed": "followed", "interest": "interest_topics", "answered": "answered"}
     known = topics.with_pooled(lists, MEMBER, {f"of_{name}": topic_direction(s) for name, s in sets.items()})
-    return _pair_cosines(targets, asked, known, {f"cos_{name}": ("asked", f"of_{name}") for name in sets})
+    cosines = {f"cos_{name}": ("asked", f"of_{name}") for name in sets}
+    return _pair_cosines(targets, questions, {"asked": (topics, topic_direction("topics"))}, known, cosines)
 
 
 def text_cosines(
     targets: DataFrame, questions: DataFrame, history: DataFrame, topics: VectorTable, words: VectorTable
 ) -> DataFrame:
     """How close each target question's topics and title are to the text its member wrote in ``history``."""
-    asked = restrict(questions, targets, ["qid"])
-    asked = topics.with_pooled(asked, ["qid"], {"of_topics": topic_direction("topics")})
-    asked = words.with_pooled(asked, ["qid"], {"of_title": Pool("title_words", "direction")})
-    written = words.pool_groups(history, MEMBER, "written", Pool("body_words", "direction"))
+    asked = {"of_topics": (topics, topic_direction("topics")), "of_title": (words, Pool("title_words", "direction"))}
+    by_targets = restrict(history.select(*MEMBER, "body_words"), targets, MEMBER)
+    written = words.pool_groups(by_targets, MEMBER, "written", Pool("body_words", "direction"))
     cosines = {f"cos_{name}": (f"of_{name}", "written") for name in ("topics", "title")}
-    return _pair_cosines(targets, asked, written, cosines)
+    return _pair_cosines(targets, questions, asked, written, cosines)
 
 
 def coverage(lists: DataFrame, column: str, vectors: DataFrame) -> DataFrame:
@@ -86,10 +84,27 @@ def coverage(lists: DataFrame, column: str, vectors: DataFrame) -> DataFrame:
 
 
 def _pair_cosines(
-    targets: DataFrame, questions: DataFrame, members: DataFrame, cosines: Mapping[str, tuple[str, str]]
+    targets: DataFrame,
+    questions: DataFrame,
+    pools: Mapping[str, tuple[VectorTable, Pool]],
+    members: DataFrame,
+    cosines: Mapping[str, tuple[str, str]],
 ) -> DataFrame:
-    """Vectors are pooled and normalised once per entity, which leaves one inner product per distinct pair."""
+    """The inner products of each distinct pair's pooled question vectors with its member's.
+
+    A question's id lists are far shorter than its vectors. So if tasks hold the vector tables, a pair takes the
+    lists to its member and pools them there, after its last shuffle.
+    """
+
+    def pooled(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        for name, (table, pool) in pools.items():
+            rows = table.with_pooled(rows, keys, {name: pool})
+        return rows
+
+    pairs, lists = targets.select(*PAIR).distinct(), questions.select("qid", "topics", "title_words")
+    pool_last = all(table.is_broadcast for table, _ in pools.values())
+    asked = lists if pool_last else pooled(restrict(lists, targets, ["qid"]), ["qid"])
     # Spark's size estimates count an array as one number, so it must not choose to broadcast these tables.
-    asked = lookup(targets.select(*PAIR).distinct(), questions.hint("merge"), ["qid"])
-    both = lookup(asked, members.hint("merge"), MEMBER)
+    both = lookup(lookup(pairs, asked.hint("merge"), ["qid"]), members.hint("merge"), MEMBER)
+    both = pooled(both, PAIR) if pool_last else both
     return both.select(*PAIR, *[dot(*sides).alias(name) for name, sides in cosines.items()])

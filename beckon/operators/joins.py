@@ -10,7 +10,7 @@ from beckon.operators.columns import keep
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Add the other columns of ``table`` to ``rows``, whose keys may be hot or null. ``how`` may be inner.
+    """Add the other columns of ``table`` to ``rows``, whose keys may be hot or null. ``how`` is the join.
 
     Spark broadcasts ``table`` if it measures it to be small. Otherwise adaptive execution splits the
     partition of a hot key over many tasks, but only if both sides come straight from a shuffle and nothing
@@ -26,12 +26,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def merge_tables(tables: Sequence[DataFrame], keys: Sequence[str], how: str = "full") -> DataFrame:
-    """Put tables with one row per key side by side. Each joins on those of ``keys`` that it has."""
+    """Put tables with one row per key side by side. Each joins on those of ``keys`` that it has.
 
-    def merge(merged: DataFrame, table: DataFrame) -> DataFrame:
-        return merged.join(table, [key for key in keys if key in table.columns], how)
+    Tables with fewer keys are joined first, so that the growing result is shuffled once per set of keys.
+    """
+
+    def own_keys(table: DataFrame) -> list[str]:
+        return [key for key in keys if key in table.columns]
 
-    return reduce(merge, tables)
+    first, *others = tables
+    by_keys = sorted(others, key=lambda table: len(own_keys(table)))
+    merged = reduce(lambda result, table: result.join(table, own_keys(table), how), by_keys, first)
+    if all(before is after for before, after in zip(others, by_keys, strict=True)):
+        return merged
+    return keep(merged, dict.fromkeys(name for table in tables for name in table.columns))
 
 
 def lookup_all(rows: DataFrame, tables_by_keys: Mapping[tuple[str, ...], Sequence[DataFrame]]) -> DataFrame:

@@ -45,11 +45,11 @@ class VectorTable:
 
     def __init__(self, vectors: DataFrame, broadcast_vectors: int = BROADCAST_VECTORS):
         self._vectors = vectors.select("id", "embedding")
-        self._is_small = 0 < vectors.count() <= broadcast_vectors
+        self.is_broadcast = 0 < vectors.count() <= broadcast_vectors
 
     def with_pooled(self, rows: DataFrame, keys: Sequence[str], pools: Mapping[str, Pool]) -> DataFrame:
         """Add a column for each pool to rows with unique ``keys``. A small table needs no shuffle."""
-        if self._is_small:
+        if self.is_broadcast:
             return rows.withColumns({name: self._from_matrix(pool) for name, pool in pools.items()})
         pooled = [self.pool_groups(rows, keys, name, pool) for name, pool in pools.items()]
         return merge_tables([rows, *pooled], keys, "left").drop("total_weight")
@@ -65,7 +65,7 @@ class VectorTable:
         else:
             items = rows.select(*keys, each_item(pool.items), F.lit(1))
         items = items.toDF(*keys, "id", "weight")
-        if self._is_small:
+        if self.is_broadcast:
             found = items.join(F.broadcast(self._vectors), "id")
         else:
             combined = items.groupBy(*keys, "id").agg(F.sum("weight").alias("weight"))

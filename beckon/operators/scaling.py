@@ -33,12 +33,13 @@ def estimated_percentile_spans(
 
 
 def percentile_spans(
-    rows: DataFrame, columns: Sequence[str], fraction: float = PERCENTILE
+    rows: DataFrame, columns: Sequence[str], fraction: float = PERCENTILE, widen_flat: bool = False
 ) -> dict[str, Span]:
     """From each column's minimum to its exact, linearly interpolated percentile.
 
     Spark's ``percentile`` holds all distinct values in one task. Here they are counted and ranked across
-    the cluster, and only the minimum and the two values around the percentile are fetched.
+    the cluster, and only the minimum and the two values around the percentile are fetched. With
+    ``widen_flat``, a sparse column whose percentile equals its minimum spans up to its maximum instead.
     """
     position = Fraction(str(fraction)) * (rows.count() - 1)
     cells = rows.select(stacked({name: _filled(name) for name in columns}, "column", "value"))
@@ -48,11 +49,12 @@ def percentile_spans(
     def value_at(place: int) -> Column:
         return F.max(F.when(F.col("first") <= place, F.col("value")))
 
-    found = ranked.groupBy("column").agg(F.min("value"), value_at(int(position)), value_at(int(position) + 1))
-    return dict.fromkeys(columns, Span()) | {
-        name: Span(low, below + (above - below) * float(position % 1))
-        for name, low, below, above in found.collect()
-    }
+    bounds = [F.min("value"), value_at(int(position)), value_at(int(position) + 1), F.max("value")]
+    spans = dict.fromkeys(columns, Span())
+    for name, low, below, above, top in ranked.groupBy("column").agg(*bounds).collect():
+        high = below + (above - below) * float(position % 1)
+        spans[name] = Span(low, top if widen_flat and high == low else high)
+    return spans
 
 
 def with_scaled(rows: DataFrame, spans: Mapping[str, Span], if_flat: float | None = None) -> DataFrame:

@@ -132,4 +132,7 @@ def match_answers_to_invites(spark: SparkSession, input_dir: str) -> DataFrame:
     answers = tables.answers.select("aid", "qid", "uid", "a_day", "a_hour")
     described = history.answers_with_questions(answers, tables.questions, "left")
     invites = tables.invites.drop("invite_time")
-    return lookup(described.withColumn("topics", or_empty("topics")), invites, ["uid", "qid"])
+    described, pair = described.withColumn("topics", or_empty("topics")), ["uid", "qid"]
+    # An inner join can be split on both sides, whereas a left join leaves all invitations of a pair in one task.
+    unmatched = lookup(described, invites.select(*pair).distinct(), pair, "left_anti")
+    return lookup(described, invites, pair, "inner").unionByName(unmatched, allowMissingColumns=True)

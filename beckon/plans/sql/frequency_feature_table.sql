@@ -64,8 +64,10 @@ WITH coded AS (
     SELECT uid, score, followed_count, interest_count, interest_min, interest_max, interest_mean, interest_std
     FROM member_profile_features
 )
-SELECT *
+SELECT * EXCLUDE (cutoff, q_last_answer_day, u_last_answer_day),
+    cutoff - q_last_answer_day AS q_days_since_answer, cutoff - u_last_answer_day AS u_days_since_answer
 FROM (SELECT snapshot, line_no, qid, uid, label FROM snapshot_targets)
+JOIN snapshots USING (snapshot)
 JOIN encoded USING (snapshot, line_no)
 JOIN pair_topic_features USING (uid, qid)
 LEFT JOIN of_members USING (uid)

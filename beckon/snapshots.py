@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Window lengths in days. Targets follow the cutoff; every other window ends on it.
@@ -55,6 +55,12 @@ def scoring_snapshot(snapshots: Snapshots) -> Snapshot:
     return max((s for s in snapshots if not s.labelled), key=lambda snapshot: snapshot.cutoff)
 
 
+def cutoff_of(snapshots: Snapshots) -> Column:
+    """The cutoff of each row's ``snapshot``."""
+    names, cutoffs = [snapshot.name for snapshot in snapshots], [snapshot.cutoff for snapshot in snapshots]
+    return F.map_from_arrays(F.lit(names), F.lit(cutoffs))[F.col("snapshot")]
+
+
 def snapshot_window(
     rows: DataFrame, day: str, snapshots: Snapshots, first: int | None, last: int
 ) -> DataFrame:

@@ -1,11 +1,20 @@
 """Lookups keep their rows, and hot keys are split over tasks."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from beckon.operators.checks import DataCheckError, require_same_counts
 from beckon.operators.joins import lookup, lookup_all, merge_tables, restrict, with_group_stats
-from tests.support import plan_of, rows_of
+from beckon.plans.embeddings import pair_text_cosine
+from beckon.plans.history import match_answers_to_invites
+from tests.support import plan_of, rows_of, write_export
+
+SCALED_DOWN = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+}
 
 
 def test_a_lookup_keeps_unmatched_and_null_keys(frame, many_partitions):
@@ -51,16 +60,40 @@ def test_hot_keys_are_split_even_between_steps_on_the_same_key(spark, configured
     counted = with_group_stats(rows, ["key"], [F.count("*").alias("rows")])
     result = with_group_stats(counted, ["key"], [F.max("payload").alias("last")], over=rows)
     summary = result.groupBy("key").agg(F.max("rows"), F.count_if(F.col("payload") == F.col("last"))).limit(1)
-    scaled_down = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with configured(scaled_down):
+    with configured(SCALED_DOWN):
         summary.collect()
     final_plan = plan_of(summary, "simple").partition("Initial Plan")[0]
     assert final_plan.count("Join(skew=true)") == 2
 
 
+def test_a_pair_that_is_hot_among_the_invitations_is_split(spark, tmp_path, configured, many_partitions):
+    for part in range(6):
+        lines = range(10_000 * part, 10_000 * (part + 1))
+        invites = [{"line_no": n * 2654435761, "uid": f"M{n % 2 * n % 50}", "qid": "Q", "label": 0} for n in lines]
+        write_export(tmp_path, "invites", invites, f"part-{part}")
+    write_export(tmp_path, "answers", [{"aid": "A", "uid": "M0", "qid": "Q"}])
+    write_export(tmp_path, "questions", [])
+    matches = match_answers_to_invites(spark, str(tmp_path)).agg(F.count("line_no"))
+    with configured(SCALED_DOWN):
+        assert matches.collect() == [(30_000,)]
+    assert re.search(r"Join\(skew=true\).*Inner", plan_of(matches, "simple"))
+
+
+def test_merged_tables_move_once_per_set_of_keys(spark, many_partitions):
+    def table(number):
+        keys = ["id AS uid", "id % 2 AS snapshot"][: 2 - number % 2]
+        return spark.range(9).selectExpr(*keys, f"id AS value_{number}")
+
+    merged = merge_tables([table(number) for number in range(7)], ["snapshot", "uid"], "left")
+    assert merged.columns == ["uid", "snapshot", *(f"value_{number}" for number in range(7))]
+    assert plan_of(merged, "simple").count("Exchange") <= 7 + 1
+
+
+def test_no_question_vector_goes_through_a_shuffle(spark, odd_dir, many_partitions):
+    plan = plan_of(pair_text_cosine(spark, odd_dir), "simple")
+    assert plan.rindex("ArrowEvalPython") < plan.index("Exchange")
+
+
 def test_changed_row_counts_are_caught(frame):
     before = frame("split string", ("train",), ("eval",))
     require_same_counts(before, before, "split")
