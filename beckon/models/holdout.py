@@ -1,23 +1,39 @@
 """Fitting and scoring rows by their ``role``: ``fit``, ``valid``, ``score`` or ``dropped``."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beckon.models.training import Model
-from beckon.models.trees import Boosting, TreeModel
+from beckon.models.trees import Boosting, TreeExamples, TreeModel
 from beckon.storage.store import Store
 
 
-def fit_and_valid(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return rows.where(F.col("role") == "fit"), rows.where(F.col("role") == "valid")
+class RoleBooster:
+    """Boosts on the fit rows and stops early on the valid rows. All its models share one copy of both.
+
+    ``declined_share`` is the chance with which a declined row escaped being dropped.
+    """
+
+    def __init__(self, rows: DataFrame, features: Sequence[str], boosting: Boosting, declined_share: float = 1.0):
+        self.features = features
+        self._examples = TreeExamples(rows.where(F.col("role").isin("fit", "valid")), features, "role")
+        self._boosting, self._declined_share = boosting, declined_share
+
+    def fit(self, store: Store, features: Sequence[str] | None = None) -> TreeModel:
+        """Fit a model of all or some of the features and save it, unless ``store`` has it already."""
 
+        def fit_anew() -> TreeModel:
+            model = self._examples.fit("valid", self._boosting, features)
+            return replace(model, declined_share=self._declined_share)
 
-def fit_by_role(rows: DataFrame, features: Sequence[str], boosting: Boosting, store: Store) -> TreeModel:
-    """Boost on the fit rows and stop early on the valid rows, unless ``store`` has the model already."""
-    used = rows.where(F.col("role").isin("fit", "valid"))
-    return TreeModel.fit_once(store, used, features, F.col("role") == "valid", boosting)
+        return TreeModel.load_or_fit(store, fit_anew)
+
+
+def fit_and_valid(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rows.where(F.col("role") == "fit"), rows.where(F.col("role") == "valid")
 
 
 def score_by_role(model: Model, rows: DataFrame) -> DataFrame:

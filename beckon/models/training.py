@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from beckon.operators.slots import vector_metadata, vector_size
+from beckon.storage.scratch import enable_checkpoints
 from beckon.storage.store import Store
 
 log = logging.getLogger(__name__)
 
 _MAX_ROWS_PER_TASK = 1_000_000
+# A set is cut into small tasks only up to this many. Beyond that, its tasks grow first.
+_SMALL_TASKS = 256
 
 
 class Model(Protocol):
@@ -39,15 +42,16 @@ def or_blank(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.range(2).select(*[_blank(field) for field in rows.schema])
 
 
-def training_set(rows: DataFrame, min_rows_per_task: int) -> DataFrame:
-    """Checkpoint ``rows`` in even partitions for a learner's many passes.
+def training_set(rows: DataFrame, min_rows_per_task: int, count: int) -> DataFrame:
+    """Checkpoint ``count`` rows in even partitions for a learner's many passes.
 
     Each pass pays for every task and ships the lineage with it. So a small set gets few partitions, and the
-    plan that made the rows is cut off.
+    plan that made the rows is cut off. Learners sample and step by partition, so the layout follows from each
+    row's ``line_no`` alone: the same rows give the same model on any cluster.
     """
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(count // min_rows_per_task, cores), math.ceil(count / _MAX_ROWS_PER_TASK))
-    return rows.repartition(tasks).checkpoint()
+    enable_checkpoints(rows.sparkSession)
+    tasks = max(1, min(count // min_rows_per_task, _SMALL_TASKS), math.ceil(count / _MAX_ROWS_PER_TASK))
+    return rows.repartition(tasks, "line_no").sortWithinPartitions(F.xxhash64("line_no")).checkpoint()
 
 
 def prepare(
@@ -56,10 +60,10 @@ def prepare(
     """Fit the stages that lead to the vector column ``features``; return them and the training set."""
     rows = or_blank(rows)
     fitted = Pipeline(stages=list(stages)).fit(rows)
-    examples = fitted.transform(rows).select("label", features)
+    examples = fitted.transform(rows).select("line_no", "label", features)
     # A learner needs the size of the vector, but not a description of each slot.
     sized = examples.withMetadata(features, vector_metadata(vector_size(examples.schema[features])))
-    return fitted.stages, training_set(sized, min_rows_per_task)
+    return fitted.stages, training_set(sized, min_rows_per_task, rows.count())
 
 
 def _blank(field: StructField) -> Column:

@@ -1,16 +1,20 @@
 """Gradient-boosted trees on log-loss."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+import threading
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beckon.models.training import or_blank, training_set
+from beckon.operators.columns import keep
+from beckon.operators.sampling import in_holdout
 from beckon.operators.slots import vector_metadata
-from beckon.storage.scratch import enable_checkpoints
 from beckon.storage.store import Store
 
 # MLlib's trees reject missing values. This stand-in is below any real value, so one split sets them apart.
@@ -18,96 +22,80 @@ MISSING = -1e18
 
 _MIN_ROWS_PER_TASK = 50_000
 _ROUNDING_NOISE = 1e-12
+_STOPPING_SHARE = 0.15
 
 
 @dataclass(frozen=True)
 class Boosting:
     """How trees are grown.
 
-    With validation rows, boosting stops at ``max_rounds`` or once a tree lowers their loss by less than the
-    share ``tolerance``. Without any, it runs for ``fixed_rounds``.
+    Boosting goes on until ``patience`` rounds in a row have not lowered the loss of the held-out rows, or to
+    ``max_rounds``. The model keeps the trees up to the round with the least such loss.
     """
 
     rate: float = 0.1
     max_depth: int = 5
     min_leaf_rows: int = 50
-    max_rounds: int = 500
-    tolerance: float = 2e-4
-    fixed_rounds: int = 30
+    max_rounds: int = 2_000
+    patience: int = 20
+
+
+# Models of the profile features learn from the whole log and not from one week, so they may grow for longer.
+PROFILE_BOOSTING = Boosting(max_rounds=10_000)
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A booster together with the names of the numeric columns that it reads."""
+    """A booster with the numeric columns that it reads and the held-out loss of each round that was trained.
+
+    ``declined_share`` is the share of the declined rows that it was fitted on. Scores are corrected for it.
+    """
 
     features: tuple[str, ...]
     booster: GBTClassificationModel
+    held_out_losses: tuple[float, ...] = ()
+    declined_share: float = 1.0
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, features: Sequence[str], valid: Column | None, boosting: Boosting = Boosting()
-    ) -> "TreeModel":
-        """Fit on labelled rows. Those where ``valid`` holds only decide when to stop."""
-        enable_checkpoints(rows.sparkSession)
-        is_valid = F.lit(False) if valid is None else valid
-        examples = rows.select("label", _vector(features), is_valid.alias("valid"))
-        kinds = {tuple(row) for row in examples.select("valid", "label").distinct().collect()}
-        learner = GBTClassifier(
-            featuresCol="_features",
-            stepSize=boosting.rate,
-            maxDepth=boosting.max_depth,
-            minInstancesPerNode=boosting.min_leaf_rows,
-            minInfoGain=_ROUNDING_NOISE,
-            maxIter=boosting.fixed_rounds,
-            seed=0,
-        )
-        # Stopping early needs rows to validate on, and both labels to fit: with one, the loss falls forever.
-        if kinds > {(False, 0), (False, 1)}:
-            learner.setParams(
-                validationIndicatorCol="valid", validationTol=boosting.tolerance, maxIter=boosting.max_rounds
-            )
-        else:
-            examples = or_blank(examples.where(~F.col("valid")))
-        booster = learner.fit(training_set(examples, _MIN_ROWS_PER_TASK))
-        # Only the probability is needed, and every further output would walk all trees again.
-        booster.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
-        return cls(tuple(features), booster)
-
-    @staticmethod
-    def is_saved(store: Store) -> bool:
-        return store.read_json("model") is not None
+    def fit(cls, rows: DataFrame, features: Sequence[str], boosting: Boosting = Boosting()) -> "TreeModel":
+        """Fit on labelled rows, of which a random part is held out to decide when to stop."""
+        marked = rows.withColumn("held_out", in_holdout(_STOPPING_SHARE))
+        return TreeExamples(marked, features, "held_out").fit(True, boosting)
 
     @classmethod
     def load(cls, store: Store) -> "TreeModel":
-        description = store.read_json("model")
-        if description is None:
+        saved = store.read_json("model")
+        if saved is None:
             raise FileNotFoundError(f"No complete model at {store.root}")
-        return cls(tuple(description["features"]), GBTClassificationModel.load(store.path("booster")))
+        booster = GBTClassificationModel.load(store.path("booster"))
+        return cls(tuple(saved["features"]), booster, tuple(saved["losses"]), saved["declined_share"])
 
     @classmethod
-    def fit_once(
-        cls, store: Store, rows: DataFrame, features: Sequence[str], valid: Column | None, boosting: Boosting
-    ) -> "TreeModel":
+    def load_or_fit(cls, store: Store, fit: Callable[[], "TreeModel"]) -> "TreeModel":
         """Load the model that an earlier run saved in ``store``, or fit and save it."""
-        if cls.is_saved(store):
+        if store.read_json("model") is not None:
             return cls.load(store)
-        model = cls.fit(rows, features, valid, boosting)
+        model = fit()
         model.save(store)
         return model
 
     def save(self, store: Store) -> None:
         self.booster.write().overwrite().save(store.path("booster"))
-        # The feature list goes last, as the mark that the model is complete.
-        store.write_json("model", {"features": self.features})
+        # The description goes last, as the mark that the model is complete.
+        facts = {"losses": self.held_out_losses, "declined_share": self.declined_share}
+        store.write_json("model", {"features": self.features, **facts})
 
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         scored = self.booster.transform(rows.select("*", _vector(self.features)))
-        return scored.withColumn(name, vector_to_array(F.col("_chances"))[1]).drop("_features", "_chances")
+        chance = vector_to_array(F.col("_chances"))[1]
+        if self.declined_share != 1:
+            chance = self.declined_share * chance / (self.declined_share * chance + (1 - chance))
+        return scored.withColumn(name, chance).drop("_features", "_chances")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the gain of all splits, by falling share and then by name."""
-        shares = zip(self.features, self.booster.featureImportances.toArray().tolist(), strict=True)
-        return dict(sorted(shares, key=lambda entry: (-entry[1], entry[0])))
+        gains = dict(zip(self.features, self.booster.featureImportances.toArray().tolist(), strict=True))
+        return dict(sorted(gains.items(), key=lambda entry: (-entry[1], entry[0])))
 
     def losses(self, rows: DataFrame) -> list[float]:
         """The mean log-loss of labelled rows after each round, from one pass."""
@@ -116,7 +104,101 @@ class TreeModel:
         return [loss / 2 for loss in doubled]
 
     def summary(self) -> dict:
-        return {"best_round": self.booster.getNumTrees, "feature_importance": self.importances()}
+        return {
+            "best_round": self.booster.getNumTrees,
+            "rounds_trained": len(self.held_out_losses) or self.booster.getNumTrees,
+            "feature_importance": self.importances(),
+        }
+
+
+class TreeExamples:
+    """Labelled rows that any number of models share, each holding out one value of the column ``part``.
+
+    They are counted and stored once, when the first model needs them, with ``carried`` beside the features.
+    """
+
+    def __init__(self, rows: DataFrame, features: Sequence[str], part: str, carried: Sequence[str] = ()):
+        self.features, self.part, self.spark = tuple(features), part, rows.sparkSession
+        self._rows = keep(rows, dict.fromkeys([*carried, "line_no", "label", part, *features]))
+        self._counts: Counter | None = None
+        self._lock = threading.Lock()
+
+    def stored(self) -> DataFrame:
+        with self._lock:
+            if self._counts is None:
+                groups = self._rows.groupBy(self.part, "label").count().collect()
+                counts = Counter({(part, label): count for part, label, count in groups})
+                self._rows, self._counts = training_set(self._rows, _MIN_ROWS_PER_TASK, counts.total()), counts
+        return self._rows
+
+    def fit(self, held_out, boosting: Boosting, features: Sequence[str] | None = None) -> TreeModel:
+        """The model of :meth:`boost` as it stood after its earliest round with the least held-out loss."""
+        model = self.boost(held_out, boosting, features)
+        if not (losses := model.held_out_losses):
+            return model
+        return replace(model, booster=_first_trees(self.spark, model.booster, losses.index(min(losses)) + 1))
+
+    def boost(self, held_out, boosting: Boosting, features: Sequence[str] | None = None) -> TreeModel:
+        """Grow trees on all or some of the features until the patience runs out, and keep them all.
+
+        MLlib can neither wait for a better round nor continue a model. So it gets a budget of rounds, and twice
+        that if the held-out loss was still falling near the end. The budget affects only the time taken.
+        Without held-out rows, or with only one label to fit, there is nothing to wait for: the first rounds stay.
+        """
+        rows, features = self.stored(), tuple(features or self.features)
+        is_held_out = F.col(self.part) == held_out
+        examples = rows.where(~is_held_out).select("label", _vector(features))
+        fitted = {group: count for group, count in self._counts.items() if group[0] != held_out}
+        if len(fitted) == len(self._counts) or len({label for _, label in fitted}) < 2:
+            return TreeModel(features, _grow(or_blank(examples), boosting, boosting.patience))
+
+        # More rows bear more trees before these fit noise.
+        budget = boosting.patience + math.isqrt(sum(fitted.values()) // 6)
+        while True:
+            model = TreeModel(features, _grow(examples, boosting, budget))
+            losses = model.losses(rows.where(is_held_out))
+            if last := last_round(losses, boosting):
+                return TreeModel(features, _first_trees(self.spark, model.booster, last), tuple(losses[:last]))
+            budget *= 2
+
+
+def last_round(losses: Sequence[float], boosting: Boosting) -> int | None:
+    """The round after which boosting stops, or None if these rounds are too few to tell."""
+    best = 1
+    for done, loss in enumerate(losses, start=1):
+        if loss < losses[best - 1]:
+            best = done
+        if done - best == boosting.patience or done == boosting.max_rounds:
+            return done
+    return None
+
+
+def _grow(examples: DataFrame, boosting: Boosting, rounds: int) -> GBTClassificationModel:
+    learner = GBTClassifier(
+        featuresCol="_features",
+        stepSize=boosting.rate,
+        maxDepth=boosting.max_depth,
+        minInstancesPerNode=boosting.min_leaf_rows,
+        minInfoGain=_ROUNDING_NOISE,
+        maxIter=min(rounds, boosting.max_rounds),
+        seed=0,
+    )
+    return _for_scoring(learner.fit(examples))
+
+
+def _first_trees(spark: SparkSession, booster: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """A booster of the first trees of another. MLlib offers the constructor for it only on the JVM."""
+    whole = booster._java_obj
+    construct = getattr(spark._jvm, "org.apache.spark.ml.classification.GBTClassificationModel")
+    trees, weights = whole.trees()[:count], whole.treeWeights()[:count]
+    return _for_scoring(GBTClassificationModel(construct(whole.uid(), trees, weights, whole.numFeatures(), 2)))
+
+
+def _for_scoring(booster: GBTClassificationModel) -> GBTClassificationModel:
+    """Only the probability is needed, and every further output would walk all trees again."""
+    booster.setFeaturesCol("_features").setProbabilityCol("_chances")
+    # Copying hands the settings to the model on the JVM.
+    return booster.setRawPredictionCol("").setPredictionCol("").copy()
 
 
 def _vector(features: Sequence[str]) -> Column:

@@ -1,14 +1,16 @@
 """Measures of how well a score predicts the 0/1 column ``label``."""
 
 from collections.abc import Sequence
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beckon.operators.ranking import with_total_before
 
 # The probability given to the true label is raised to this, so that a sure mistake has a finite loss.
 _LEAST_PROBABILITY = 1e-15
+_PROBABILITY_RANGES = 4096
 
 
 def area_under_roc(scored: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
@@ -18,14 +20,17 @@ def area_under_roc(scored: DataFrame, score: str, by: Sequence[str]) -> DataFram
     The pairs are never formed: each distinct score only needs the number of negatives below it. Rows
     without a score are left out, and a group that lacks either label has a null area.
     """
-    per_score = (
-        scored.where(F.col(score).isNotNull())
-        .groupBy(*by, score)
-        .agg(
-            F.count_if(F.col("label") == 1).alias("positives"),
-            F.count_if(F.col("label") == 0).alias("negatives"),
-        )
-    )
+    per_score = scored.where(F.col(score).isNotNull()).groupBy(*by, score).agg(*label_counts())
+    return area_from_counts(per_score, score, by)
+
+
+def label_counts() -> list[Column]:
+    """Aggregates for the numbers of ``positives`` and ``negatives``."""
+    return [F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")]
+
+
+def area_from_counts(per_score: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
+    """:func:`area_under_roc` from the :func:`label_counts` of each distinct score of each group."""
     ranked = with_total_before(per_score, by, score, "negatives", "below")
     wins = F.sum(F.col("positives") * (F.col("below") + F.col("negatives") / 2))
     positives, negatives = F.sum("positives"), F.sum("negatives")
@@ -36,31 +41,56 @@ def area_under_roc(scored: DataFrame, score: str, by: Sequence[str]) -> DataFram
     )
 
 
+def losses_and_areas(scored: DataFrame, by: str) -> dict[str, tuple[float, float | None]]:
+    """The log-loss and exact AUC of ``probability`` for each of the few values of ``by``, in a single query.
+
+    Probabilities have known bounds, so they are ranked within fixed ranges, whose totals are added up here.
+    """
+    per_score = scored.groupBy(by, "probability").agg(*label_counts(), F.sum(_loss("probability")).alias("loss"))
+    ranged = per_score.withColumn("range", F.floor(F.col("probability") * _PROBABILITY_RANGES))
+    beaten = F.sum("negatives").over(Window.partitionBy(by, "range").orderBy("probability")) - F.col("negatives") / 2
+    totals = ranged.withColumn("wins", F.col("positives") * beaten).groupBy(by, "range")
+    ranges = sorted(totals.sum("positives", "negatives", "wins", "loss").collect())
+    measured = {}
+    for group, own in groupby(ranges, lambda row: row[0]):
+        positives = negatives = wins = loss = 0
+        for *_, own_positives, own_negatives, own_wins, own_loss in own:
+            wins += own_wins + own_positives * negatives
+            positives, negatives, loss = positives + own_positives, negatives + own_negatives, loss + own_loss
+        area = wins / positives / negatives if positives and negatives else None
+        measured[group] = (loss / (positives + negatives), area)
+    return measured
+
+
 def log_loss(probability: str) -> Column:
     """The mean negative natural logarithm of the probability given to the true label."""
-    of_truth = F.when(F.col("label") == 1, F.col(probability)).otherwise(1 - F.col(probability))
-    return F.avg(-F.log(F.greatest(of_truth, F.lit(_LEAST_PROBABILITY))))
+    return F.avg(_loss(probability))
 
 
-def error_metrics(probability: str) -> list[Column]:
-    """Aggregates for the row count, log-loss, squared error, absolute error and accuracy above one half."""
+def error_metrics(probability: str, declined_share: float = 1.0) -> list[Column]:
+    """Aggregates for the row count, log-loss, squared error, absolute error and accuracy above one half.
+
+    If the rows hold only ``declined_share`` of the declined invitations, those stand for the others too.
+    """
     error = F.col(probability) - F.col("label")
-    is_right = (F.col(probability) > 0.5) == (F.col("label") == 1)
-    return [
-        F.count("*").alias("row_count"),
-        log_loss(probability).alias("log_loss"),
-        F.avg(error * error).alias("mse"),
-        F.avg(F.abs(error)).alias("mae"),
-        F.avg(is_right.cast("int")).alias("accuracy"),
-    ]
+    is_right = ((F.col(probability) > 0.5) == (F.col("label") == 1)).cast("int")
+    weight = F.when(F.col("label") == 1, 1.0).otherwise(1 / declined_share)
+    values = {"log_loss": _loss(probability), "mse": error * error, "mae": F.abs(error), "accuracy": is_right}
+    means = [(F.sum(weight * value) / F.sum(weight)).alias(name) for name, value in values.items()]
+    return [F.count("*").alias("row_count"), *means]
 
 
-def quality_report(scored: DataFrame, by: str) -> dict:
+def quality_report(scored: DataFrame, by: str, declined_share: float = 1.0) -> dict:
     """The metrics and AUC of ``probability`` for each of the few values of ``by``, such as folds or roles."""
     judged = scored.where(F.col("label").isNotNull() & F.col("probability").isNotNull())
-    errors = judged.groupBy(by).agg(*error_metrics("probability"))
+    errors = judged.groupBy(by).agg(*error_metrics("probability", declined_share))
     report = errors.join(area_under_roc(judged, "probability", [by]), by)
     return {
         row[by]: {name: value for name, value in row.asDict().items() if name != by}
         for row in sorted(report.collect())
     }
+
+
+def _loss(probability: str) -> Column:
+    of_truth = F.when(F.col("label") == 1, F.col(probability)).otherwise(1 - F.col(probability))
+    return -F.log(F.greatest(of_truth, F.lit(_LEAST_PROBABILITY)))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beckon.functions.scalars import draw
+from beckon.operators.columns import keep
 from beckon.operators.ranking import with_rank
 
 SEED = 42
@@ -37,9 +38,9 @@ def split_labelled(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col("label").isNotNull()), rows.where(F.col("label").isNull())
 
 
-def survives_thinning(keep: float, seed: int = SEED, key: str = "line_no") -> Column:
-    """True for every positive row, and for a negative row with chance ``keep``."""
-    return (F.col("label") == 1) | (draw(key, seed, "thinning") < keep)
+def survives_thinning(share: float, seed: int = SEED, key: str = "line_no") -> Column:
+    """True for every positive row, and for a negative row with chance ``share``."""
+    return (F.col("label") == 1) | (draw(key, seed, "thinning") < share)
 
 
 def in_holdout(fraction: float, seed: int = SEED, key: str = "line_no") -> Column:
@@ -54,9 +55,13 @@ def with_tail(rows: DataFrame, fraction: float, name: str, key: str = "line_no")
 
 
 def with_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED, key: str = "line_no") -> DataFrame:
-    """Shuffle the rows of each label and deal them out, so that folds differ by at most one per label."""
-    shuffled = with_rank(rows, ["label", draw(key, seed, "folds"), key], "fold")
-    return shuffled.withColumn("fold", (F.col("fold") % folds).cast("int"))
+    """Shuffle the rows of each label and deal them out, so that folds differ by at most one per label.
+
+    Only the keys are ranked and written down, however wide the rows are.
+    """
+    shuffled = with_rank(rows.select(key, "label"), ["label", draw(key, seed, "folds"), key], "fold")
+    dealt = shuffled.select(key, (F.col("fold") % folds).cast("int").alias("fold"))
+    return keep(rows.join(dealt, key), [*rows.columns, "fold"])
 
 
 def with_roles(rows: DataFrame, keep_negatives: float = 1.0, seed: int = SEED) -> DataFrame:

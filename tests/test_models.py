@@ -1,24 +1,31 @@
 """The learners on small made-up rows whose rule is known."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from beckon.models import trees
 from beckon.models.classifier import Classifier
-from beckon.models.cross_validation import average_fold_scores
+from beckon.models.cross_validation import average_fold_scores, boost_folds, folded_examples
 from beckon.models.ensembles import fit_blend
+from beckon.models.epochs import Schedule
+from beckon.models.factorisation import fit_factorisation_machine
+from beckon.models.holdout import RoleBooster
 from beckon.models.network import Network, fit_network
 from beckon.models.segments import segment_features
-from beckon.models.sparse import fit_crosses, fit_factorisation_machine, fit_linear, most_informative
-from beckon.models.trees import Boosting, TreeModel
+from beckon.models.sparse import fit_crosses, fit_linear
+from beckon.models.trees import Boosting, TreeExamples, TreeModel, last_round
 from beckon.operators.checks import DataCheckError
 from beckon.operators.metrics import log_loss
+from beckon.operators.sampling import with_roles
 from beckon.session import small_frame
 from beckon.storage.scratch import pin
-from tests.support import auc, exact_logistic_fit, rows_of
+from tests.support import auc, exact_logistic_fit, mean_log_loss, rows_of
 
 CODES, NUMBERS = ["a", "b", "c"], ["x"]
-FEW_TREES = Boosting(fixed_rounds=3, max_rounds=8, min_leaf_rows=5)
+FEW_TREES = Boosting(patience=3, max_rounds=8, min_leaf_rows=5)
 
 
 @pytest.fixture(scope="module")
@@ -36,13 +43,13 @@ def labelled(rows, rule):
 
 def test_trees_learn_from_missing_values(rows):
     fit, valid = labelled(rows.withColumn("x", F.when(F.col("a") == 1, F.col("x") - 0.5)), "a = 1")
-    assert auc(TreeModel.fit(fit, ["x"], None, FEW_TREES).score(valid).toPandas()) > 0.85
+    assert auc(TreeModel.fit(fit, ["x"], FEW_TREES).score(valid).toPandas()) > 0.85
 
 
 def test_a_loaded_tree_model_scores_the_same(rows, store):
     fit, valid = labelled(rows, "x > 0.5")
-    model = TreeModel.fit_once(store, fit, ["a", "x"], None, FEW_TREES)
-    loaded = TreeModel.fit_once(store, fit.limit(0), ["b"], None, FEW_TREES)
+    model = TreeModel.load_or_fit(store, lambda: TreeModel.fit(fit, ["a", "x"], FEW_TREES))
+    loaded = TreeModel.load_or_fit(store, lambda: pytest.fail("the model is saved"))
     assert loaded.features == ("a", "x") and list(loaded.importances()) == ["x", "a"]
     assert rows_of(loaded.score(valid)) == rows_of(model.score(valid))
     assert model.losses(valid)[-1] == pytest.approx(
@@ -52,14 +59,48 @@ def test_a_loaded_tree_model_scores_the_same(rows, store):
 
 def test_boosting_stops_when_the_validation_rows_gain_nothing(rows):
     noise = rows.withColumn("label", (F.col("luck") < 0.5).cast("int"))
-    model = TreeModel.fit(noise, ["x"], F.col("line_no") % 2 == 0, FEW_TREES)
+    model = TreeExamples(noise.withColumn("odd", F.col("line_no") % 2), ["x"], "odd").fit(0, FEW_TREES)
     assert model.summary()["best_round"] < FEW_TREES.max_rounds
 
 
+def test_boosting_goes_on_past_bad_rounds_until_its_patience_ends():
+    losses = [0.5, 0.6, 0.4, 0.4, 0.45, 0.3]
+    assert [last_round(losses, Boosting(patience=patience)) for patience in (1, 2, 3)] == [2, 5, None]
+    assert last_round(losses, Boosting(patience=3, max_rounds=6)) == 6
+
+
+def test_the_budget_grows_while_the_loss_falls_and_the_best_round_is_kept(rows):
+    fit, valid = labelled(rows, "a + x > 1.2")
+    both = fit.where("line_no < 120").withColumn("later", F.lit(False)).union(valid.withColumn("later", F.lit(True)))
+    with mock.patch.object(trees, "_grow", wraps=trees._grow) as grow:
+        model = TreeExamples(both, ["a", "x"], "later").fit(True, Boosting(max_depth=1, min_leaf_rows=1, patience=4))
+    losses, summary = model.held_out_losses, model.summary()
+    assert grow.call_count > 1 and summary["rounds_trained"] == summary["best_round"] + 4
+    assert model.score(valid).agg(log_loss("probability")).first()[0] == pytest.approx(min(losses))
+
+
+def test_all_folds_share_one_stored_copy_whatever_the_layout(rows, store):
+    def losses(layout, name):
+        models = boost_folds(folded_examples(layout, ["a", "x"]), Boosting(max_rounds=2), store.folder(name))
+        return [model.held_out_losses for model in models]
+
+    fit, _ = labelled(rows, "x > 0.5")
+    with mock.patch.object(trees, "training_set", wraps=trees.training_set) as stored:
+        first = losses(fit, "first")
+    assert stored.call_count == 1 and losses(fit.repartition(7), "second") == first
+
+
+def test_scores_are_corrected_for_dropped_declined_rows(rows, store):
+    thinned = with_roles(rows.withColumn("label", (F.col("luck") < 0.2).cast("int")), 0.4)
+    model = RoleBooster(thinned, ["a"], FEW_TREES, 0.4).fit(store)
+    for scorer in (model, TreeModel.load(store)):
+        assert scorer.score(rows).toPandas().probability.mean() == pytest.approx(0.2, abs=0.03)
+
+
 def test_trees_cope_with_one_label_and_with_no_rows(rows):
     declined = rows.withColumn("label", F.lit(0))
     for fit, expected in ((declined, pytest.approx(0.1, abs=0.1)), (declined.limit(0), 0.5)):
-        model = TreeModel.fit(fit, ["x"], F.col("a") == 1, FEW_TREES)
+        model = TreeExamples(fit, ["x"], "a").fit(1, FEW_TREES)
         assert rows_of(model.score(rows).select("probability").distinct()) == [(expected,)]
         assert model.importances() == {"x": 0.0}
 
@@ -71,38 +112,36 @@ def test_the_linear_model_reaches_the_minimum_of_its_objective(rows):
     assert np.allclose(scored.probability, exact_logistic_fit(slots, scored.label, 1e-3), atol=0.01)
 
 
-def test_the_factorisation_machine_learns_a_pure_pair(rows):
-    fit, valid = labelled(rows, "a != b")
-    assert auc(fit_factorisation_machine(fit, CODES, NUMBERS).score(valid).toPandas()) > 0.85
-
-
-def test_crosses_learn_a_pure_triple(rows):
-    fit, valid = labelled(rows, "(a + b + c) % 2 = 1")
-    assert auc(fit_crosses(fit, CODES, NUMBERS).score(valid).toPandas()) > 0.85
-
+def assert_kept_its_best_epoch(model, valid, schedule):
+    """The history follows the stop rule, and the model scores on the JVM as it did after its best epoch."""
+    areas = [epoch["valid_auc"] for epoch in model.notes["epochs"]]
+    misses = [area <= max(areas[:done]) for done, area in enumerate(areas) if done]
+    assert sum(misses[:-1]) < schedule.patience
+    assert len(areas) == schedule.max_epochs or sum(misses) == schedule.patience
+    best, scored = model.notes["epochs"][np.argmax(areas)], model.score(valid).toPandas()
+    assert model.notes["best_epoch"] == best["epoch"] and auc(scored) == pytest.approx(best["valid_auc"], abs=1e-4)
+    assert mean_log_loss(scored.label, scored.probability) == pytest.approx(best["valid_loss"], abs=1e-5)
+    assert auc(scored) > 0.85
 
-def test_the_telling_category_ranks_first(rows):
-    assert most_informative(labelled(rows, "b = 1")[0], [*CODES, "line_no"])[0] == "b"
 
-
-def test_the_network_keeps_the_leg_that_validates_best(rows):
-    fit, valid = labelled(rows, "a + x > 1.2")
-    model = fit_network(
-        fit, valid, CODES, NUMBERS, network=Network(hidden=(16, 8), max_legs=3, leg_tolerance=-1.0)
-    )
-    scored = model.score(valid)
-    assert len(model.notes["losses"]) == 3 and auc(scored.toPandas()) > 0.85
-    assert scored.agg(log_loss("probability")).first()[0] == pytest.approx(min(model.notes["losses"]))
+def test_the_factorisation_machine_learns_a_pure_pair(rows):
+    fit, valid = labelled(rows, "a != b")
+    schedule = Schedule(max_epochs=6, patience=2)
+    assert_kept_its_best_epoch(fit_factorisation_machine(fit, valid, CODES, NUMBERS, schedule), valid, schedule)
 
 
-def test_a_warm_up_gives_the_first_leg_a_head_start(rows):
+def test_the_network_learns_from_the_mean_of_several_tasks(rows):
     fit, valid = labelled(rows, "a + x > 1.2")
+    network = Network(hidden=(16, 8), max_epochs=4, patience=2)
+    with mock.patch("beckon.models.epochs._MIN_ROWS_PER_TASK", 300):
+        assert_kept_its_best_epoch(fit_network(fit, valid, CODES, NUMBERS, network=network), valid, network)
 
-    def first_loss(warm_up_rows):
-        network = Network(hidden=(16, 8), leg_iterations=2, max_legs=1, warm_up_rows=warm_up_rows)
-        return fit_network(fit, valid, CODES, NUMBERS, network=network).notes["losses"][0]
 
-    assert first_loss(300) < first_loss(1_000_000)
+def test_crosses_find_a_pure_triple_among_sixteen_categories(rows):
+    noise = {f"n{number}": F.pmod(F.hash("line_no", F.lit(number)), F.lit(3)) for number in range(13)}
+    fit, valid = labelled(rows.withColumns(noise), "(a + b + c) % 2 = 1")
+    model = fit_crosses(fit, [*noise, *CODES], NUMBERS)
+    assert "a_x_b_x_c" in model.notes["crosses"] and auc(model.score(valid).toPandas()) > 0.85
 
 
 def test_a_blend_uses_both_parts_and_scores_the_same_after_loading(rows, store):
