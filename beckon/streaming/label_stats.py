@@ -1,5 +1,7 @@
 """A sliding window of acceptance statistics."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,12 +10,11 @@ from beckon.functions.stats import label_stats
 from beckon.snapshots import INVITE_HISTORY_DAYS
 from beckon.sources.exports import stream_export
 from beckon.sources.typed import typed_invites
+from beckon.storage.change_log import ChangeLog
 from beckon.storage.store import Store, output_store
-from beckon.streaming.runner import add_up, commit, commit_totals, days_of, process_stream, stored_or_empty
+from beckon.streaming.runner import add_up, days_of, process_stream
 
-_STATS = (
-    "entity string, id string, cutoff int, inv_mean double, inv_sum bigint, inv_std double, inv_count bigint"
-)
+_KEYS = ("entity", "id")
 _COUNTS = ("inv_sum", "inv_count")
 
 
@@ -22,42 +23,40 @@ def stream_invite_label_stats(
 ) -> DataFrame:
     """Keep each member's and question's acceptance statistics for the latest 23 days current.
 
-    A batch adds its own counts to the stored statistics and subtracts those of the days that it pushes out of
-    the window, which a second table keeps by day. An id whose count reaches 0 is removed.
+    A batch appends its own counts to the stored ones, less those of the days that it pushes out of the window,
+    which a second table keeps by day. It reads and writes nothing else. An id whose count reaches 0 is removed.
     """
     store = output_store(spark, output_dir).folder("live_acceptance")
     process_stream(typed_invites(stream_export(spark, input_dir, "invites", files_per_batch)), store, _update)
-    return stored_or_empty(store, "stats", _STATS)
+    counts = _window_counts(store)
+    cutoff = F.lit(counts.facts.get("cutoff")).cast("int").alias("cutoff")
+    return counts.read().select(*_KEYS, cutoff, *label_stats(F.col("inv_sum"), F.col("inv_count"), "inv"))
 
 
 def _update(invites: DataFrame, batch_id: int, store: Store) -> None:
-    days = days_of(invites, "day")
-    if not days:
+    counts, days = _window_counts(store), days_of(invites, "day")
+    if counts.has_batch(batch_id) or not days:
         return
-    arrived = store.write(
-        "pending/arrived",
-        by_entity(invites.where(F.col("day").isNotNull()))
-        .groupBy("entity", "id", "day")
-        .agg(F.sum("label").alias("inv_sum"), F.count("*").alias("inv_count")),
+    previous = counts.facts.get("cutoff", max(days))
+    cutoff = max(*days, previous)
+    arrived = (
+        by_entity(invites.where(F.col("day") >= _window(cutoff).start))
+        .groupBy(*_KEYS, "day")
+        .agg(F.sum("label").alias("inv_sum"), F.count("*").alias("inv_count"))
     )
+    store.replace_partitions("daily", arrived.withColumn("batch", F.lit(batch_id).cast("bigint")), ["day", "batch"])
+    daily = store.read("daily")
+    expired = daily.where(F.col("day").isin([day for day in _window(previous) if day not in _window(cutoff)]))
+    changes = [daily.where(F.col("batch") == batch_id), expired.withColumns({name: -F.col(name) for name in _COUNTS})]
+    counts.append(batch_id, _net_counts(changes), cutoff=cutoff)
+
+
+def _window_counts(store: Store) -> ChangeLog:
+    return ChangeLog(store.folder("counts"), "entity string, id string, inv_sum long, inv_count long", _net_counts)
 
-    def new_stats() -> DataFrame:
-        stats = stored_or_empty(store, "stats", _STATS)
-        previous = [row.cutoff for row in stats.select("cutoff").take(1)]
-        cutoff = max([*days, *previous])
-        left_behind = [day for old in previous for day in _window(old) if day not in _window(cutoff)]
-        expired = stored_or_empty(store, "daily", arrived.schema).where(F.col("day").isin(left_behind))
-        changes = [
-            arrived.where(F.col("day") >= _window(cutoff).start),
-            expired.withColumns({name: -F.col(name) for name in _COUNTS}),
-        ]
-        remaining = add_up([stats, *changes], ["entity", "id"], _COUNTS).where(F.col("inv_count") > 0)
-        statistics = label_stats(F.col("inv_sum"), F.col("inv_count"), "inv")
-        return remaining.select("entity", "id", F.lit(cutoff).alias("cutoff"), *statistics)
 
-    # The statistics go first, because they must subtract the daily counts as they were before this batch.
-    commit(store, "stats", batch_id, new_stats)
-    commit_totals(store, "daily", batch_id, arrived, ["entity", "id", "day"], days)
+def _net_counts(parts: Sequence[DataFrame]) -> DataFrame:
+    return add_up(parts, _KEYS, _COUNTS).where((F.col("inv_sum") != 0) | (F.col("inv_count") != 0))
 
 
 def _window(cutoff: int) -> range:

@@ -1,5 +1,8 @@
 """The outcome of every invitation, from the two streams of invitations and answers."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +10,10 @@ from beckon.features.outcomes import REPLY_HOURS, answer_moments, with_outcomes
 from beckon.operators.joins import restrict
 from beckon.sources.exports import stream_export
 from beckon.sources.typed import typed_answers, typed_invites
-from beckon.storage.store import Store, output_store
-from beckon.streaming.runner import commit, days_of, process_stream, stored_or_empty
+from beckon.storage.change_log import ChangeLog
+from beckon.storage.scratch import pin, scratch_scope
+from beckon.storage.store import Store, clustered, output_store
+from beckon.streaming.runner import days_of, process_stream
 
 _INVITATION = ("line_no", "qid", "uid", "day", "hour")
 _OUTCOMES = (
@@ -25,7 +30,7 @@ def stream_invite_outcomes(
 
     A stream-stream join could not correct a row that it has emitted. Instead, outcomes and answers are both
     stored by day. A batch settles its own invitations and the stored ones whose pair has a new answer, and
-    rewrites only the days on which an outcome changed.
+    appends only the outcomes that are new or have changed.
     """
     store = output_store(spark, output_dir).folder("live_outcomes")
     invites = typed_invites(stream_export(spark, input_dir, "invites", files_per_batch))
@@ -34,23 +39,36 @@ def stream_invite_outcomes(
         answers.select("aid", *_PAIR, "a_day", "a_hour"), allowMissingColumns=True
     )
     process_stream(events, store, _update)
-    return stored_or_empty(store, "outcomes", _OUTCOMES).drop("day", "hour")
+    return _outcomes(store).read().drop("day", "hour")
 
 
 def _update(events: DataFrame, batch_id: int, store: Store) -> None:
+    outcomes = _outcomes(store)
+    if outcomes.has_batch(batch_id):
+        return
     invites = events.where(F.col("day").isNotNull()).select(*_INVITATION)
-    answers = answer_moments(events).withColumn("batch", F.lit(batch_id).cast("bigint"))
-    store.replace_partitions("answers", answers, ["a_day", "batch"])
+    arrived = answer_moments(events).withColumn("batch", F.lit(batch_id).cast("bigint"))
+    store.replace_partitions("answers", arrived, ["a_day", "batch"])
+    answers = store.read("answers")
 
-    def changed_days() -> DataFrame:
-        outcomes = stored_or_empty(store, "outcomes", _OUTCOMES)
-        in_reach = {day - apart for day in days_of(events, "a_day") for apart in _DAYS_APART}
-        reopened = restrict(outcomes.where(F.col("day").isin(in_reach)), answers, _PAIR)
+    in_reach = {day - apart for day in days_of(events, "a_day") for apart in _DAYS_APART}
+    needed = {day + apart for day in in_reach | days_of(invites, "day") for apart in _DAYS_APART}
+    with scratch_scope(store.spark):
+        stored = outcomes.read().where(F.col("day").isin(in_reach))
+        reopened = pin(restrict(stored, answers.where(F.col("batch") == batch_id), _PAIR))
         unsettled = reopened.select(*_INVITATION).unionByName(invites)
-        needed = {day + apart for day in in_reach | days_of(invites, "day") for apart in _DAYS_APART}
-        relevant = restrict(store.read("answers").where(F.col("a_day").isin(needed)), unsettled, _PAIR)
-        changes = store.write("pending/changes", with_outcomes(unsettled, relevant).exceptAll(reopened))
-        same_days = outcomes.where(F.col("day").isin(days_of(changes, "day")))
-        return same_days.join(changes, "line_no", "left_anti").unionByName(changes)
+        relevant = restrict(answers.where(F.col("a_day").isin(needed)), unsettled, _PAIR)
+        outcomes.append(batch_id, clustered(with_outcomes(unsettled, relevant).exceptAll(reopened), ["day"]))
+
+
+def _outcomes(store: Store) -> ChangeLog:
+    return ChangeLog(store.folder("outcomes"), _OUTCOMES, _latest, ["day"])
+
+
+def _latest(parts: Sequence[DataFrame]) -> DataFrame:
+    """Each invitation's row from the last part that has one."""
+
+    def overlay(older: DataFrame, newer: DataFrame) -> DataFrame:
+        return newer.unionByName(older.join(newer, ["line_no", "day"], "left_anti"))
 
-    commit(store, "outcomes", batch_id, changed_days, ["day"])
+    return reduce(overlay, parts)

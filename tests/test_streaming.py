@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from beckon.definitions import sql_definition
@@ -58,23 +59,42 @@ def test_the_window_slides_and_forgets(spark, tmp_path, store):
         assert_matches_sql(result, sql_definition("stream_invite_label_stats"), f"{tmp_path}/inbox")
 
 
-def test_an_earlier_answer_corrects_an_outcome_and_other_days_stay_untouched(spark, tmp_path, store):
+def test_an_earlier_answer_corrects_an_outcome_and_the_stored_ones_stay_untouched(spark, tmp_path, store):
     def after_answer(aid, time):
         write_export(tmp_path, "answers", [{"aid": aid, "uid": "M", "qid": "Q", "answer_time": time}], aid)
-        return rows_of(
-            stream_invite_outcomes(spark, str(tmp_path), store.root), "line_no", "aid", "lag_hours"
-        )
+        outcomes = stream_invite_outcomes(spark, str(tmp_path), store.root)
+        return rows_of(outcomes.where("line_no < 3"), "line_no", "aid", "lag_hours")
 
-    times = {1: "D10-H5", 2: "D12-H0"}
+    times = {1: "D10-H5", 2: "D12-H0"} | dict.fromkeys(range(3, 40), "D17-H7")
     invites = [
         {"line_no": n, "uid": "M", "qid": "Q", "invite_time": time, "label": 0} for n, time in times.items()
     ]
     write_export(tmp_path, "invites", invites, "all")
     assert after_answer("A9", "D17-H6") == [(1, None, None), (2, "A9", 126)]
+    settled = data_files(store.path("live_outcomes/outcomes"))
     assert after_answer("A8", "D17-H5") == [(1, "A8", 168), (2, "A8", 125)]
-    settled = data_files(store.path("live_outcomes/outcomes/day=12"))
     assert after_answer("A7", "D10-H5") == [(1, "A7", 0), (2, "A8", 125)]
-    assert data_files(store.path("live_outcomes/outcomes/day=12")) == settled
+    assert settled and settled < data_files(store.path("live_outcomes/outcomes"))
+
+
+def test_a_batch_of_one_row_writes_only_its_changes_and_survives_a_stop(spark, tmp_path, store):
+    def invite(number):
+        return {"line_no": number, "uid": f"M{number % 90}", "qid": "Q", "invite_time": "D5-H0", "label": 1}
+
+    inbox = tmp_path / "inbox"
+    write_export(inbox, "invites_eval", [])
+    write_export(inbox, "invites", map(invite, range(100)), "many")
+    stream_invite_label_stats(spark, str(inbox), store.root)
+    before = data_files(store.root)
+    write_export(inbox, "invites", [invite(100)], "one")
+    stream_invite_label_stats(spark, str(inbox), store.root)
+    after = data_files(store.root)
+    assert before < after and sum(pq.read_metadata(file).num_rows for file in after - before) == 4
+
+    Path(store.path("live_acceptance/counts/_current_0.json")).write_text('{"version": 2, "ba')
+    forget_last_commit(store.root)
+    result = stream_invite_label_stats(spark, str(inbox), store.root)
+    assert_matches_sql(result, sql_definition("stream_invite_label_stats"), str(inbox))
 
 
 def test_a_stop_in_the_middle_of_replacing_a_day_loses_nothing(frame, store):
