@@ -174,7 +174,8 @@ class _Search:
         """For a few visitors at a time, the other residents whose upper bound reaches the threshold."""
         rotated = self.quantiser.rotate(self._units(residents["vector"]))
         codes = to_matrix(visitors["code"], self.quantiser.bits // 64, np.int64)
-        factors, guests, hosts = visitors["factor"].to_numpy(), visitors["node"].to_numpy(), residents["node"].to_numpy()
+        factors = visitors["factor"].to_numpy()
+        guests, hosts = visitors["node"].to_numpy(), residents["node"].to_numpy()
         least = self.threshold - _ROUNDING - self.quantiser.error_bound(factors, self.threshold, self.confidence)
         for rows in row_chunks(len(guests), len(hosts)):
             estimates = self.quantiser.estimate(codes[rows], factors[rows], rotated)

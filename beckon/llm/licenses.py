@@ -61,7 +61,8 @@ def scan_licenses(
 
     passages = rows.select("row", F.explode("passages").alias("passage")).withColumn("key", F.md5("passage"))
     matches = _best_matches(passages.select("key", "passage"), templates, min_similarity)
-    own = lookup(passages.select("row", "key"), matches, ["key"], "inner").groupBy("row").agg(F.min("match").alias("own"))
+    offered = lookup(passages.select("row", "key"), matches, ["key"], "inner")
+    own = offered.groupBy("row").agg(F.min("match").alias("own"))
     matched = pin(rows.drop("passages").join(own, "row", "left"))
 
     unknown = _match(F.lit(UNRECOGNISED), F.lit(None).cast("double"))
@@ -113,7 +114,8 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     weight = F.col("tf") * F.col("idf")
     unit = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
     weighted = _term_counts(texts, ["template", "license"]).withColumn("idf", idf).withColumn("unit", unit)
-    return weighted.groupBy("term", "idf").agg(F.collect_list(F.struct("template", "license", "unit")).alias("postings"))
+    postings = F.collect_list(F.struct("template", "license", "unit"))
+    return weighted.groupBy("term", "idf").agg(postings.alias("postings"))
 
 
 def _best_matches(passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
@@ -141,5 +143,6 @@ def _nearest_license_files(matched: DataFrame) -> DataFrame:
     granting = matched.where("grants").groupBy(F.col("folder").alias("ancestor")).agg(best)
     depths = F.explode(F.sequence(F.lit(0), F.size("folder"))).alias("depth")
     folders = matched.select("folder").dropna().distinct().select("folder", depths)
-    found = lookup(folders.withColumn("ancestor", F.slice("folder", 1, F.col("depth"))), granting, ["ancestor"], "inner")
+    ancestors = folders.withColumn("ancestor", F.slice("folder", 1, F.col("depth")))
+    found = lookup(ancestors, granting, ["ancestor"], "inner")
     return found.groupBy("folder").agg(F.max_by("file", "depth").alias("nearest"))

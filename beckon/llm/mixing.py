@@ -151,7 +151,8 @@ def _source_key() -> Column:
 def _targets(stored: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
     """Each source's ``target``, the whole words ``wanted`` of it, and the ``quota`` of blocks that hold them."""
     sizes = stored.groupBy("key", "source").agg(F.sum("size").alias("source_size"))
-    given = weights.where(F.col("weight") > 0).groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
+    positive = weights.where(F.col("weight") > 0)
+    given = positive.groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
     sources = pin(sizes.join(given, "key", "left").fillna(0.0, "weight"))
 
     weight, limit = F.col("weight"), F.col("source_size") * settings.max_epochs

@@ -1,47 +1,18 @@
 """What a session needs before the corpus operators run Python in its tasks."""
 
-import io
-import zipfile
-from importlib import resources
-from importlib.resources.abc import Traversable
-
 from pyspark.sql import SparkSession
 
 from beckon.session import tune
-from beckon.storage import files
-from beckon.storage.scratch import new_path
+from beckon.storage.library import ship_library
 
 # Texts vary too much in length for a row count to bound the memory of a Python worker.
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 << 20
 
-_supplied_applications: set[str] = set()
-
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Bound Arrow batches by bytes, unless the caller has, and make the library importable in tasks."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
-    if spark.sparkContext.applicationId not in _supplied_applications:
-        _ship_library(spark)
-        _supplied_applications.add(spark.sparkContext.applicationId)
+    ship_library(spark)
     return tune(spark)
-
-
-def _ship_library(spark: SparkSession) -> None:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        _add_modules(archive, resources.files("beckon"), "beckon")
-    folder = new_path(spark, "library")
-    files.make_temporary_folder(spark, folder)
-    path = f"{folder}/beckon-for-tasks.zip"
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(files.qualified(spark, path))
-
-
-def _add_modules(archive: zipfile.ZipFile, package: Traversable, prefix: str) -> None:
-    for entry in package.iterdir():
-        if entry.is_dir():
-            _add_modules(archive, entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())

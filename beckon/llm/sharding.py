@@ -49,7 +49,8 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, order: Sequence[st
         }
     )
     by_middle = F.expr(f"CAST(2 * start + size AS DECIMAL(20, 0)) * {shards} div {2 * max(total, 1)}")
-    cut = pin(lined_up.select("row", "start", "place", F.least(by_middle, F.lit(shards - 1)).cast("int").alias("shard")))
+    shard = F.least(by_middle, F.lit(shards - 1)).cast("int")
+    cut = pin(lined_up.select("row", "start", "place", shard.alias("shard")))
     openings = cut.groupBy("shard").agg(F.min("place").alias("first_place"), F.min("start").alias("first_byte"))
     placed = cut.join(F.broadcast(openings), "shard").withColumns(
         {"slot": F.col("place") - F.col("first_place"), "byte_offset": F.col("start") - F.col("first_byte")}

@@ -2,15 +2,11 @@
 
 import random
 from collections.abc import Hashable, Iterable, Sequence
-from pathlib import Path
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_type
 
 from beckon.llm.queries import sql_definition
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_matches_sql, plan_of, run_sql
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -40,14 +36,8 @@ def least_reachable(nodes: Iterable[Hashable], links: Sequence[tuple]) -> dict:
 
 def assert_matches_definition(result: DataFrame, name: str, folder: str) -> None:
     """The result agrees with the SQL definition ``name`` in the types and values of that one's columns."""
-    with duckdb.connect() as connection:
-        for path in Path(folder).glob("*.parquet"):
-            pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{pattern}')")
-        expected = pa.table(connection.sql(sql_definition(name)))
-    types = {field.name: from_arrow_type(field.type).simpleString() for field in expected.schema}
-    assert types.items() <= dict(result.dtypes).items()
-    assert_same_rows(rows_of(result, *types), [tuple(row.values()) for row in expected.to_pylist()])
+    statement = sql_definition(name)
+    assert_matches_sql(result.select(*run_sql(statement, folder).column_names), statement, folder)
 
 
 def assert_runs_no_python(result: DataFrame) -> None:

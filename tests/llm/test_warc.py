@@ -82,10 +82,11 @@ def test_header_fields_may_be_folded_and_repeated_but_not_forged():
 
 def test_small_files_share_a_partition_and_hidden_ones_have_none(tmp_path):
     (tmp_path / "_attempt").mkdir()
-    for name, size in {"big.warc": 5 << 20, "a.warc": 9, "b.warc.gz": 9, "_c.warc": 9, "_attempt/d.warc": 9, "e": 9}.items():
-        (tmp_path / name).write_bytes(bytes(size))
+    for name in ("big.warc", "a.warc", "b.warc.gz", "_c.warc", "_attempt/d.warc", "e"):
+        (tmp_path / name).write_bytes(bytes(5 << 20 if name == "big.warc" else 9))
     parts = WarcReader({"path": str(tmp_path), "partition_bytes": 4 << 20}, []).partitions()
-    assert [[path.rpartition("/")[2] for path in part.value] for part in parts] == [["big.warc"], ["a.warc", "b.warc.gz"]]
+    names = [[path.rpartition("/")[2] for path in part.value] for part in parts]
+    assert names == [["big.warc"], ["a.warc", "b.warc.gz"]]
 
 
 def test_the_query_reads_back_sample_and_odd_pages(spark, small_dir, frame, corpus):
