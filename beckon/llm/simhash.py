@@ -34,7 +34,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Repeated rows get the same result. A row with a null id links but names no component, so one of only such
     rows has a null id. Other columns are ignored, and no rows give no rows.
     """
-    return _grouped(docs, shingle_words, max_distance).select("key.doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words, max_distance).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -43,12 +43,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     It is the one with the least id; a null id comes last. Among rows with that id, hashes of their content
     decide, so that one copy of a repeated row stays.
     """
-    first = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
-    winners = _grouped(docs, shingle_words, max_distance).groupBy("component").agg(first.alias("key"))
-    rows = docs.select(F.struct("*").alias("values"), _row_key())
+    keys = list(_row_keys())
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *keys)).alias("first")
+    winners = _grouped(docs, shingle_words, max_distance).groupBy("component").agg(first).select("first.*")
+    rows = docs.select(F.struct("*").alias("values"), "doc_id", "text").withColumns(_row_keys())
     rest = F.xxhash64(F.col("values").withField("text", F.lit("")).cast("string"))
-    distinct = first_per_key(rows.withColumn("rest", rest), ["key"], ["rest"])
-    return distinct.join(winners, "key", "left_semi").select("values.*")
+    distinct = first_per_key(rows.select("values", *keys, rest.alias("rest")), keys, ["rest"])
+    return distinct.join(winners, keys, "left_semi").select("values.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -79,9 +80,9 @@ def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
         yield iter([b" ".join(words)])
 
 
-def _row_key() -> Column:
-    """What tells rows apart here. As a struct, it also matches where the id is null."""
-    return F.struct("doc_id", F.xxhash64("text").alias("content")).alias("key")
+def _row_keys() -> dict[str, Column]:
+    """What tells rows apart here. Being hashes, the keys also match where the id or the text is null."""
+    return {"identity": F.xxhash64("doc_id"), "content": F.xxhash64("text")}
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -94,7 +95,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         unsigned = np.fromiter((fingerprint(text, shingle_words) for text in raw_texts(texts)), np.uint64)
         return pa.array(unsigned.view(np.int64))
 
-    rows = pin(docs.select(_row_key(), simhash(F.col("text").cast("string")).alias("node")))
-    nodes = pin(rows.groupBy("node").agg(F.min("key.doc_id").alias("first_id")))
+    added = {**_row_keys(), "node": simhash(F.col("text").cast("string"))}
+    rows = pin(docs.select("doc_id", "text").withColumns(added).drop("text"))
+    nodes = pin(rows.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     groups = with_smallest_id(nodes, hamming_links(nodes.select("node"), max_distance))
     return lookup(rows, groups.drop("first_id"), ["node"]).withColumnRenamed("node", "fingerprint")
