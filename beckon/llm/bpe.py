@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beckon.llm.arrays import offsets_of, to_lists
@@ -36,7 +36,7 @@ class Vocabulary:
         by_rank = {rank: token for token, rank in ranks.items()}
         # One id past the last token stands between words and merges with nothing.
         self.boundary = max(by_rank) + 1
-        self.tokens = pa.array(map(by_rank.get, range(self.boundary)), pa.large_binary())
+        self.tokens = pa.array(map(by_rank.get, range(self.boundary)), pa.binary())
         self.byte_ids = np.array([*(ranks[bytes([value])] for value in range(256)), self.boundary], np.int32)
         merges = sorted(
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
@@ -67,7 +67,7 @@ class Vocabulary:
         numbers = defaultdict(itertools.count().__next__)
         split = (self.splitter.findall(text, concurrent=False) for text in strings(texts))
         numbered = [np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)) for words in split]
-        spelled = self._encode_words(pa.array(list(numbers), pa.large_binary()))
+        spelled = self._encode_words(pa.array(list(numbers), pa.binary()))
         in_order = spelled.take(np.concatenate([np.empty(0, np.int32), *numbered]))
         ends = in_order.offsets.take(offsets_of([len(words) for words in numbered]))
         return pa.ListArray.from_arrays(ends, in_order.values)
@@ -75,7 +75,7 @@ class Vocabulary:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten()
         known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, self.boundary))
-        tokens = self.tokens.take(pc.if_else(known, flat, None)).cast(pa.binary())
+        tokens = self.tokens.take(pc.if_else(known, flat, None))
         joined = pc.binary_join(to_lists(tokens, ids.value_lengths().fill_null(0).to_numpy()), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
@@ -124,6 +124,21 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids", name:
     return rows.withColumn(name, token_bytes(ids_col))
 
 
+def round_trip(spark: SparkSession, vocabulary: Vocabulary, text: Column) -> Column:
+    """A struct of the text's ``ids`` and the bytes ``decoded`` from them, as ``encode`` and ``decode`` give.
+
+    Calling those in turn holds two Python workers for each task, whereas this needs one.
+    """
+    shared = prepare(spark).sparkContext.broadcast(vocabulary)
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def ids_and_bytes(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"])
+
+    return ids_and_bytes.asNondeterministic()(text.cast("string"))
+
+
 class _Replay:
     """Many words as one linked list of tokens, with an inverted index from each merge to its positions.
 

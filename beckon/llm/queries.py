@@ -51,14 +51,10 @@ def embedding_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    vocabulary = load_vocabulary(spark, tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, input_dir, "documents").select("doc_id", "text"), vocabulary)
-    return bpe.decode(encoded.drop("text"), vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_sha256_of_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    coded = bpe.round_trip(spark, load_vocabulary(spark, tokenizer_dir), F.col("text"))
+    digests = F.arrow_udf(_digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    docs = read_table(spark, input_dir, "documents")
+    return docs.select("doc_id", digests(coded).alias("digests")).select("doc_id", "digests.*")
 
 
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -143,7 +139,11 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
-def _sha256_of_ids(ids: pa.Array) -> pa.Array:
-    values, offsets = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
-    spans = zip(offsets[:-1], offsets[1:], strict=True)
-    return pa.array([hashlib.sha256(values[start:end]).hexdigest() for start, end in spans], pa.string())
+def _digests(coded: pa.Array) -> pa.Array:
+    ids, decoded = coded.flatten()
+    columns = {
+        "n_tokens": ids.value_lengths().cast(pa.int64()),
+        "ids_sha256": [hashlib.sha256(own.values.to_numpy().astype("<u4")).hexdigest() for own in ids],
+        "decoded_sha256": [hashlib.sha256(own.as_py()).hexdigest() for own in decoded],
+    }
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))

@@ -39,7 +39,7 @@ def test_the_query_agrees_with_tiktoken(spark, medium_dir, expected_ids):
     documents = read_rows(medium_dir, "documents")
     assert rows_of(result) == sorted((row["doc_id"], *digests(row["text"])) for row in documents)
     plan = plan_of(result, "simple")
-    assert plan.count("token_ids(") == 1 and "Exchange" not in plan
+    assert plan.count("EvalPython") == plan.count("ids_and_bytes(") == 1 and "Exchange" not in plan
 
 
 @settings(deadline=None, max_examples=150)
