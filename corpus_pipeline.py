@@ -46,16 +46,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ``ids``, with their number and whether they decode to the text again."""
-    vocabulary = load_vocabulary(spark)
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text", digest), vocabulary).drop("text")
-    return bpe.decode(encoded, vocabulary).select(
+    coded = bpe.round_trip(spark, load_vocabulary(spark), F.col("text"))
+    return docs.select("doc_id", "lang", "source", "text", coded.alias("coded")).select(
         "doc_id",
         "lang",
         "source",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.sha2("decoded", 256) == F.col("text_sha256")).alias("round_trip"),
+        "coded.ids",
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        (F.col("coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trip"),
     )
 
 
