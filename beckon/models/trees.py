@@ -152,8 +152,8 @@ class TreeExamples:
         if len(fitted) == len(self._counts) or len({label for _, label in fitted}) < 2:
             return TreeModel(features, _grow(or_blank(examples), boosting, boosting.patience))
 
-        # More rows bear more trees before these fit noise.
-        budget = boosting.patience + math.isqrt(sum(fitted.values()) // 6)
+        # More rows bear more trees before these fit noise. The guess is generous, as a miss costs a new start.
+        budget = boosting.patience + math.ceil(1.75 * sum(fitted.values()) ** 0.4)
         while True:
             model = TreeModel(features, _grow(examples, boosting, budget))
             losses = model.losses(rows.where(is_held_out))
