@@ -26,10 +26,10 @@ _STEPS, _LEAST_BATCH, _LARGEST_BATCH = 100, 16, 1024
 
 @dataclass(frozen=True)
 class Schedule:
-    """Training ends after ``max_epochs``, or once ``patience`` epochs have not raised the validation AUC."""
+    """Training ends after ``max_epochs``, or once ``max_misses`` epochs have not raised the validation AUC."""
 
     max_epochs: int = 20
-    patience: int = 6
+    max_misses: int = 6
 
 
 class Epoch(NamedTuple):
@@ -66,7 +66,7 @@ def train(form: Form, fit: DataFrame, valid: DataFrame, schedule: Schedule) -> t
         examples, later = training_set(fit, _MIN_ROWS_PER_TASK, count).drop("line_no"), pin(valid.drop("line_no"))
         judged = examples.withColumn("role", F.lit("fit")).union(later.withColumn("role", F.lit("valid")))
         weights, history, misses = form.start() if count else np.zeros_like(form.start()), [], 0
-        while len(history) < schedule.max_epochs and misses < schedule.patience:
+        while len(history) < schedule.max_epochs and misses < schedule.max_misses:
             if count:
                 weights = _run_epoch(form, weights, examples, count, len(history) + 1)
             history.append(_judge(form, weights, judged, len(history) + 1))

@@ -116,8 +116,8 @@ def assert_kept_its_best_epoch(model, valid, schedule):
     """The history follows the stop rule, and the model scores on the JVM as it did after its best epoch."""
     areas = [epoch["valid_auc"] for epoch in model.notes["epochs"]]
     misses = [area <= max(areas[:done]) for done, area in enumerate(areas) if done]
-    assert sum(misses[:-1]) < schedule.patience
-    assert len(areas) == schedule.max_epochs or sum(misses) == schedule.patience
+    assert sum(misses[:-1]) < schedule.max_misses
+    assert len(areas) == schedule.max_epochs or sum(misses) == schedule.max_misses
     best, scored = model.notes["epochs"][np.argmax(areas)], model.score(valid).toPandas()
     assert model.notes["best_epoch"] == best["epoch"] and auc(scored) == pytest.approx(best["valid_auc"], abs=1e-4)
     assert mean_log_loss(scored.label, scored.probability) == pytest.approx(best["valid_loss"], abs=1e-5)
@@ -126,13 +126,13 @@ def assert_kept_its_best_epoch(model, valid, schedule):
 
 def test_the_factorisation_machine_learns_a_pure_pair(rows):
     fit, valid = labelled(rows, "a != b")
-    schedule = Schedule(max_epochs=6, patience=2)
+    schedule = Schedule(max_epochs=6, max_misses=2)
     assert_kept_its_best_epoch(fit_factorisation_machine(fit, valid, CODES, NUMBERS, schedule), valid, schedule)
 
 
 def test_the_network_learns_from_the_mean_of_several_tasks(rows):
     fit, valid = labelled(rows, "a + x > 1.2")
-    network = Network(hidden=(16, 8), max_epochs=4, patience=2)
+    network = Network(hidden=(16, 8), max_epochs=4, max_misses=2)
     with mock.patch("beckon.models.epochs._MIN_ROWS_PER_TASK", 300):
         assert_kept_its_best_epoch(fit_network(fit, valid, CODES, NUMBERS, network=network), valid, network)
 
