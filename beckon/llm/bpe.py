@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beckon.llm.arrays import offsets_of, to_lists
-from beckon.llm.runtime import prepare
+from beckon.llm.runtime import prepare, release_memory
 from beckon.llm.texts import strings
 from beckon.storage import files
 
@@ -70,6 +70,7 @@ class Vocabulary:
         spelled = self._encode_words(pa.array(list(numbers), pa.binary()))
         in_order = spelled.take(np.concatenate([np.empty(0, np.int32), *numbered]))
         ends = in_order.offsets.take(offsets_of([len(words) for words in numbered]))
+        release_memory()
         return pa.ListArray.from_arrays(ends, in_order.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -92,7 +93,7 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", name: str = "ids") -> DataFrame:
     """Add the token ids of each whole text as the column ``name``, replacing any of that name.
 
-    A task takes its part of the corpus an Arrow batch at a time, thousands of texts, and replays the merges
+    A task takes its part of the corpus an Arrow batch at a time, megabytes of text, and replays the merges
     once over all distinct words of the batch. Nothing is shuffled, and ids do not depend on the batches.
 
     Null and empty texts have no ids, and strings of special tokens are ordinary text. Where equal merges

@@ -1,5 +1,9 @@
 """What a session needs before the corpus operators run Python in its tasks."""
 
+import ctypes
+import sys
+
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from beckon.session import tune
@@ -7,7 +11,7 @@ from beckon.storage.library import ship_library
 
 # Texts vary too much in length for a row count to bound the memory of a Python worker.
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 3 << 20
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -16,3 +20,10 @@ def prepare(spark: SparkSession) -> SparkSession:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
     ship_library(spark)
     return tune(spark)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their stage, and allocators would sit on it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)

@@ -9,7 +9,9 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-WINDOW_CHARS = 1 << 19
+from beckon.llm.runtime import release_memory
+
+WINDOW_CHARS = 1 << 18
 WINDOW_PIECES = 512
 
 # Texts are laid end to end with this many EDGE code points around each, so that no n-gram joins two.
@@ -54,6 +56,7 @@ def windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 rows, held, size = [], [], 0
     if held:
         yield np.array(rows), code_points(held)
+    release_memory()
 
 
 def code_points(parts: Sequence[str]) -> np.ndarray:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from beckon.llm.runtime import release_memory
 from beckon.operators.joins import lookup
 from beckon.storage.scratch import pin
 
@@ -33,7 +34,9 @@ def meet_in_tiles(
     def run(resident_rows: pa.Table, visitor_rows: pa.Table) -> pa.Table:
         if not resident_rows.num_rows or not visitor_rows.num_rows:
             return arrow_schema.empty_table()
-        return pa.table(work(resident_rows, visitor_rows), arrow_schema)
+        result = pa.table(work(resident_rows, visitor_rows), arrow_schema)
+        release_memory()
+        return result
 
     crowded = _crowded_cells(residents, visitors, tile_rows)
     tile = ["cell", *(f"{side}_block" for side in _SIDES)]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from beckon.llm.arrays import offsets_of, scramble, to_lists
 from beckon.llm.deobfuscation import Deobfuscator, fit_deobfuscator, restore_text
-from beckon.llm.runtime import prepare
+from beckon.llm.runtime import prepare, release_memory
 from beckon.llm.texts import SPACE, code_points, piece_starts, pieces, strings, windows
 from beckon.storage.scratch import pin, scratch_scope
 
@@ -160,15 +160,16 @@ def _candidate_cues(examples: DataFrame, limit: int) -> tuple[Cues, np.ndarray]:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean examples each feature occurs, for a thousand examples at a time."""
+    """In how many toxic and clean examples each feature occurs, for a few hundred examples at a time."""
     for batch in batches:
-        for examples in batched(zip(strings(batch["text"]), batch["toxic"].to_pylist(), strict=True), 1000):
+        for examples in batched(zip(strings(batch["text"]), batch["toxic"].to_pylist(), strict=True), 500):
             sets = [_distinct_features(text) for text, _ in examples]
             toxic = np.repeat([label for _, label in examples], [len(features) for features in sets])
             coded = pa.array(np.concatenate(sets)).dictionary_encode()
             places, size = coded.indices.to_numpy(), len(coded.dictionary)
             counts = [np.bincount(places[side], minlength=size) for side in (toxic, ~toxic)]
             yield pa.record_batch([coded.dictionary, *counts], ["feature", "toxic", "clean"])
+        release_memory()
 
 
 def _distinct_features(text: str) -> np.ndarray:
