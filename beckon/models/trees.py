@@ -7,12 +7,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beckon.models.training import or_blank, training_set
-from beckon.operators.columns import keep
+from beckon.operators.columns import without
 from beckon.operators.sampling import in_holdout
 from beckon.operators.slots import vector_metadata
 from beckon.storage.store import Store
@@ -99,9 +100,7 @@ class TreeModel:
 
     def losses(self, rows: DataFrame) -> list[float]:
         """The mean log-loss of labelled rows after each round, from one pass."""
-        # MLlib's loss for labels of -1 and 1 is twice the usual log-loss.
-        doubled = self.booster.evaluateEachIteration(rows.select("label", _vector(self.features)))
-        return [loss / 2 for loss in doubled]
+        return _losses(self.booster, rows.select("label", _vector(self.features)))
 
     def summary(self) -> dict:
         return {
@@ -115,21 +114,21 @@ class TreeExamples:
     """Labelled rows that any number of models share, each holding out one value of the column ``part``.
 
     They are counted and stored once, when the first model needs them, with ``carried`` beside the features.
+    The features are stored as a finished vector: MLlib ships the plan that leads to its input with every level
+    of every tree, and for hundreds of columns that would take longer than finding the splits.
     """
 
     def __init__(self, rows: DataFrame, features: Sequence[str], part: str, carried: Sequence[str] = ()):
         self.features, self.part, self.spark = tuple(features), part, rows.sparkSession
-        self._rows = keep(rows, dict.fromkeys([*carried, "line_no", "label", part, *features]))
+        self._rows = rows.select(*dict.fromkeys([*carried, "line_no", "label", part]), _vector(features))
         self._counts: Counter | None = None
         self._lock = threading.Lock()
 
     def stored(self) -> DataFrame:
-        with self._lock:
-            if self._counts is None:
-                groups = self._rows.groupBy(self.part, "label").count().collect()
-                counts = Counter({(part, label): count for part, label, count in groups})
-                self._rows, self._counts = training_set(self._rows, _MIN_ROWS_PER_TASK, counts.total()), counts
-        return self._rows
+        """The rows with a column for each feature again, in which ``MISSING`` stands for null."""
+        rows = self._vectors(self.features).withColumn("_features", vector_to_array("_features"))
+        slots = [f"_features[{self.features.index(name)}] AS `{name}`" for name in without(self.features, rows.columns)]
+        return rows.selectExpr("*", *slots).drop("_features")
 
     def fit(self, held_out, boosting: Boosting, features: Sequence[str] | None = None) -> TreeModel:
         """The model of :meth:`boost` as it stood after its earliest round with the least held-out loss."""
@@ -145,9 +144,9 @@ class TreeExamples:
         that if the held-out loss was still falling near the end. The budget affects only the time taken.
         Without held-out rows, or with only one label to fit, there is nothing to wait for: the first rounds stay.
         """
-        rows, features = self.stored(), tuple(features or self.features)
-        is_held_out = F.col(self.part) == held_out
-        examples = rows.where(~is_held_out).select("label", _vector(features))
+        features = tuple(features or self.features)
+        rows, is_held_out = self._vectors(features), F.col(self.part) == held_out
+        examples = rows.where(~is_held_out).select("label", "_features")
         fitted = {group: count for group, count in self._counts.items() if group[0] != held_out}
         if len(fitted) == len(self._counts) or len({label for _, label in fitted}) < 2:
             return TreeModel(features, _grow(or_blank(examples), boosting, boosting.patience))
@@ -155,12 +154,24 @@ class TreeExamples:
         # More rows bear more trees before these fit noise. The guess is generous, as a miss costs a new start.
         budget = boosting.patience + math.ceil(1.75 * sum(fitted.values()) ** 0.4)
         while True:
-            model = TreeModel(features, _grow(examples, boosting, budget))
-            losses = model.losses(rows.where(is_held_out))
+            booster = _grow(examples, boosting, budget)
+            losses = _losses(booster, rows.where(is_held_out))
             if last := last_round(losses, boosting):
-                return TreeModel(features, _first_trees(self.spark, model.booster, last), tuple(losses[:last]))
+                return TreeModel(features, _first_trees(self.spark, booster, last), tuple(losses[:last]))
             budget *= 2
 
+    def _vectors(self, features: tuple[str, ...]) -> DataFrame:
+        """The stored rows with the vector of just these features."""
+        with self._lock:
+            if self._counts is None:
+                groups = self._rows.groupBy(self.part, "label").count().collect()
+                counts = Counter({(part, label): count for part, label, count in groups})
+                self._rows, self._counts = training_set(self._rows, _MIN_ROWS_PER_TASK, counts.total()), counts
+        if features == self.features:
+            return self._rows
+        slicer = VectorSlicer(inputCol="_all", outputCol="_features", indices=list(map(self.features.index, features)))
+        return slicer.transform(self._rows.withColumnRenamed("_features", "_all")).drop("_all")
+
 
 def last_round(losses: Sequence[float], boosting: Boosting) -> int | None:
     """The round after which boosting stops, or None if these rounds are too few to tell."""
@@ -186,6 +197,11 @@ def _grow(examples: DataFrame, boosting: Boosting, rounds: int) -> GBTClassifica
     return _for_scoring(learner.fit(examples))
 
 
+def _losses(booster: GBTClassificationModel, examples: DataFrame) -> list[float]:
+    # MLlib's loss for labels of -1 and 1 is twice the usual log-loss.
+    return [loss / 2 for loss in booster.evaluateEachIteration(examples)]
+
+
 def _first_trees(spark: SparkSession, booster: GBTClassificationModel, count: int) -> GBTClassificationModel:
     """A booster of the first trees of another. MLlib offers the constructor for it only on the JVM."""
     whole = booster._java_obj

@@ -90,6 +90,24 @@ def test_all_folds_share_one_stored_copy_whatever_the_layout(rows, store):
     assert stored.call_count == 1 and losses(fit.repartition(7), "second") == first
 
 
+def test_stored_rows_give_their_features_back_and_score_like_the_originals(rows):
+    fit, _ = labelled(rows.withColumn("x", F.when(F.col("a") == 1, F.col("x"))), "a = 1")
+    examples = folded_examples(fit, ["b", "x"], carried=["b"])
+    stored = examples.stored()
+    assert stored.columns == ["b", "line_no", "label", "fold", "x"] and stored.schema["b"] == fit.schema["b"]
+    model = examples.fit(0, FEW_TREES)
+    scores = [rows_of(model.score(part).select("line_no", "probability")) for part in (stored, fit)]
+    assert scores[0] == scores[1]
+
+
+def test_a_model_of_some_stored_features_equals_one_that_was_given_only_those(rows):
+    fit, _ = labelled(rows, "a = 1 OR x < 0.3")
+    some = TreeExamples(fit, ["a", "b", "x"], "c").fit(1, FEW_TREES, ["x", "a"])
+    alone = TreeExamples(fit, ["x", "a"], "c").fit(1, FEW_TREES)
+    assert some.held_out_losses == pytest.approx(alone.held_out_losses)
+    assert some.importances() == pytest.approx(alone.importances())
+
+
 def test_scores_are_corrected_for_dropped_declined_rows(rows, store):
     thinned = with_roles(rows.withColumn("label", (F.col("luck") < 0.2).cast("int")), 0.4)
     model = RoleBooster(thinned, ["a"], FEW_TREES, 0.4).fit(store)
