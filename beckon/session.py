@@ -31,10 +31,19 @@ STARTUP = {
     "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Recording the Python call site of every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Learners read their checkpointed rows several times, and exchange their statistics, through the serializer.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
+# Further start-up settings for one machine, where training is thousands of short jobs in a single JVM.
+LOCAL_STARTUP = {
+    # Every job allocates a whole block for each broadcast, however small.
+    "spark.broadcast.blockSize": "512k",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+}
+
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -42,7 +51,8 @@ def build_session(
     name: str = "beckon", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the recommended settings. Without ``master``, spark-submit chooses it."""
-    builder = SparkSession.builder.appName(name).config(map={**STARTUP, **(settings or {})})
+    local = LOCAL_STARTUP if master and master.partition("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP, **local, **(settings or {})})
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
