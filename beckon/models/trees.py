@@ -151,8 +151,7 @@ class TreeExamples:
         if len(fitted) == len(self._counts) or len({label for _, label in fitted}) < 2:
             return TreeModel(features, _grow(or_blank(examples), boosting, boosting.patience))
 
-        # More rows bear more trees before these fit noise. The guess is generous, as a miss costs a new start.
-        budget = boosting.patience + math.ceil(1.75 * sum(fitted.values()) ** 0.4)
+        budget = boosting.patience + _likely_rounds(sum(fitted.values()), len(features))
         while True:
             booster = _grow(examples, boosting, budget)
             losses = _losses(booster, rows.where(is_held_out))
@@ -184,6 +183,14 @@ def last_round(losses: Sequence[float], boosting: Boosting) -> int | None:
     return None
 
 
+def _likely_rounds(rows: int, features: int) -> int:
+    """A guess at the best round, which is generous because a miss costs a new start.
+
+    More rows bear more trees before these fit noise, and a wide table offers them noise to fit sooner.
+    """
+    return math.ceil(4.35 * rows**0.45 / max(features, 32) ** 0.25)
+
+
 def _grow(examples: DataFrame, boosting: Boosting, rounds: int) -> GBTClassificationModel:
     learner = GBTClassifier(
         featuresCol="_features",
