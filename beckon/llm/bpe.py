@@ -1,8 +1,10 @@
-"""Byte-level byte-pair encoding that replays the merges over many texts at once, and its decoding."""
+"""Byte-level byte-pair encoding that replays the merges over the distinct words of a corpus, and its decoding."""
 
 import base64
+import copy
 import heapq
 import itertools
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
@@ -17,15 +19,24 @@ from beckon.llm.arrays import offsets_of, to_lists
 from beckon.llm.runtime import prepare, release_memory
 from beckon.llm.texts import strings
 from beckon.storage import files
+from beckon.storage.scratch import pin, scratch_scope
 
 # How the published byte-level vocabularies split a text into words before any merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# These bound the words whose ids are sent to every task: with an id for each byte, to 42 MB.
+MAX_SHARED_WORDS = 250_000
+MAX_SHARED_WORD_BYTES = 32
+
+_WORDS_PER_TASK = 50_000
 _NO_MERGE = np.iinfo(np.int32).max
 
 
 class Vocabulary:
-    """Tokens by rank, and for each pair of tokens that spell a third one, the rank of that merge."""
+    """Tokens by rank, and for each pair of tokens that spell a third one, the rank of that merge.
+
+    ``known_words`` need no merging, as ``known_ids`` has their ids. At first they are just the tokens.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([value]) not in ranks for value in range(256)):
@@ -37,6 +48,8 @@ class Vocabulary:
         # One id past the last token stands between words and merges with nothing.
         self.boundary = max(by_rank) + 1
         self.tokens = pa.array(map(by_rank.get, range(self.boundary)), pa.binary())
+        self.known_words = self.tokens
+        self.known_ids = to_lists(np.arange(self.boundary, dtype=np.int32), np.ones(self.boundary, np.int64))
         self.byte_ids = np.array([*(ranks[bytes([value])] for value in range(256)), self.boundary], np.int32)
         merges = sorted(
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
@@ -57,17 +70,27 @@ class Vocabulary:
         lines = (line.split() for line in text.splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    def knowing(self, words: pa.Array, ids: pa.ListArray) -> "Vocabulary":
+        """A copy that looks these words up."""
+        extended = copy.copy(self)
+        extended.known_words = pa.concat_arrays([self.known_words, words.cast(self.known_words.type)])
+        extended.known_ids = pa.concat_arrays([self.known_ids, ids.cast(self.known_ids.type)])
+        return extended
+
+    def split(self, texts: pa.Array) -> Iterator[list[str]]:
+        """The words of each text."""
+        return (self.splitter.findall(text, concurrent=False) for text in strings(texts))
+
     def merge_rank(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
         pairs = np.int64(left) << 32 | right
         found = self._pairs.searchsorted(pairs)
         return np.where(self._pairs[found] == pairs, self._ranks[found], _NO_MERGE)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Every distinct word of the texts is merged only once."""
+        """The ids of each text. Every distinct word of the texts is looked up or merged only once."""
         numbers = defaultdict(itertools.count().__next__)
-        split = (self.splitter.findall(text, concurrent=False) for text in strings(texts))
-        numbered = [np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)) for words in split]
-        spelled = self._encode_words(pa.array(list(numbers), pa.binary()))
+        numbered = [np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)) for words in self.split(texts)]
+        spelled = self.encode_words(pa.array(list(numbers), pa.binary()))
         in_order = spelled.take(np.concatenate([np.empty(0, np.int32), *numbered]))
         ends = in_order.offsets.take(offsets_of([len(words) for words in numbered]))
         release_memory()
@@ -80,26 +103,74 @@ class Vocabulary:
         joined = pc.binary_join(to_lists(tokens, ids.value_lengths().fill_null(0).to_numpy()), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """A word that is a token is that token. All others go through the merges."""
-        whole = pc.index_in(words, self.tokens)
-        is_token = whole.is_valid().to_numpy(zero_copy_only=False)
-        single = to_lists(whole.drop_null(), np.ones(is_token.sum(), np.int64))
-        merged = _Replay(self, words.filter(~is_token)).run()
-        place = np.where(is_token, is_token.cumsum(), len(single) + (~is_token).cumsum()) - 1
-        return pa.concat_arrays([single, merged]).take(place)
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Those that are not known go through the merges together."""
+        found = pc.index_in(words, self.known_words)
+        is_known = found.is_valid().to_numpy(zero_copy_only=False)
+        looked_up = self.known_ids.take(found.drop_null())
+        merged = _Replay(self, words.filter(~is_known)).run()
+        place = np.where(is_known, is_known.cumsum(), len(looked_up) + (~is_known).cumsum()) - 1
+        return pa.concat_arrays([looked_up, merged]).take(place)
+
+
+def replay_corpus(
+    docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", max_words: int = MAX_SHARED_WORDS
+) -> Vocabulary:
+    """Merge the distinct words of all texts once for the whole corpus, and return a vocabulary that knows them.
+
+    Words are counted in each task before the shuffle, so a frequent one is no hot key. Tasks then replay the
+    merges over equal parts of the word table. The result holds the most widespread words, at most ``max_words``
+    of up to ``MAX_SHARED_WORD_BYTES``. The rarer and longer ones get the same replay in the batch of texts that
+    has them, so the bounds never change an id.
+    """
+    spark = prepare(docs.sparkSession)
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    def unknown_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = set(itertools.chain.from_iterable(shared.value.split(batch.column(0))))
+            words = pa.array(list(distinct), pa.binary())
+            short = pc.less_equal(pc.binary_length(words), MAX_SHARED_WORD_BYTES)
+            yield pa.record_batch({"word": words.filter(pc.and_not(short, pc.is_in(words, shared.value.known_words)))})
+        release_memory()
 
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = pa.chunked_array([batch["word"].cast(pa.binary()) for batch in batches], pa.binary()).combine_chunks()
+        yield pa.record_batch({"word": words, "ids": shared.value.encode_words(words)})
+        release_memory()
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", name: str = "ids") -> DataFrame:
+    sightings = docs.select(F.col(text_col).cast("string")).mapInArrow(unknown_words, "word binary")
+    # On a logarithmic scale, the number of batches with a word takes at most a few hundred values.
+    spread = F.floor(8 * F.log2(F.count("*"))).alias("spread")
+    with scratch_scope(spark):
+        words = pin(sightings.groupBy("word").agg(spread))
+        least_spread, count = _widest_spreads(words, max_words)
+        if not count:
+            return vocabulary
+        chosen = words.where(F.col("spread") >= least_spread).select("word")
+        parts = chosen.repartition(math.ceil(count / _WORDS_PER_TASK))
+        table = parts.mapInArrow(replay, "word binary, ids array<int>").toArrow()
+    return vocabulary.knowing(table["word"].combine_chunks(), table["ids"].combine_chunks())
+
+
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    text_col: str = "text",
+    name: str = "ids",
+    max_words: int = MAX_SHARED_WORDS,
+) -> DataFrame:
     """Add the token ids of each whole text as the column ``name``, replacing any of that name.
 
-    A task takes its part of the corpus an Arrow batch at a time, megabytes of text, and replays the merges
-    once over all distinct words of the batch. Nothing is shuffled, and ids do not depend on the batches.
+    The texts are read twice, first by ``replay_corpus``, and are never shuffled. With ``max_words`` 0 there is
+    no first pass and each batch of texts merges its own words, which gives the same ids and suits a stream.
 
     Null and empty texts have no ids, and strings of special tokens are ordinary text. Where equal merges
     overlap, the leftmost wins. Work grows about linearly with a word, however long. All rows and all other
     columns are kept, whether null or repeated, and no rows give no rows.
     """
+    if max_words:
+        vocabulary = replay_corpus(docs, vocabulary, text_col, max_words)
     shared = prepare(docs.sparkSession).sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("array<int>")
@@ -128,7 +199,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids", name:
 def round_trip(spark: SparkSession, vocabulary: Vocabulary, text: Column) -> Column:
     """A struct of the text's ``ids`` and the bytes ``decoded`` from them, as ``encode`` and ``decode`` give.
 
-    Calling those in turn holds two Python workers for each task, whereas this needs one.
+    Calling those in turn holds two Python workers for each task, whereas this needs one. Give it the vocabulary
+    that ``replay_corpus`` returns.
     """
     shared = prepare(spark).sparkContext.broadcast(vocabulary)
 
@@ -140,6 +212,16 @@ def round_trip(spark: SparkSession, vocabulary: Vocabulary, text: Column) -> Col
     return ids_and_bytes.asNondeterministic()(text.cast("string"))
 
 
+def _widest_spreads(words: DataFrame, max_words: int) -> tuple[int | None, int]:
+    """The least ``spread`` that no more than ``max_words`` words reach, and how many do."""
+    least, count = None, 0
+    for spread, more in sorted(words.groupBy("spread").count().collect(), reverse=True):
+        if count + more > max_words:
+            break
+        least, count = spread, count + more
+    return least, count
+
+
 class _Replay:
     """Many words as one linked list of tokens, with an inverted index from each merge to its positions.
 

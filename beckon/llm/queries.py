@@ -51,9 +51,9 @@ def embedding_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    coded = bpe.round_trip(spark, load_vocabulary(spark, tokenizer_dir), F.col("text"))
-    digests = F.arrow_udf(_digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
     docs = read_table(spark, input_dir, "documents")
+    coded = bpe.round_trip(spark, bpe.replay_corpus(docs, load_vocabulary(spark, tokenizer_dir)), F.col("text"))
+    digests = F.arrow_udf(_digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
     return docs.select("doc_id", digests(coded).alias("digests")).select("doc_id", "digests.*")
 
 

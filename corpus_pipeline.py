@@ -46,7 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ``ids``, with their number and whether they decode to the text again."""
-    coded = bpe.round_trip(spark, load_vocabulary(spark), F.col("text"))
+    coded = bpe.round_trip(spark, bpe.replay_corpus(docs, load_vocabulary(spark)), F.col("text"))
     return docs.select("doc_id", "lang", "source", "text", coded.alias("coded")).select(
         "doc_id",
         "lang",

@@ -6,6 +6,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from beckon.llm import bpe
 from beckon.llm.queries import load_vocabulary, token_digests
@@ -71,6 +72,25 @@ def test_odd_rows_keep_their_columns(frame, vocabulary, expected_ids):
     assert bpe.decode(bpe.encode(docs.limit(0), vocabulary), vocabulary).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("max_words", "shared"), [(1, set()), (2, {b"zzyzx", b" qwfp"}), (3, {b"zzyzx", b" qwfp", b" xqjv"})]
+)
+def test_the_most_widespread_words_are_shared_and_all_get_their_ids(spark, vocabulary, expected_ids, max_words, shared):
+    texts = ["zzyzx qwfp the"] * 3 + [f"zzyzx qwfp xqjv {'qz' * bpe.MAX_SHARED_WORD_BYTES}"]
+    docs = spark.range(4, numPartitions=4).select(F.lit(texts)[F.col("id")].alias("word"))
+    replayed = bpe.replay_corpus(docs, vocabulary, "word", max_words)
+    assert set(replayed.known_words[len(vocabulary.known_words) :].to_pylist()) == shared
+    assert replayed.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
+def test_a_stream_is_encoded_in_one_pass(spark, frame, corpus, tmp_path, vocabulary, expected_ids):
+    folder = corpus(documents=frame("text string", ("zzyzx qwfp",)))
+    arriving = spark.readStream.schema("text string").parquet(f"{folder}/documents.parquet")
+    writer = bpe.encode(arriving, vocabulary, max_words=0).writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "ids"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "ids")).first().ids == expected_ids("zzyzx qwfp")
+
+
 def test_unknown_ids_decode_to_null():
     ids = pa.array([[104, 105], None, [], [104, None], [256], [-1]], pa.list_(pa.int32()))
     assert bpe.Vocabulary(SINGLE_BYTES).decode(ids).to_pylist() == [b"hi", None, b"", None, None, None]
