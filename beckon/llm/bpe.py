@@ -3,9 +3,7 @@
 import base64
 import copy
 import heapq
-import itertools
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -17,13 +15,10 @@ from pyspark.sql import functions as F
 
 from beckon.llm.arrays import offsets_of, to_lists
 from beckon.llm.runtime import prepare, release_memory
-from beckon.llm.texts import strings
+from beckon.llm.word_split import SPLIT_PATTERN, split_words
 from beckon.storage import files
 from beckon.storage.scratch import pin, scratch_scope
 
-# How the published byte-level vocabularies split a text into words before any merge.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # These bound the words whose ids are sent to every task: with an id for each byte, to 42 MB.
 MAX_SHARED_WORDS = 250_000
 MAX_SHARED_WORD_BYTES = 32
@@ -41,9 +36,9 @@ class Vocabulary:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-        self.splitter = regex.compile(pattern)
-        if self.splitter.groups:
+        if regex.compile(pattern).groups:
             raise ValueError("The split pattern must not have capturing groups")
+        self.pattern = pattern
         by_rank = {rank: token for token, rank in ranks.items()}
         # One id past the last token stands between words and merges with nothing.
         self.boundary = max(by_rank) + 1
@@ -77,10 +72,6 @@ class Vocabulary:
         extended.known_ids = pa.concat_arrays([self.known_ids, ids.cast(self.known_ids.type)])
         return extended
 
-    def split(self, texts: pa.Array) -> Iterator[list[str]]:
-        """The words of each text."""
-        return (self.splitter.findall(text, concurrent=False) for text in strings(texts))
-
     def merge_rank(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
         pairs = np.int64(left) << 32 | right
         found = self._pairs.searchsorted(pairs)
@@ -88,13 +79,11 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Every distinct word of the texts is looked up or merged only once."""
-        numbers = defaultdict(itertools.count().__next__)
-        numbered = [np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)) for words in self.split(texts)]
-        spelled = self.encode_words(pa.array(list(numbers), pa.binary()))
-        in_order = spelled.take(np.concatenate([np.empty(0, np.int32), *numbered]))
-        ends = in_order.offsets.take(offsets_of([len(words) for words in numbered]))
+        words = split_words(texts, self.pattern)
+        numbered = words.values.dictionary_encode()
+        in_order = self.encode_words(numbered.dictionary).take(numbered.indices)
         release_memory()
-        return pa.ListArray.from_arrays(ends, in_order.values)
+        return pa.ListArray.from_arrays(in_order.offsets.take(words.offsets), in_order.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten()
@@ -128,8 +117,7 @@ def replay_corpus(
 
     def unknown_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distinct = set(itertools.chain.from_iterable(shared.value.split(batch.column(0))))
-            words = pa.array(list(distinct), pa.binary())
+            words = split_words(batch.column(0), shared.value.pattern).values.unique()
             short = pc.less_equal(pc.binary_length(words), MAX_SHARED_WORD_BYTES)
             yield pa.record_batch({"word": words.filter(pc.and_not(short, pc.is_in(words, shared.value.known_words)))})
         release_memory()
