@@ -1,9 +1,10 @@
 """Toxicity scores of texts that were first restored from their disguises.
 
 One insult makes a long text toxic, so the classifier is a noisy-or: each cue that a text contains is an
-independent chance of its being toxic, and no amount of harmless text offsets it. A cue is a fragment that
-occurs at least once, twice or three times: a word, its beginning, or five characters from within it. Cues are
-learned from labels; the library ships no word list.
+independent chance of its being toxic. Cues are made of fragments: a word, its beginning, or five characters
+from within it. Some fragments are a cue wherever they occur, and no amount of harmless text offsets them. Those
+that clean texts have now and then are a cue only from some rate on, in the whole text or in a passage of it, so
+that the chance hits of a long text do not add up. Cues are learned from labels; the library ships no word list.
 """
 
 from collections.abc import Iterator
@@ -14,20 +15,21 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beckon.llm.arrays import offsets_of, scramble, to_lists
 from beckon.llm.deobfuscation import Deobfuscator, fit_deobfuscator, restore_text
 from beckon.llm.runtime import prepare, release_memory
-from beckon.llm.texts import SPACE, code_points, piece_starts, pieces, strings, windows
+from beckon.llm.texts import MARGIN, SPACE, code_points, piece_starts, pieces, strings, windows
 from beckon.storage.scratch import pin, scratch_scope
 
 _SHORTEST_STEM = 3
 _RUN = 5
-# A fragment's hash has two low bits of zero. In a cue they hold the number of occurrences, less one.
-_MULTIPLIERS = (scramble(np.arange(64 + _RUN), 0).view(np.int64) | 1) << 2
-_LEVELS = range(3)
+# A fragment's hash has six low bits of zero. In a cue they hold a spacing: the fragment comes at least once in
+# 2 ** spacing characters. Every text that has the fragment meets the widest.
+_ANYWHERE = 63
+_MULTIPLIERS = (scramble(np.arange(64 + _RUN), 0).view(np.int64) | 1) << _ANYWHERE.bit_length()
 _FILTER_BITS = 20
 
 # A cue needs this many toxic examples, and this log-likelihood ratio against its being there by chance.
@@ -45,20 +47,27 @@ class Cues:
     def find(self, row_windows: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a row and the index of a cue that it contains, ordered by row."""
         # Padding that equals no fragment lets a search look past the last cue.
-        fragments = np.append(self.hashes & ~3, [1] * len(_LEVELS))
-        found = [np.empty(0, np.int64)]
+        fragments = np.append(self.hashes & ~_ANYWHERE, 1)
+        found, places, owners, sizes = ([np.empty(0, np.int64)] for _ in range(4))
+        read = 0
         for rows, codes in row_windows:
             starts = piece_starts(codes)
             for hashes, counted in _fragments(codes):
                 likely = np.flatnonzero(self._filter.take(hashes >> 64 - _FILTER_BITS) & counted)
                 first = self.hashes.searchsorted(hashes[likely])
                 hit = fragments[first] == hashes[likely]
-                found.append(rows[starts.searchsorted(likely[hit], "right") - 1] << 32 | first[hit])
-        pairs, occurrences = np.unique(np.concatenate(found), return_counts=True)
-        cues = (pairs & 0xFFFFFFFF)[:, None] + _LEVELS
-        needed = np.append(self.hashes & 3, [0] * len(_LEVELS))[cues]
-        pair, level = np.nonzero((fragments[cues] == fragments[cues[:, :1]]) & (occurrences[:, None] > needed))
-        return pairs[pair] >> 32, cues[pair, level]
+                piece = starts.searchsorted(likely[hit], "right") - 1
+                found.append(rows[piece] << 32 | first[hit])
+                places.append(read + likely[hit] - MARGIN * piece)
+            owners.append(rows)
+            sizes.append(np.diff(starts) - MARGIN)
+            read += sizes[-1].sum()
+        found, lengths = np.concatenate(found), np.bincount(np.concatenate(owners), np.concatenate(sizes))
+        pairs, spacings = _spacings(found, np.concatenate(places), lengths[found >> 32])
+        present = fragments[pairs & 0xFFFFFFFF]
+        closest = self.hashes.searchsorted(present | spacings)
+        met = self.hashes.searchsorted(present | _ANYWHERE, "right") - closest
+        return np.repeat(pairs >> 32, met), np.repeat(closest - offsets_of(met)[:-1], met) + np.arange(met.sum())
 
     @cached_property
     def _filter(self) -> np.ndarray:
@@ -107,7 +116,7 @@ def fit_toxicity(
             return to_lists(found.astype(np.int32), np.bincount(rows, minlength=len(texts)))
 
         in_toxic = examples.where("toxic").select(cues_of("text")).toArrow()[0].combine_chunks()
-    weights, leak = _NoisyOr(in_toxic, in_clean, clean).fit()
+    weights, leak = _NoisyOr(cues, in_toxic, in_clean, clean).fit()
     useful = weights > 1e-3
     return ToxicityModel(deobfuscator, Cues(cues.hashes[useful]), weights[useful], leak)
 
@@ -151,8 +160,17 @@ def _examples(docs: DataFrame, labels: DataFrame, deobfuscator: Deobfuscator, li
 
 def _candidate_cues(examples: DataFrame, limit: int) -> tuple[Cues, np.ndarray]:
     """The features that are in more toxic than clean examples, and the number of clean ones with each."""
-    counts = examples.mapInArrow(_count_features, "feature long, toxic long, clean long").groupBy("feature")
-    totals = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = examples.mapInArrow(_count_features, "feature long, toxic long, clean long")
+    counts = counts.withColumn("fragment", F.col("feature").bitwiseAND(~_ANYWHERE)).repartition("fragment")
+    exact = counts.groupBy("fragment", "feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    # An example meets its own spacing and every wider one. Only the spacings of toxic examples are offered.
+    closer = Window.partitionBy("fragment").orderBy("feature").rowsBetween(Window.unboundedPreceding, 0)
+    own = F.when(F.col("toxic") > 0, F.col("feature"))
+    anywhere = F.when(F.col("next").isNull(), F.col("fragment") + _ANYWHERE)
+    summed = exact.withColumn("next", F.lead("feature").over(Window.partitionBy("fragment").orderBy("feature"))).select(
+        F.array(own, anywhere).alias("offered"), *(F.sum(side).over(closer).alias(side) for side in ("toxic", "clean"))
+    )
+    totals = summed.select(F.explode("offered").alias("feature"), "toxic", "clean").dropna()
     lead = F.col("toxic") - F.col("clean")
     best = totals.where((F.col("toxic") >= _MIN_SUPPORT) & (lead > 0)).orderBy(lead.desc(), "feature").limit(limit)
     table = best.toArrow().sort_by("feature")
@@ -173,10 +191,34 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _distinct_features(text: str) -> np.ndarray:
-    """Every cue that a restored text could offer."""
-    found = [hashes[counted] for piece in pieces(text) for hashes, counted in _fragments(code_points([piece]))]
-    fragments, occurrences = np.unique(np.concatenate(found), return_counts=True)
-    return np.concatenate([fragments[occurrences > level] | level for level in _LEVELS])
+    """Every fragment of a restored text, with its spacing there."""
+    found, places, read = [], [], 0
+    for piece in pieces(text):
+        for hashes, counted in _fragments(code_points([piece])):
+            found.append(hashes[counted])
+            places.append(read + np.flatnonzero(counted))
+        read += len(piece)
+    found = np.concatenate(found)
+    fragments, spacings = _spacings(found, np.concatenate(places), np.broadcast_to(read, len(found)))
+    return fragments | spacings
+
+
+def _spacings(keys: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys`` of hits, and for each the characters per hit as a power of two, rounded up.
+
+    Each hit comes with its place, ascending within a key, and the length of its text. The spacing is that of the
+    whole text, less half a hit since few hits overstate a rate, or of its densest passage. A passage takes one
+    more hit whenever the text's hits double, so that clusters by chance stay rare at any length.
+    """
+    order = keys.argsort(kind="stable")
+    keys, places = keys[order], places[order]
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    hits = np.diff(first, append=len(keys))
+    gaps = np.repeat(np.ceil(np.log2(hits)).astype(np.int64) + 1, hits)
+    last = np.arange(len(keys)) + gaps
+    passages = np.where(last < np.repeat(first + hits, hits), (places.take(last, mode="clip") - places) / gaps, np.inf)
+    apart = np.minimum(lengths[order[first]] / (hits - 0.5), np.minimum.reduceat(passages, first))
+    return keys[first], np.ceil(np.log2(np.maximum(apart, 1))).astype(np.int64)
 
 
 def _fragments(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -200,7 +242,8 @@ def _fragments(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 class _NoisyOr:
     """Fits cue weights. Clean examples enter the likelihood only through their counts."""
 
-    def __init__(self, in_toxic: pa.ListArray, in_clean: np.ndarray, clean: int):
+    def __init__(self, candidates: Cues, in_toxic: pa.ListArray, in_clean: np.ndarray, clean: int):
+        self.fragments, self.spacings = candidates.hashes & ~_ANYWHERE, candidates.hashes & _ANYWHERE
         self.rows, self.cues = pc.list_parent_indices(in_toxic).to_numpy(), in_toxic.flatten().to_numpy()
         self.toxic, self.clean, self.in_clean = len(in_toxic), clean, in_clean
 
@@ -208,12 +251,33 @@ class _NoisyOr:
         """Admit the cues that stand out among the examples not yet explained and refit, until none does."""
         admitted, unexplained = np.zeros(len(self.in_clean), bool), np.ones(self.toxic, bool)
         weights, leak = self._weigh(admitted)
-        while (new := ~admitted & (self._evidence(unexplained) >= _MIN_EVIDENCE)).any():
+        while (new := self._outstanding(admitted, unexplained)).any():
             admitted |= new
             weights, leak = self._weigh(admitted)
             unexplained = np.bincount(self.rows, weights[self.cues], self.toxic) < np.log(2)
         return weights, leak
 
+    def _outstanding(self, admitted: np.ndarray, unexplained: np.ndarray) -> np.ndarray:
+        """The cues to admit next: of each fragment that with the most evidence, and of equals the widest.
+
+        An example whose strongest cue is a rate is no evidence for weaker cues. Otherwise the rarer words of a
+        stem, which the clean examples lack only by chance, would each become a cue wherever they occur.
+        """
+        evidence, unexplained, new = self._evidence(unexplained), unexplained.copy(), np.zeros_like(admitted)
+        ranked = np.lexsort((-self.spacings, -evidence))
+        ranked = ranked[~admitted[ranked] & (evidence[ranked] >= _MIN_EVIDENCE)]
+        unclaimed = np.ones(self.toxic, bool)
+        for cue in ranked[np.sort(np.unique(self.fragments[ranked], return_index=True)[1])]:
+            if evidence[cue] < _MIN_EVIDENCE:
+                continue
+            rows = self.rows[self.cues == cue]
+            rows = rows[unclaimed[rows]]
+            new[cue], unclaimed[rows] = True, False
+            if len(rows) and self.spacings[cue] != _ANYWHERE:
+                unexplained[rows] = False
+                evidence = self._evidence(unexplained)
+        return new
+
     def _evidence(self, unexplained: np.ndarray) -> np.ndarray:
         """The log-likelihood ratio of each cue's own share of toxic examples against the overall share."""
         hits = np.bincount(self.cues[unexplained[self.rows]], minlength=len(self.in_clean))

@@ -92,6 +92,24 @@ def test_odd_rows_and_the_end_of_a_very_long_text(frame, model):
     assert restore_text(docs.limit(3), model.deobfuscator).toPandas().restored.tolist() == [""] * 3
 
 
+def test_a_stem_that_clean_texts_have_too_counts_by_its_rate(frame):
+    rng = random.Random(3)
+
+    def with_stem(hits, apart):
+        return " ".join(f"{sentence(rng, apart)} grumb{rng.choice(['le', 'ly', 'os', 'ag'])}" for _ in range(hits))
+
+    clean = [sentence(rng, 100) for _ in range(300)] + [with_stem(1, 300) for _ in range(20)]
+    toxic = [with_stem(4, 25) for _ in range(40)] + [f"{sentence(rng, 100)} idiot" for _ in range(20)]
+    docs = frame("doc_id long, text string", *enumerate(clean + toxic))
+    model = fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") >= len(clean)).cast("int").alias("toxic")))
+
+    long = with_stem(80, 1800)
+    assert len(long) > 2 * WINDOW_CHARS
+    assert model.scores(pa.array([long, with_stem(4, 1800)])).max() < 0.05
+    dense = [with_stem(4, 25), with_stem(3000, 25), f"{long} {with_stem(12, 25)} {long}", f"{long} idiot"]
+    assert model.scores(pa.array(dense)).min() > 0.5
+
+
 def test_without_examples_nothing_is_toxic(frame):
     docs, labels = frame("doc_id long, text string"), frame("doc_id long, toxic int")
     model = fit_toxicity(docs, labels)
