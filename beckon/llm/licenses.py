@@ -4,6 +4,7 @@ Notices are matched to templates by the cosine of sparse TF-IDF vectors. No Pyth
 """
 
 import math
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -17,7 +18,7 @@ from beckon.storage.scratch import pin
 
 UNRECOGNISED = "NOASSERTION"
 
-# A notice begins in a line or sentence that has one of these, in lower case.
+# A notice has one of these somewhere, in lower case. A line may end between their words.
 CUES = ("licen", "rights reserved", "public domain", "permission", "redistribut", "creative commons", "cc by")
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|html|lesser|lib))?$"
@@ -38,7 +39,7 @@ def scan_licenses(
 ) -> DataFrame:
     """For every row of ``files`` (``doc_id``, ``path``, ``text``): its id, its path and its ``license``.
 
-    Wherever a text has one of ``cues``, passages of several lengths from there are compared with ``templates``,
+    All passages of several lengths that have one of ``cues``, in whichever line, are compared with ``templates``,
     which are pairs of a licence and a text. A licence file (LICENSE, COPYING and the like) is also compared as
     a whole. The best match of at least ``min_similarity`` counts, though any grant goes before a bare "all
     rights reserved". A file without one inherits from the nearest folder above it that has a licence file.
@@ -54,16 +55,18 @@ def scan_licenses(
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
     segments = F.filter(F.split(F.regexp_replace(path, "[^/]*$", ""), "/"), lambda part: ~part.isin("", "."))
     listed = files.select("doc_id", "path", "text", is_license_file.alias("grants"), segments.alias("folder"))
-    listed = listed.withColumn("lines", _lines_if_cued(F.col("text"), cues))
-    whole = F.when(F.col("grants"), F.array(F.lower("text"))).otherwise(F.array())
-    added = {"passages": F.concat(_passages("lines", cues), whole), "row": F.monotonically_increasing_id()}
-    rows = pin(listed.withColumns(added).drop("text", "lines"))
-
-    passages = rows.select("row", F.explode("passages").alias("passage")).withColumn("key", F.md5("passage"))
-    matches = _best_matches(passages.select("key", "passage"), templates, min_similarity)
-    offered = lookup(passages.select("row", "key"), matches, ["key"], "inner")
-    own = offered.groupBy("row").agg(F.min("match").alias("own"))
-    matched = pin(rows.drop("passages").join(own, "row", "left"))
+    searched = F.when(F.col("grants") | _has_cue(F.lower("text"), cues), F.lower("text"))
+    listed = listed.withColumn("text", searched).withColumn("row", F.monotonically_increasing_id())
+    rows = pin(listed).withColumn("digest", F.md5(F.concat(F.col("grants").cast("string"), "text")))
+
+    # Licence files are mostly copies, so each distinct text is searched once.
+    cued = rows.where(F.col("text").isNotNull())
+    texts = cued.groupBy("digest", "grants").agg(F.first("text").alias("text"))
+    passages = _passages(texts, cues).unionByName(texts.where("grants").select("digest", F.col("text").alias("passage")))
+    matches = _best_matches(passages, templates, min_similarity)
+    best = matches.groupBy("digest").agg(F.min("match").alias("own"))
+    own = lookup(cued.select("row", "digest"), best, ["digest"], "inner").drop("digest")
+    matched = pin(rows.drop("text", "digest").join(own, "row", "left"))
 
     unknown = _match(F.lit(UNRECOGNISED), F.lit(None).cast("double"))
     matched = matched.withColumn("own", F.when(F.col("grants"), F.coalesce("own", unknown)).otherwise(F.col("own")))
@@ -80,22 +83,33 @@ def scan_licenses(
 
 
 def _has_cue(text: Column, cues: Sequence[str]) -> Column:
-    return reduce(lambda found, cue: found | text.contains(cue), cues, F.lit(False))
+    """Whether a cue occurs, with any marks or line ends between its words. A plain search rules most texts out."""
+
+    def has(words: list[str]) -> Column:
+        return text.contains(max(words, key=len)) & text.rlike(r"[^\p{L}\d]+".join(map(re.escape, words)))
 
+    return reduce(lambda found, cue: found | has(cue.split(" ")), cues, F.lit(False))
 
-def _lines_if_cued(text: Column, cues: Sequence[str]) -> Column:
-    """The lines and sentences of a text in lower case, or none if it has no cue anywhere."""
-    cued = F.filter(F.array(F.lower(text)), lambda lower: _has_cue(lower, cues))
-    lines = F.flatten(F.transform(cued, lambda lower: F.split(lower, _SENTENCE_END)))
-    return F.filter(lines, lambda line: line.rlike(r"[\p{L}\d]"))
 
+def _passages(texts: DataFrame, cues: Sequence[str]) -> DataFrame:
+    """By ``digest``, every ``passage`` of a notice's length in lines or sentences that has a cue."""
 
-def _passages(lines: str, cues: Sequence[str]) -> Column:
-    def starting_at(line: Column, place: Column) -> Column:
-        tried = [F.array_join(F.slice(lines, place + 1, length), " ") for length in _NOTICE_LENGTHS]
-        return F.when(_has_cue(line, cues), F.array(*tried)).otherwise(F.array())
+    def if_cued(line: Column, place: Column) -> Column:
+        return F.when(_has_cue(F.concat_ws(" ", line, F.get("lines", place + 1)), cues), place)
 
-    return F.array_distinct(F.flatten(F.transform(lines, starting_at)))
+    def starts(place: Column) -> Column:
+        return F.sequence(F.greatest(place - F.col("length") + 1, F.lit(0)), place)
+
+    lines = F.filter(F.split("text", _SENTENCE_END), lambda line: line.rlike(r"[\p{L}\d]"))
+    tried = (
+        texts.select("digest", lines.alias("lines"))
+        .withColumn("places", F.filter(F.transform("lines", if_cued), lambda place: place.isNotNull()))
+        .withColumn("length", F.explode(F.lit(list(_NOTICE_LENGTHS))))
+        .withColumn("starts", F.array_distinct(F.flatten(F.transform("places", starts))))
+        .withColumn("start", F.explode("starts"))
+        .select("digest", F.array_join(F.slice("lines", F.col("start") + 1, F.col("length")), " ").alias("passage"))
+    )
+    return tried.where(_has_cue(F.col("passage"), cues))
 
 
 def _term_counts(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -119,7 +133,8 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
 
 
 def _best_matches(passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
-    """The best ``match`` of each distinct passage, by ``key``. After one shuffle by key, all steps are local."""
+    """The best ``match`` of each passage, with its ``digest``. Equal passages are compared once."""
+    passages = passages.withColumn("key", F.md5("passage"))
     distinct = passages.groupBy("key").agg(F.first("passage").alias("passage"))
     index = _template_index(passages.sparkSession, templates)
     terms = _term_counts(distinct, ["key"]).join(F.broadcast(index), "term", "left")
@@ -128,7 +143,8 @@ def _best_matches(passages: DataFrame, templates: Sequence[tuple[str, str]], min
     products = units.select("key", "share", F.inline("postings")).groupBy("key", "template", "license")
     cosines = products.agg(F.round(F.sum(F.col("share") * F.col("unit")), 9).alias("similarity"))
     close = cosines.where(F.col("similarity") >= min_similarity)
-    return close.groupBy("key").agg(F.min(_match(F.col("license"), F.col("similarity"))).alias("match"))
+    matches = close.groupBy("key").agg(F.min(_match(F.col("license"), F.col("similarity"))).alias("match"))
+    return lookup(passages.select("digest", "key"), matches, ["key"], "inner").drop("key")
 
 
 def _match(license: Column, similarity: Column) -> Column:

@@ -40,6 +40,21 @@ def test_notices_are_told_apart_wherever_they_stand(frame):
     assert_runs_no_python(result)
 
 
+def test_a_notice_may_wrap_before_or_within_its_cue(frame):
+    mozilla = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+    cases = [
+        (mozilla, "MPL-2.0"),
+        ("import os\n# Distributed under the Apache\n# License, Version 2.0.", "Apache-2.0"),
+        ("released under the MIT\nLicense.", "MIT"),
+        ("released under the GNU Affero\nGeneral Public License, version 3.", "AGPL-3.0"),
+        ("# Copyright 2020 Somebody. All rights\n# reserved.", ALL_RIGHTS_RESERVED),
+    ]
+    result = scan_licenses(frame(FILES, *[(n, None, text) for n, (text, _) in enumerate(cases)]))
+    assert rows_of(result, "doc_id", "license", "similarity") == [(n, spdx, 1.0) for n, (_, spdx) in enumerate(cases)]
+
+
 def test_files_inherit_from_the_nearest_folder_with_a_license_file(frame, many_partitions):
     files = {
         "a/LICENSE": (APACHE, "Apache-2.0", "license_file", "a/LICENSE"),
