@@ -1,4 +1,7 @@
-"""The default templates of the licence scan: SPDX identifiers with the usual notices and opening words."""
+"""The default templates of the licence scan: SPDX identifiers with the usual notices, and full texts."""
+
+from collections.abc import Iterable
+from importlib import resources
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -56,6 +59,7 @@ _NOTICES = (
         (f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {full} 4.0 International License")
         for short, full in _COMMONS
     ),
+    *((f"CC-{short}-4.0", f"Creative Commons {full} 4.0 International Public License") for short, full in _COMMONS),
     ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
     *((spdx, f"Licensed under the {name}, version {version}") for spdx, name, version, _ in _GNU),
     *((spdx, f"{name} Version {version}, {date}") for spdx, name, version, date in _GNU),
@@ -84,3 +88,10 @@ TEMPLATES = (
     *_NOTICES,
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_NOTICES) if spdx != ALL_RIGHTS_RESERVED),
 )
+
+
+def shipped_texts(licenses: Iterable[str]) -> list[tuple[str, str]]:
+    """Pairs of a licence and its full text, for those of ``licenses`` whose text comes with the library."""
+    folder = resources.files(__package__) / "license_texts"
+    files = {file.name.removesuffix(".txt"): file for file in folder.iterdir()}
+    return [(spdx, files[spdx].read_text(encoding="utf-8")) for spdx in licenses if spdx in files]

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beckon.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
+from beckon.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, shipped_texts
 from beckon.operators.joins import lookup
 from beckon.session import small_frame
 from beckon.storage.scratch import pin
@@ -36,12 +36,14 @@ def scan_licenses(
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     min_similarity: float = 0.7,
     cues: Sequence[str] = CUES,
+    full_texts: Sequence[tuple[str, str]] | None = None,
 ) -> DataFrame:
     """For every row of ``files`` (``doc_id``, ``path``, ``text``): its id, its path and its ``license``.
 
     All passages of several lengths that have one of ``cues``, in whichever line, are compared with ``templates``,
     which are pairs of a licence and a text. A licence file (LICENSE, COPYING and the like) is also compared as
-    a whole. The best match of at least ``min_similarity`` counts, though any grant goes before a bare "all
+    a whole, with these and with the pairs in ``full_texts``: by default the shipped texts of the same licences.
+    The best match of at least ``min_similarity`` counts, though any grant goes before a bare "all
     rights reserved". A file without one inherits from the nearest folder above it that has a licence file.
 
     ``origin`` is ``header``, ``license_file``, ``inherited`` or null if there is no licence. ``similarity`` is
@@ -62,8 +64,11 @@ def scan_licenses(
     # Licence files are mostly copies, so each distinct text is searched once.
     cued = rows.where(F.col("text").isNotNull())
     texts = cued.groupBy("digest", "grants").agg(F.first("text").alias("text"))
-    passages = _passages(texts, cues).unionByName(texts.where("grants").select("digest", F.col("text").alias("passage")))
-    matches = _best_matches(passages, templates, min_similarity)
+    whole = texts.where("grants").select("digest", F.col("text").alias("passage"))
+    matches = _best_matches(_passages(texts, cues).unionByName(whole), templates, min_similarity)
+    # Full texts have an index of their own, so that their many words do not change the weights within notices.
+    if full_texts := shipped_texts(dict(templates)) if full_texts is None else full_texts:
+        matches = matches.unionByName(_best_matches(whole, full_texts, min_similarity))
     best = matches.groupBy("digest").agg(F.min("match").alias("own"))
     own = lookup(cued.select("row", "digest"), best, ["digest"], "inner").drop("digest")
     matched = pin(rows.drop("text", "digest").join(own, "row", "left"))

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from beckon.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
+from beckon.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, shipped_texts
 from beckon.llm.licenses import UNRECOGNISED, scan_licenses
 from tests.llm.support import assert_runs_no_python
 from tests.support import rows_of
@@ -77,6 +77,21 @@ def test_files_inherit_from_the_nearest_folder_with_a_license_file(frame, many_p
     assert found == {(path, *expected): 2 for path, (_, *expected) in files.items()}
 
 
+def test_license_files_are_known_by_their_full_text(frame):
+    texts = dict(shipped_texts(dict(TEMPLATES)))
+    # Made up for the test: a licence without its title and appendix, and two under the title of a close relative.
+    altered = [
+        ("Apache-2.0", texts["Apache-2.0"].partition("1. Definitions.")[2].partition("APPENDIX")[0]),
+        ("CC-BY-NC-4.0", texts["CC-BY-SA-4.0"].replace("ShareAlike", "NonCommercial")),
+        ("AGPL-3.0", texts["GPL-3.0"].replace("GNU G", "GNU Affero G").replace("29 June", "19 November")),
+    ]
+    cases = list(enumerate([("CC0-1.0", f"Copyright Somebody\n{texts['CC0-1.0']}"), *texts.items(), *altered]))
+    files = [row for n, (_, text) in cases for row in ((n, f"{n}/LICENSE", text), (n, f"{n}/code.c", ""))]
+    found = rows_of(scan_licenses(frame(FILES, *files)), "doc_id", "license", "similarity")
+    assert Counter(row[:2] for row in found) == {(n, spdx): 2 for n, (spdx, _) in cases}
+    assert min(similarity for *_, similarity in found) > 0.9
+
+
 def test_the_similarity_is_the_tf_idf_cosine_and_the_root_passes_it_on(frame):
     templates = [("one", "red green"), ("two", "red blue")]
     files = frame(FILES, (1, "LICENSE", "Red green green pink"), (2, "x/y", ""))
