@@ -7,24 +7,26 @@ prototype bundles the profiles of its texts. A text is in the language whose pro
 
 import math
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beckon.llm.arrays import scramble
 from beckon.llm.runtime import prepare
 from beckon.llm.texts import SPACE, in_categories, piece_starts, windows
+from beckon.session import small_frame
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 4096
 
 _TRIGRAMS_AT_ONCE = 2048
 _TEXTS_AT_ONCE = 1024
+_LENGTH_CLASSES = 32
 
 
 @dataclass(frozen=True)
@@ -149,17 +151,52 @@ def identify_language(
     return docs.withColumn(name, language.asNondeterministic()(F.col(text_col).cast("string")))
 
 
-def keep_languages(docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None) -> DataFrame:
+def fit_score_bars(docs: DataFrame, model: LanguageModel, share: float = 1 / 3) -> dict[tuple[str, int], float]:
+    """The score that a text must exceed to be in a language, by language and class of length.
+
+    Languages of one script share trigrams, and scores grow with length. So a bar is ``share`` of the median score
+    of the texts of similar length that both declare the language as ``lang`` and are found to be in it. A length
+    without such texts takes the bar of the next shorter one. There are at most 32 bars for each language.
+    """
+    named = identify_language(docs.select("text", F.col("lang").cast("string")), model)
+    agreed = named.where(F.col("lang") == F.col("language.lang")).groupBy("lang", _length_class("text"))
+    # Rounding bounds the distinct values that an exact median has to hold.
+    medians = agreed.agg(F.median(F.round("language.score", 3))).collect()
+    bars = {(lang, length): share * median for lang, length, median in medians}
+    for lang in model.languages:
+        for length in range(_LENGTH_CLASSES):
+            bars.setdefault((lang, length), bars.get((lang, length - 1), 0.0))
+    return bars
+
+
+def keep_languages(
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: Collection[str] | None = None,
+    bars: Mapping[tuple[str, int], float] | None = None,
+) -> DataFrame:
     """The rows whose ``text`` is in one of ``languages``, or else in any learned one, with all their columns.
 
-    Texts without letters go, and so do those that resemble no prototype more than chance would. A model that
-    knows no language has no grounds to reject a text that has letters.
+    Texts without letters go, and so do those that resemble no prototype more than chance would, as in another
+    script. Unknown languages in a known script go only by the ``bars`` of ``fit_score_bars``, which a close
+    relative may still pass. A model that knows no language has no grounds to reject a text that has letters.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     named = identify_language(docs.select(F.struct("*").alias("values")), model, "values.text")
     wanted = F.col("language.lang").isin(list(model.languages if languages is None else languages))
-    return named.where(wanted & (F.col("language.score") > model.chance_score)).select("values.*")
+    named = named.where(wanted & (F.col("language.score") > model.chance_score))
+    if bars:
+        rows = [(*key, bar) for key, bar in bars.items()]
+        table = F.broadcast(small_frame(docs.sparkSession, rows, "lang string, length int, bar double"))
+        sized = named.select("values", "language.*", _length_class("values.text").alias("length"))
+        named = sized.join(table, ["lang", "length"], "left").where(F.col("score") > F.coalesce("bar", F.lit(0.0)))
+    return named.select("values.*")
+
+
+def _length_class(text_col: str) -> Column:
+    """The binary logarithm of a text's number of words, rounded down."""
+    return F.log2(F.regexp_count(F.col(text_col).cast("string"), F.lit(r"\p{L}+")) + 1).cast("int")
 
 
 def _checked(languages: int) -> int:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beckon.llm import bpe
-from beckon.llm.language import fit_languages, keep_languages
+from beckon.llm.language import fit_languages, fit_score_bars, keep_languages
 from beckon.llm.mixing import cycled_weights, mix_sources
 from beckon.llm.queries import SOURCE_WEIGHTS, corpus_toxicity_model, load_vocabulary, read_table
 from beckon.llm.simhash import drop_near_duplicates
@@ -25,8 +25,13 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letters, or are in none of the languages that ``docs`` declare."""
-    return keep_languages(docs, fit_languages(docs))
+    """Drop texts that are null, have no letters, or are in none of the languages that ``docs`` declare.
+
+    A text is in none if it scores at most a third of what is usual for its length in the nearest language. A close
+    relative of a declared language can score more, and then stays.
+    """
+    model = fit_languages(docs)
+    return keep_languages(docs, model, bars=fit_score_bars(docs, model))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from beckon.storage.scratch import pin
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, filter_language, run
 from tests.llm.support import DOCUMENTS, prose
 from tests.support import rows_of
 
@@ -47,6 +47,20 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fram
     assert ids_of(encoded) == ids_of(mixed) and rows_of(encoded.select("round_trip").distinct()) == [(True,)]
 
 
+def test_an_undeclared_language_in_a_known_script_is_dropped(spark, frame):
+    rng = random.Random(4)
+    # Made-up prose, and a made-up further language that shares two syllables with it.
+    sizes = (3, 40, 400)
+    known = [(prose(rng, words, lang), lang) for lang in ("aa", "bb") for words in sizes for _ in range(15)]
+    syllables = "ka ten pol gui zo fy lu wex dja bo".split()
+    foreign = [
+        (" ".join("".join(rng.choices(syllables, k=3)) for _ in range(words)), lang)
+        for words, lang in ((40, None), (400, "aa"), (400, "bb"), (4000, None))
+    ]
+    kept = filter_language(spark, frame("text string, lang string", *known, *foreign), "")
+    assert Counter(rows_of(kept)) == Counter(known)
+
+
 def test_an_empty_corpus_gives_no_rows(spark, frame, corpus):
     result = run(spark, corpus(documents=frame(DOCUMENTS), labels=frame(LABELS)))
     assert result.count() == 0 and "ids" in result.columns
