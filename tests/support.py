@@ -2,7 +2,7 @@
 
 import io
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
@@ -13,7 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from beckon.sources.schemas import RAW_SCHEMAS
@@ -91,6 +91,19 @@ def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+def shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The bytes that ``work`` writes to shuffles in a local session."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    work()
+    return so_far() - before
+
+
 def auc(scored: pd.DataFrame, score: str = "probability") -> float:
     """The area under the ROC curve by the rank-sum formula."""
     ranks = scored[score].rank()[scored.label == 1]
