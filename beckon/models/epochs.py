@@ -24,6 +24,8 @@ from beckon.storage.scratch import enable_checkpoints
 _MIN_ROWS_PER_TASK = 25_000
 # Batches are sized so that a task takes about this many steps in an epoch, within these bounds of rows.
 _STEPS, _LEAST_BATCH, _LARGEST_BATCH = 100, 16, 1024
+# The tasks' weights travel and are averaged in slices of this many.
+_SLICE_WEIGHTS = 8192
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 def _run_epoch(form: Form, weights: np.ndarray, examples: DataFrame, count: int, epoch: int) -> np.ndarray:
     shared = examples.sparkSession.sparkContext.broadcast(weights)
     batch_rows = int(np.clip(count // examples.rdd.getNumPartitions() // _STEPS, _LEAST_BATCH, _LARGEST_BATCH))
-    rate = form.rate / math.sqrt(epoch)
+    rate, kind = form.rate / math.sqrt(epoch), weights.dtype
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Adam's steps. The result is a mean of the weights that leans to the later, which evens out noise."""
@@ -107,11 +109,19 @@ def _run_epoch(form: Form, weights: np.ndarray, examples: DataFrame, count: int,
                 own -= rate * momentum / (np.sqrt(spread) + 1e-8)
                 mean += 3 / (step + 2) * (own - mean)
             rows += len(labels)
-        yield pa.record_batch({"place": np.arange(len(own)), "share": mean.astype(np.float64) * rows / count})
+        starts = range(0, len(mean), _SLICE_WEIGHTS)
+        slices = [mean[start : start + _SLICE_WEIGHTS].tobytes() for start in starts]
+        yield pa.record_batch({"start": starts, "rows": [rows] * len(starts), "weights": slices})
 
-    mixed = examples.mapInArrow(descend, "place long, share double").groupBy("place").sum("share").toArrow()
+    def mix(slices: pa.Table) -> pa.Table:
+        own = np.array([np.frombuffer(weights, kind) for weights in slices["weights"].to_pylist()], np.float64)
+        mean = slices["rows"].to_numpy() @ own / count
+        return pa.table({"start": slices["start"][:1], "weights": [mean.astype(kind).tobytes()]})
+
+    by_slice = examples.mapInArrow(descend, "start long, rows long, weights binary").groupBy("start")
+    mixed = sorted(by_slice.applyInArrow(mix, "start long, weights binary").collect())
     shared.destroy()
-    return mixed.sort_by("place")[1].to_numpy().astype(weights.dtype)
+    return np.concatenate([np.frombuffer(part, kind) for _, part in mixed])
 
 
 def _judge(form: Form, weights: np.ndarray, judged: DataFrame, epoch: int) -> Epoch:
@@ -121,7 +131,7 @@ def _judge(form: Form, weights: np.ndarray, judged: DataFrame, epoch: int) -> Ep
         for batch in batches:
             for role in batch["role"].unique().to_pylist():
                 blocks = _unpacked(batch.filter(pc.field("role") == role))
-                scored = [(labels, form.margins(shared.value, *inputs)) for labels, inputs in blocks]
+                scored = [(labels, _margins(form, shared.value, inputs)) for labels, inputs in blocks]
                 labels, margins = map(np.concatenate, zip(*scored, strict=True))
                 tallies = tally(labels, sigmoid(margins.astype(np.float64)), ranked=role == "valid")
                 yield tallies.append_column("role", pa.repeat(role, len(tallies)))
@@ -131,6 +141,12 @@ def _judge(form: Form, weights: np.ndarray, judged: DataFrame, epoch: int) -> Ep
     return Epoch(epoch, measured.get("fit", (None,))[0], *measured.get("valid", (None, None)))
 
 
+def _margins(form: Form, weights: np.ndarray, inputs: list[np.ndarray]) -> np.ndarray:
+    """Score a mini-batch at a time, whose intermediate results stay in the processor's cache."""
+    pieces = [np.split(matrix, range(_LARGEST_BATCH, len(matrix), _LARGEST_BATCH)) for matrix in inputs]
+    return np.concatenate([form.margins(weights, *piece) for piece in zip(*pieces, strict=True)])
+
+
 def _packed(rows: DataFrame) -> DataFrame:
     """Checkpoint each Arrow batch as one compressed ``block``, so that no epoch converts the rows again."""
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from beckon.models import factorisation
+from beckon.models import factorisation, network
 from beckon.models.epochs import Schedule
 from beckon.storage.scratch import pin
 from tests.support import mean_log_loss, shuffled
@@ -29,3 +29,10 @@ def test_an_epoch_measures_the_fit_rows_without_shuffling_them(spark, rows):
     assert shuffled(spark, lambda: train(2)) - shuffled(spark, lambda: train(1)) < ROWS
     scored, (epoch,) = models[-1].score(fit).toPandas(), models[-1].notes["epochs"]
     assert epoch["fit_loss"] == pytest.approx(mean_log_loss(scored.label, scored.probability))
+
+
+def test_a_weight_travels_in_about_its_four_bytes(spark, rows):
+    fit, valid = rows.where("line_no BETWEEN 50 AND 250"), rows.where("line_no < 50")
+    shape = network.Network(max_epochs=1)
+    moved = shuffled(spark, lambda: network.fit_network(fit, valid, ["c0"], ["x"], network=shape))
+    assert moved < 6 * np.prod(shape.hidden)
