@@ -1,10 +1,12 @@
 """What training moves and allocates, on made-up rows."""
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from beckon.models import factorisation, network
+from beckon.models import factorisation, network, sparse
 from beckon.models.epochs import Schedule
 from beckon.storage.scratch import pin
 from tests.support import mean_log_loss, shuffled
@@ -36,3 +38,14 @@ def test_a_weight_travels_in_about_its_four_bytes(spark, rows):
     shape = network.Network(max_epochs=1)
     moved = shuffled(spark, lambda: network.fit_network(fit, valid, ["c0"], ["x"], network=shape))
     assert moved < 6 * np.prod(shape.hidden)
+
+
+def test_crosses_are_screened_with_one_row_per_occupied_cell():
+    rng = np.random.default_rng(5)
+    table = pd.DataFrame({place: 7 * rng.integers(0, size, 900) for place, size in enumerate([2, 3, 400])})
+    table = table.assign(error=rng.normal(size=900), variance=rng.random(900))
+    groups, batches = [(0, 1), (1, 2), (0, 1, 2)], pa.table(table.rename(columns=str)).to_batches(100)
+    cells = pa.Table.from_batches(sparse._cell_sums(groups, iter(batches))).to_pandas()
+    for cross, group in enumerate(groups):
+        expected = table.groupby(list(group))[["error", "variance"]].sum().reset_index()
+        assert np.allclose(cells[cells.cross == cross][[*"abc"[: len(group)], "error", "variance"]], expected)
