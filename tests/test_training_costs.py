@@ -6,8 +6,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from beckon.features.model_inputs import SUMMARY_COSINE, TOPIC_SUMMARIES, TopicSummaries
 from beckon.models import factorisation, network, sparse
 from beckon.models.epochs import Schedule
+from beckon.operators.pooling import VectorTable
 from beckon.storage.scratch import pin
 from tests.support import mean_log_loss, shuffled
 
@@ -49,3 +51,19 @@ def test_crosses_are_screened_with_one_row_per_occupied_cell():
     for cross, group in enumerate(groups):
         expected = table.groupby(list(group))[["error", "variance"]].sum().reset_index()
         assert np.allclose(cells[cells.cross == cross][[*"abc"[: len(group)], "error", "variance"]], expected)
+
+
+def test_topic_summaries_are_pooled_after_the_rows_are_dealt_out(spark, rows, frame):
+    rng = np.random.default_rng(2)
+    vectors = frame("id int, embedding array<double>", *enumerate(rng.normal(size=(90, 64)).tolist()))
+    lists = frame("id long, topics array<int>", *enumerate(rng.integers(0, 100, (1900, 3)).tolist()))
+    pairs = rows.where("line_no < 2000").selectExpr("line_no", "label", "c0", "line_no AS uid", "1999 - line_no AS qid")
+    sides = lists.toDF("uid", "interest_topics"), lists.toDF("qid", "topics")
+    held, joined = (TopicSummaries(pairs, *sides, VectorTable(vectors, limit)) for limit in (100, 0))
+
+    shape = network.Network(max_epochs=1, hidden=(2,))
+    inputs = ["c0"], [SUMMARY_COSINE], TOPIC_SUMMARIES
+    moved = shuffled(spark, lambda: network.fit_network(held.rows, held.rows, *inputs, shape, held.complete))
+    assert moved < 2000 * 200
+    cosines = [own.complete(own.rows).select("line_no", SUMMARY_COSINE).collect() for own in (held, joined)]
+    assert np.allclose(*map(sorted, cosines))
