@@ -1,5 +1,7 @@
 """What training moves and allocates, on made-up rows."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from beckon.features.model_inputs import SUMMARY_COSINE, TOPIC_SUMMARIES, TopicSummaries
 from beckon.models import factorisation, network, sparse
-from beckon.models.epochs import Schedule
+from beckon.models.epochs import Schedule, sigmoid
 from beckon.operators.pooling import VectorTable
 from beckon.storage.scratch import pin
 from tests.support import mean_log_loss, shuffled
@@ -67,3 +69,22 @@ def test_topic_summaries_are_pooled_after_the_rows_are_dealt_out(spark, rows, fr
     assert moved < 2000 * 200
     cosines = [own.complete(own.rows).select("line_no", SUMMARY_COSINE).collect() for own in (held, joined)]
     assert np.allclose(*map(sorted, cosines))
+
+
+def peak_bytes_of_checked_gradient(form, *inputs):
+    """The memory that one gradient needs. Without a penalty, it must match the slope of the loss."""
+    rng = np.random.default_rng(4)
+    labels, (weights, step) = rng.integers(0, 2, len(inputs[0])), rng.normal(0, 0.1, (2, len(form.start())))
+    tracemalloc.start()
+    gradient = form.gradient(weights, labels, 10**30, *inputs)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    up, down = (mean_log_loss(labels, sigmoid(form.margins(weights + by * step, *inputs))) for by in (1e-5, -1e-5))
+    assert gradient @ step == pytest.approx((up - down) / 2e-5, rel=1e-4)
+    return peak
+
+
+def test_a_step_of_the_factorisation_machine_gathers_its_factors_once():
+    rng = np.random.default_rng(6)
+    slots, values = rng.integers(0, 200, (1000, 23)), rng.random((1000, 23))
+    assert peak_bytes_of_checked_gradient(factorisation._Pairs(200, 8), slots, values) < 2 * 8 * values.nbytes
