@@ -88,3 +88,8 @@ def test_a_step_of_the_factorisation_machine_gathers_its_factors_once():
     rng = np.random.default_rng(6)
     slots, values = rng.integers(0, 200, (1000, 23)), rng.random((1000, 23))
     assert peak_bytes_of_checked_gradient(factorisation._Pairs(200, 8), slots, values) < 2 * 8 * values.nbytes
+
+
+def test_a_step_of_the_network_holds_a_hidden_layer_only_twice():
+    inputs = np.random.default_rng(7).normal(size=(1000, 5))
+    assert peak_bytes_of_checked_gradient(network._Layers([5, 256, 2]), inputs) < 2.5 * 1000 * 256 * 8
