@@ -16,9 +16,9 @@ from beckon.features.habits import recency
 from beckon.features.stages import FeatureStages, Stage, stored
 from beckon.functions.scalars import weekday
 from beckon.operators.checks import require_same_counts
-from beckon.operators.columns import matching, without
+from beckon.operators.columns import keep, matching, without
 from beckon.operators.encoding import frequency_encode, key_codes
-from beckon.operators.joins import lookup, lookup_all, merge_tables
+from beckon.operators.joins import lookup_all, merge_tables
 from beckon.operators.scaling import percentile_spans, with_scaled
 from beckon.session import map_concurrently
 from beckon.snapshots import cutoff_of
@@ -143,22 +143,34 @@ def frequency_table(stages: FeatureStages) -> DataFrame:
     answers are counted back from the cutoff, since a model would never meet their absolute days again.
     """
     tables = stages.tables
+
+    def sent_to(key: str, table: DataFrame, profiles: Stage) -> DataFrame:
+        """The profile and code of each invited member or question, and how many invitations it was ``sent``."""
+        sent = tables.invitations.groupBy(key).agg(F.count("*").alias("sent"))
+        coded = pin(sent.join(key_codes(table, key), key, "left"))
+        seen = F.when(F.col(f"{key}_code").isNotNull(), F.col("sent"))
+        return coded.withColumn(f"{key}_code_seen", seen).join(profiles(), key, "left")
+
     members, questions, habits, replies = stages.together(
-        lambda: stages.member_profiles().join(key_codes(tables.members, "uid"), "uid"),
-        lambda: stages.question_profiles().join(key_codes(tables.questions, "qid"), "qid"),
+        partial(sent_to, "uid", tables.members, stages.member_profiles),
+        partial(sent_to, "qid", tables.questions, stages.question_profiles),
         stages.member_habits,
         stages.question_replies,
     )
+    sides = {QUESTION: [questions.drop("sent"), replies], MEMBER: [members.drop("sent"), habits]}
+    rows = profile.with_topic_overlap(lookup_all(stages.targets(), sides)).withColumns(profile.weekdays())
 
-    def described(rows: DataFrame) -> DataFrame:
-        return profile.with_member_and_question(rows, members, questions).withColumns(profile.weekdays())
+    # Values are counted per entity, and their frequencies are added after the last shuffle of the targets.
+    asked = questions.withColumn("q_weekday", weekday("q_day"))
+    times, question_times = ("hour", "weekday"), ("q_day", "q_hour", "q_weekday")
+    rows = frequency_encode(rows, ["uid_code", *profile.CATEGORY_CODES], members, "sent", ["uid_code"])
+    rows = frequency_encode(rows, ["qid_code", *question_times], asked, "sent", ["qid_code"])
+    rows = frequency_encode(rows, times, tables.invitations.withColumn("weekday", weekday("day")))
 
-    times = ("hour", "weekday", "q_day", "q_hour", "q_weekday")
-    counted = ("uid_code", "qid_code", *profile.CATEGORY_CODES, *times)
+    counted = ("uid_code", "qid_code", *profile.CATEGORY_CODES, *times, *question_times)
     kept = (*without(ROW_COLUMNS, ["day"]), *counted, "score", *MEMBER_TOPIC_FEATURES, *profile.PAIR_FEATURES)
-    rows = profile.with_topic_overlap(described(stages.targets())).select(*kept)
-    encoded = frequency_encode(rows, counted, fit_on=described(tables.invitations))
-    table = lookup(lookup(encoded, replies, QUESTION), habits, MEMBER)
+    history = without([*replies.columns, *habits.columns], PAIR)
+    table = keep(rows, [*kept, *(f"{name}_freq" for name in counted), *history])
     last_days = {f"{side}_days_since_answer": f"{side}_last_answer_day" for side in "qu"}
     since = {name: cutoff_of(stages.snapshots) - F.col(day) for name, day in last_days.items()}
     return table.withColumns(since).drop(*last_days.values())

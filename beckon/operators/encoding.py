@@ -72,14 +72,16 @@ class Encoder:
         """
         return self._translate(rows, {name: self._codes(name) for name in self.columns}, "code", code_type)
 
-    def with_frequencies(self, rows: DataFrame) -> DataFrame:
+    def with_frequencies(self, rows: DataFrame, with_counts: Sequence[str] = ()) -> DataFrame:
         """Add ``<column>_rare`` and ``<column>_freq``.
 
         A value that was seen at least twice is a group of its own. All others, null and unseen ones too,
         form the rare group. The frequency is the size of the value's group, scaled so that the smallest
         group has 0 and the largest 1. It is null for an empty group, or if all groups are equally large.
+        The columns ``with_counts`` bring their value's count as ``<column>_seen``, which saves a join each.
         """
-        counted = self._translate(rows, {name: self._seen(name) for name in self.columns}, "seen", "bigint")
+        dictionaries = {name: self._seen(name) for name in self.columns if name not in with_counts}
+        counted = self._translate(rows, dictionaries, "seen", "bigint")
         encoded = {}
         for name, summary in self._summaries.items():
             seen = F.coalesce(f"{name}_seen", F.lit(0))
@@ -138,10 +140,14 @@ def key_codes(table: DataFrame, key: str, start: int = 0) -> DataFrame:
 
 
 def frequency_encode(
-    rows: DataFrame, columns: Sequence[str], fit_on: DataFrame | None = None, weight: str | None = None
+    rows: DataFrame,
+    columns: Sequence[str],
+    fit_on: DataFrame | None = None,
+    weight: str | None = None,
+    with_counts: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``<column>_freq`` to code columns, merge their rare codes into 0 and move the others up by 1."""
-    encoded = Encoder(rows if fit_on is None else fit_on, columns, weight).with_frequencies(rows)
+    encoded = Encoder(rows if fit_on is None else fit_on, columns, weight).with_frequencies(rows, with_counts)
     merged = {name: F.when(F.col(f"{name}_rare"), 0).otherwise(F.col(name) + 1) for name in columns}
     return encoded.withColumns(merged).drop(*[f"{name}_rare" for name in columns])
 

@@ -5,10 +5,11 @@ import pytest
 
 from beckon.features.embeddings import topic_cosines
 from beckon.features.habits import invited_answers
+from beckon.operators.encoding import Encoder
 from beckon.operators.pooling import VectorTable
 from beckon.snapshots import SNAPSHOTS
 from beckon.storage.scratch import pin
-from tests.support import shuffled
+from tests.support import plan_of, rows_of, shuffled
 
 
 def test_unanswered_invitations_move_once_for_all_snapshots(spark, frame, many_partitions):
@@ -32,3 +33,11 @@ def test_short_topic_lists_travel_in_place_of_their_vectors(spark, frame, many_p
     expected = sums @ matrix[5] / np.linalg.norm(sums, axis=1) / np.linalg.norm(matrix[5])
     found = cosines.toPandas().sort_values("uid")
     assert found.cos_followed.tolist() == pytest.approx(expected) and found.cos_answered.isna().all()
+
+
+def test_ids_that_bring_their_counts_are_encoded_without_a_join(frame):
+    rows = frame("id int, id_seen bigint", (1, 5), (2, 2), (3, 1), (None, None))
+    encoder = Encoder(rows.dropna(), ["id"], "id_seen", broadcast_values=0)
+    encoded = encoder.with_frequencies(rows, with_counts=["id"])
+    assert "Join" not in plan_of(encoded)
+    assert rows_of(encoded) == rows_of(encoder.with_frequencies(rows.drop("id_seen")))
