@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from beckon.features.model_inputs import SUMMARY_COSINE, TOPIC_SUMMARIES, TopicSummaries
 from beckon.models import factorisation, network, sparse
 from beckon.models.epochs import Schedule, sigmoid
+from beckon.models.training import training_set
 from beckon.operators.pooling import VectorTable
 from beckon.storage.scratch import pin
 from tests.support import mean_log_loss, shuffled
@@ -93,3 +94,8 @@ def test_a_step_of_the_factorisation_machine_gathers_its_factors_once():
 def test_a_step_of_the_network_holds_a_hidden_layer_only_twice():
     inputs = np.random.default_rng(7).normal(size=(1000, 5))
     assert peak_bytes_of_checked_gradient(network._Layers([5, 256, 2]), inputs) < 2.5 * 1000 * 256 * 8
+
+
+def test_the_tasks_of_short_passes_grow_before_they_multiply(rows):
+    sets = [training_set(rows.select("line_no"), 50_000, count) for count in (200_000, 2_000_000, 20_000_000)]
+    assert [(own.rdd.getNumPartitions(), own.count()) for own in sets] == [(4, ROWS), (12, ROWS), (20, ROWS)]
