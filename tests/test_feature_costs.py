@@ -1,10 +1,13 @@
 """What feature building shuffles, on made-up rows."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
 from beckon.features.embeddings import topic_cosines
 from beckon.features.habits import invited_answers
+from beckon.operators import neighbours
 from beckon.operators.encoding import Encoder
 from beckon.operators.pooling import VectorTable
 from beckon.snapshots import SNAPSHOTS
@@ -41,3 +44,12 @@ def test_ids_that_bring_their_counts_are_encoded_without_a_join(frame):
     encoded = encoder.with_frequencies(rows, with_counts=["id"])
     assert "Join" not in plan_of(encoded)
     assert rows_of(encoded) == rows_of(encoder.with_frequencies(rows.drop("id_seen")))
+
+
+def test_cells_offer_no_candidate_that_the_longest_have_beaten(frame):
+    angles, schema = np.linspace(0.1, 1.4, 100), "id string, vector array<double>"
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)]) * np.where(np.arange(100) < 3, 50, 1)[:, None]
+    candidates = frame(schema, *zip(map(str, range(100)), vectors.tolist(), strict=True))
+    with mock.patch.object(neighbours, "_ranked", wraps=neighbours._ranked) as ranked:
+        found, _ = neighbours.largest_products(frame(schema, ("q", [1.0, 0.0])), candidates, 3, 2)
+    assert rows_of(found, "candidate") == rows_of(ranked.call_args.args[0], "candidate") == [("0",), ("1",), ("2",)]
