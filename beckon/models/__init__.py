@@ -1 +1 @@
-"""Classifiers of acceptance and models for proposing members, all trained by Spark MLlib."""
+"""Classifiers of acceptance and models for proposing members, all trained on Spark."""
