@@ -13,9 +13,10 @@ from beckon.operators.encoding import Encoder, key_codes
 from beckon.operators.joins import lookup
 from beckon.operators.scaling import estimated_percentile_spans, percentile_spans, with_logs, with_scaled
 from beckon.operators.slots import slot_layout, with_slot_entries
-from beckon.session import map_concurrently
+from beckon.session import map_concurrently, run_together
 from beckon.snapshots import INVITE_HISTORY_DAYS, SNAPSHOTS, Snapshot, Snapshots, history_window
 from beckon.sources.tables import Tables
+from beckon.storage.scratch import pin
 from beckon.storage.store import output_store
 
 HEAVY_TAILED_METRICS = ("word_count", "likes", "comments", "bookmarks", "thanks", "reports")
@@ -37,15 +38,25 @@ def frequency_encode_from_history(
     tables = Tables(spark, input_dir)
     categories = ["visit_freq", "cat_a", "cat_c", "cat_d"]
     columns = ["uid", "qid", "hour", "weekday", *categories]
-
-    def described(rows: DataFrame) -> DataFrame:
-        with_member = lookup(rows, tables.members.select("uid", *categories), ["uid"])
-        return with_member.withColumn("weekday", weekday("day")).select("snapshot", "line_no", *columns)
+    encodings = [f"{name}_{suffix}" for name in columns for suffix in ("rare", "freq")]
 
     def encoded(snapshot: Snapshot) -> DataFrame:
         history = history_window(tables.invites, "day", [snapshot], INVITE_HISTORY_DAYS)
-        encoder = Encoder(described(history), columns)
-        return encoder.with_frequencies(described(tables.targets([snapshot]))).drop(*columns)
+        times = ["hour", weekday("day").alias("weekday")]
+        # The history is counted before it meets anything, so its rows are never joined.
+        by_member, by_question = (history.groupBy(key).agg(F.count("*").alias(f"{key}_seen")) for key in ("uid", "qid"))
+        members, questions, by_time = run_together(
+            spark,
+            lambda: pin(by_member.join(tables.members.select("uid", *categories), "uid", "full")),
+            lambda: pin(by_question),
+            lambda: Encoder(history.groupBy(*times).count(), ["hour", "weekday"], "count"),
+        )
+        rows = tables.targets([snapshot]).select("line_no", "uid", "qid", *times)
+        rows = lookup(lookup(rows, questions, ["qid"]), members, ["uid"])
+        invited = members.where(F.col("uid_seen").isNotNull())
+        rows = Encoder(invited, ["uid", *categories], "uid_seen").with_frequencies(rows, with_counts=["uid"])
+        rows = Encoder(questions, ["qid"], "qid_seen").with_frequencies(rows, with_counts=["qid"])
+        return by_time.with_frequencies(rows).select(F.lit(snapshot.name).alias("snapshot"), "line_no", *encodings)
 
     return reduce(DataFrame.unionByName, map_concurrently(spark, encoded, snapshots))
 
