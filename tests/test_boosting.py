@@ -65,3 +65,11 @@ def test_missing_and_common_values_leave_bins_for_the_others():
     values = [MISSING, *[0.0] * 9000, *range(1, 1000)]
     (edges,) = bin_edges(pa.array([[float(value)] for value in values]), 1)
     assert MISSING < edges[0] < 0 < edges[1] < 1 and 20 < len(edges) < 32
+
+
+def test_features_may_be_computed_from_lists_while_they_are_scored(rows):
+    model = TreeExamples(rows, FEATURES, "later").fit(True, Boosting(max_depth=2, max_rounds=2))
+    listed = rows.selectExpr("line_no", "a", "c", "d", "filter(array(b, -1), x -> x >= 0) AS own")
+    computed = listed.selectExpr("*", "aggregate(own, 0, (total, x) -> total + x) AS b")
+    scores = [sorted(model.score(own).select("line_no", "probability").collect()) for own in (computed, rows)]
+    assert scores[0] == scores[1]
