@@ -8,7 +8,7 @@ import pytest
 
 from beckon.models import histograms, trees
 from beckon.models.epochs import sigmoid
-from beckon.models.forest import MISSING, bin_edges
+from beckon.models.forest import MISSING, Forest, Router, Tree, bin_edges
 from beckon.models.trees import Boosting, TreeExamples
 from beckon.storage.scratch import pin
 
@@ -73,3 +73,36 @@ def test_features_may_be_computed_from_lists_while_they_are_scored(rows):
     computed = listed.selectExpr("*", "aggregate(own, 0, (total, x) -> total + x) AS b")
     scores = [sorted(model.score(own).select("line_no", "probability").collect()) for own in (computed, rows)]
     assert scores[0] == scores[1]
+
+
+def test_trees_share_their_comparisons_and_reach_the_leaves_that_single_rows_do():
+    bins = np.random.default_rng(1).integers(0, 8, (3, 101), np.uint8)
+    shape = [[(0, 0, 3)], [(1, 1, 2)], [], [(0, 2, 5), (6, 1, 4)], *[[]] * 4, [(0, 0, 1)]]
+
+    def leaf(row):
+        node = 0
+        for splits in shape:
+            node = 2 * node + any(own == node and row[feature] > last_left for own, feature, last_left in splits)
+        return node
+
+    leaves = [leaf(row) for row in bins.T]
+    assert Router(bins).nodes(shape).tolist() == leaves
+    watched = mock.MagicMock(shape=bins.shape)
+    watched.__getitem__.side_effect = bins.__getitem__
+    margins = Forest([], 0.0, (Tree(shape, list(range(512))),) * 20).margins(watched)
+    assert (margins / 20).tolist() == leaves and watched.__getitem__.call_count == 5
+
+
+def test_nodes_with_the_same_rows_are_counted_once():
+    rng, sizes = np.random.default_rng(2), [30, 30, 4]
+    bins = np.array([rng.integers(0, size, 1001) for size in sizes], np.uint8)
+    block = histograms._Block(False, rng.integers(0, 2, 1001), bins, rng.normal(size=1001))
+    limits = [(one, other) for one in range(9) for other in range(9)]
+    wanted = [([[(0, first, own[first])], [(1, 1 - first, own[1 - first])]], [3]) for first in (0, 1) for own in limits]
+    with mock.patch.object(histograms, "_counted", wraps=histograms._counted) as counted:
+        *found, nothing = histograms._histograms(sizes, [*wanted, ([[(0, 0, 3)], []], [])], block)
+    assert sum(len(call.args[2]) for call in counted.call_args_list) == len(limits) and not len(nothing)
+    for (one, other), (histogram,) in zip(2 * limits, found, strict=True):
+        terms = (block.labels - sigmoid(block.margins) + 1j) * ((bins[0] > one) & (bins[1] > other))
+        cells = [terms[bins[feature] == value].sum() for feature, size in enumerate(sizes) for value in range(size)]
+        assert np.allclose(histogram, cells)
