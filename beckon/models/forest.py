@@ -1,6 +1,6 @@
 """Boosted trees as plain numbers that tasks can apply to a batch of rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cache, reduce
 from typing import NamedTuple
 
@@ -72,10 +72,10 @@ class Forest(NamedTuple):
     def first(self, count: int) -> "Forest":
         return self._replace(trees=self.trees[:count])
 
-    def binned(self, vectors: pa.Array) -> np.ndarray:
-        """The bins of the vectors' values, with one matrix row per feature."""
-        columns = zip(self.edges, _by_feature(vectors, len(self.edges)), strict=True)
-        return np.array([_edges_below(np.array(edges), values.copy()) for edges, values in columns])
+    def binned(self, features: Iterable[np.ndarray]) -> np.ndarray:
+        """The bins of each feature's values, with one matrix row per feature."""
+        columns = zip(self.edges, features, strict=True)
+        return np.array([_edges_below(np.array(edges), np.ascontiguousarray(values)) for edges, values in columns])
 
     def margins(self, bins: np.ndarray) -> np.ndarray:
         margins, router = np.full(bins.shape[1], self.start), Router(bins)
@@ -87,7 +87,7 @@ class Forest(NamedTuple):
 def bin_edges(vectors: pa.Array, size: int) -> list[list[float]]:
     """For each feature, edges that cut its values into about equally full bins. Missing values get their own."""
     edges = []
-    for column in _by_feature(vectors, size):
+    for column in by_feature(vectors, size):
         values, counts = np.unique(column, return_counts=True)
         cuts = np.arange(len(values) - 1)
         if len(values) > _BINS:
@@ -99,11 +99,12 @@ def bin_edges(vectors: pa.Array, size: int) -> list[list[float]]:
     return edges
 
 
+def by_feature(vectors: pa.Array, size: int) -> np.ndarray:
+    """The vectors' values, with one matrix row per feature."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), size).T
+
+
 def _edges_below(edges: np.ndarray, values: np.ndarray) -> np.ndarray:
     """What ``searchsorted`` gives, with NaN last. Comparing with all of so few edges is faster than searching."""
     edges = edges[~np.isnan(edges), np.newaxis]
     return len(edges) - (values <= edges).view(np.uint8).sum(axis=0, dtype=np.uint8)
-
-
-def _by_feature(vectors: pa.Array, size: int) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), size).T

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beckon.models.epochs import sigmoid
-from beckon.models.forest import Forest, Router, Shape, Tree
+from beckon.models.forest import Forest, Router, Shape, Tree, by_feature
 from beckon.storage.library import ship_library
 
 _BLOCK_ROWS = 150_000
@@ -111,7 +111,7 @@ def _blocks(examples: DataFrame, forest: Forest) -> RDD:
         parts, rows = [], 0
         for batch in batches:
             flags = [batch[name].to_numpy(zero_copy_only=False) for name in ("held_out", "label")]
-            parts.append((*flags, forest.binned(batch["_features"])))
+            parts.append((*flags, forest.binned(by_feature(batch["_features"], len(forest.edges)))))
             if (rows := rows + len(batch)) >= _BLOCK_ROWS:
                 yield from sealed(parts)
                 parts, rows = [], 0

@@ -99,13 +99,14 @@ class TreeModel:
         forest, shift = self.booster, math.log(self.declined_share)
 
         @F.arrow_udf("double")
-        def chance(vectors: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(forest.margins(forest.binned(vectors)) + shift))
+        def chance(*columns: pa.Array) -> pa.Array:
+            bins = forest.binned(column.fill_null(MISSING).to_numpy() for column in columns)
+            return pa.array(sigmoid(forest.margins(bins) + shift))
 
         ship_library(rows.sparkSession)
         # Spark fails on some feature expressions once it has folded them into the call. A generator keeps them out.
-        with_vectors = rows.withColumn("_features", F.explode(F.array(_vector(self.features))))
-        return with_vectors.withColumn(name, chance("_features")).drop("_features")
+        computed = rows.withColumn("_once", F.explode(F.array(F.lit(0))))
+        return computed.withColumn(name, chance(*[F.expr(f"double(`{own}`)") for own in self.features])).drop("_once")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the gain of all splits, by falling share and then by name."""
