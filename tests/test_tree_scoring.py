@@ -5,9 +5,9 @@ import pytest
 
 from beckon.models.epochs import sigmoid
 from beckon.models.forest import MISSING, Forest, Tree
-from beckon.models.trees import TreeModel
+from beckon.models.trees import TreeModel, score_together
 from beckon.storage.scratch import pin
-from tests.support import plan_of
+from tests.support import plan_of, rows_of
 
 ROWS = 4000
 FEATURES = [f"x{place}" for place in range(60)]
@@ -40,3 +40,11 @@ def test_features_reach_the_trees_as_columns(rows):
 def test_odd_values_get_the_bins_of_a_search(edges):
     values = np.array([MISSING, -np.inf, -0.0, 0.0, 1.5, 2.0, np.inf, np.nan])
     assert Forest([edges], 0.0).binned([values]).tolist() == [np.searchsorted(edges, values).tolist()]
+
+
+def test_several_models_score_in_one_exchange_with_python(rows):
+    models = {"wide": stump(FEATURES), "narrow": stump(FEATURES[3:6])}
+    together = score_together(models, rows)
+    assert plan_of(together, "simple").count("ArrowEvalPython") == 1
+    for name, model in models.items():
+        assert rows_of(together, "x0", name) == rows_of(model.score(rows), "x0", "probability")
