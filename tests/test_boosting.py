@@ -9,7 +9,7 @@ import pytest
 from beckon.models import histograms, trees
 from beckon.models.epochs import sigmoid
 from beckon.models.forest import MISSING, Forest, Router, Tree, bin_edges
-from beckon.models.trees import Boosting, TreeExamples
+from beckon.models.trees import Boosting, TreeExamples, TreeModel
 from beckon.storage.scratch import pin
 
 FEATURES = ["a", "b", "c", "d"]
@@ -106,3 +106,10 @@ def test_nodes_with_the_same_rows_are_counted_once():
         terms = (block.labels - sigmoid(block.margins) + 1j) * ((bins[0] > one) & (bins[1] > other))
         cells = [terms[bins[feature] == value].sum() for feature, size in enumerate(sizes) for value in range(size)]
         assert np.allclose(histogram, cells)
+
+
+def test_feature_sets_share_one_stored_copy_and_give_the_models_they_would_alone(rows):
+    sets, boosting = [["c"], ["d", "a", "c"]], Boosting(max_depth=2, max_rounds=3)
+    with mock.patch.object(trees, "training_set", wraps=trees.training_set) as stored:
+        models = TreeModel.fit_each(rows, sets, boosting)
+    assert stored.call_count == 1 and models == [TreeModel.fit(rows, own, boosting) for own in sets]
