@@ -5,12 +5,15 @@ import pytest
 
 from beckon.models.epochs import sigmoid
 from beckon.models.forest import MISSING, Forest, Tree
+from beckon.models.holdout import score_by_role, score_with_roles
 from beckon.models.trees import TreeModel, score_together
+from beckon.operators.sampling import with_roles
 from beckon.storage.scratch import pin
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, shuffled
 
 ROWS = 4000
 FEATURES = [f"x{place}" for place in range(60)]
+FEATURE_BYTES = 8 * ROWS * len(FEATURES)
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +51,9 @@ def test_several_models_score_in_one_exchange_with_python(rows):
     assert plan_of(together, "simple").count("ArrowEvalPython") == 1
     for name, model in models.items():
         assert rows_of(together, "x0", name) == rows_of(model.score(rows), "x0", "probability")
+
+
+def test_scores_get_their_roles_without_shuffling_the_features(spark, rows, many_partitions):
+    model, columns, found = stump(FEATURES), ("snapshot", "line_no", "label", "role", "probability"), []
+    moved = shuffled(spark, lambda: found.extend(rows_of(score_with_roles(model, rows, 0.5), *columns)))
+    assert moved < FEATURE_BYTES / 5 and found == rows_of(score_by_role(model, with_roles(rows, 0.5)), *columns)
