@@ -3,11 +3,14 @@
 import numpy as np
 import pytest
 
+from beckon.features.cold_start import with_segment
 from beckon.models.epochs import sigmoid
 from beckon.models.forest import MISSING, Forest, Tree
 from beckon.models.holdout import score_by_role, score_with_roles
+from beckon.models.segments import with_roles_and_segments
 from beckon.models.trees import TreeModel, score_together
 from beckon.operators.sampling import with_roles
+from beckon.snapshots import SNAPSHOTS
 from beckon.storage.scratch import pin
 from tests.support import plan_of, rows_of, shuffled
 
@@ -57,3 +60,11 @@ def test_scores_get_their_roles_without_shuffling_the_features(spark, rows, many
     model, columns, found = stump(FEATURES), ("snapshot", "line_no", "label", "role", "probability"), []
     moved = shuffled(spark, lambda: found.extend(rows_of(score_with_roles(model, rows, 0.5), *columns)))
     assert moved < FEATURE_BYTES / 5 and found == rows_of(score_by_role(model, with_roles(rows, 0.5)), *columns)
+
+
+def test_features_move_once_for_their_roles_and_segments(spark, rows, many_partitions):
+    invites = spark.range(60).selectExpr("string(9 * id) AS uid", "string(id) AS qid", "int(3850 + id % 18) AS day")
+    found = []
+    moved = shuffled(spark, lambda: found.extend(rows_of(with_roles_and_segments(rows, invites, SNAPSHOTS, 0.5))))
+    assert moved < 1.5 * FEATURE_BYTES and len({row[-1] for row in found}) == 4
+    assert found == rows_of(with_segment(with_roles(rows, 0.5), invites, SNAPSHOTS))
