@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from beckon.models import histograms, trees
+from beckon.models.cross_validation import folded_examples
 from beckon.models.epochs import sigmoid
 from beckon.models.forest import MISSING, Forest, Router, Tree, bin_edges
 from beckon.models.trees import Boosting, TreeExamples, TreeModel
@@ -113,3 +114,24 @@ def test_feature_sets_share_one_stored_copy_and_give_the_models_they_would_alone
     with mock.patch.object(trees, "training_set", wraps=trees.training_set) as stored:
         models = TreeModel.fit_each(rows, sets, boosting)
     assert stored.call_count == 1 and models == [TreeModel.fit(rows, own, boosting) for own in sets]
+
+
+def test_of_nodes_with_nearly_the_same_rows_only_the_differences_are_counted():
+    rng, sizes = np.random.default_rng(3), [30, 30, 2]
+    bins = np.array([rng.integers(0, size, 5003) for size in sizes], np.uint8)
+    block = histograms._Block(False, rng.integers(0, 2, 5003), bins, rng.normal(size=5003))
+    roots = [(feature, last_left) for feature in (0, 1) for last_left in range(5)]
+    wanted = [([[(0, *root)], [(1, 2, 0)]], [3]) for root in roots]
+    with mock.patch.object(histograms, "_counted", wraps=histograms._counted) as counted:
+        found = histograms._histograms(sizes, wanted, block)
+    assert sum(len(own) for call in counted.call_args_list for own in call.args[2]) < 5003
+    for (first, last_left), (histogram,) in zip(roots, found, strict=True):
+        terms = (block.labels - sigmoid(block.margins) + 1j) * ((bins[first] > last_left) & (bins[2] > 0))
+        cells = [terms[bins[feature] == value].sum() for feature, size in enumerate(sizes) for value in range(size)]
+        assert np.allclose(histogram, cells, rtol=1e-12, atol=0)
+
+
+def test_folds_that_are_fitted_side_by_side_get_larger_tasks(spark):
+    lines = spark.range(250_000).selectExpr("id AS line_no", "int(id % 2) AS label", "id % 3 AS a")
+    stored = folded_examples(lines, ["a"]).stored()
+    assert (stored.rdd.getNumPartitions(), stored.count()) == (2, 250_000)
