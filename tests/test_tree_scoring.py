@@ -6,9 +6,9 @@ import pytest
 from beckon.features.cold_start import with_segment
 from beckon.models.epochs import sigmoid
 from beckon.models.forest import MISSING, Forest, Tree
-from beckon.models.holdout import score_by_role, score_with_roles
+from beckon.models.holdout import RoleBooster, score_by_role, score_with_roles
 from beckon.models.segments import with_roles_and_segments
-from beckon.models.trees import TreeModel, score_together
+from beckon.models.trees import Boosting, TreeModel, score_together
 from beckon.operators.sampling import with_roles
 from beckon.snapshots import SNAPSHOTS
 from beckon.storage.scratch import pin
@@ -68,3 +68,12 @@ def test_features_move_once_for_their_roles_and_segments(spark, rows, many_parti
     moved = shuffled(spark, lambda: found.extend(rows_of(with_roles_and_segments(rows, invites, SNAPSHOTS, 0.5))))
     assert moved < 1.5 * FEATURE_BYTES and len({row[-1] for row in found}) == 4
     assert found == rows_of(with_segment(with_roles(rows, 0.5), invites, SNAPSHOTS))
+
+
+def test_features_are_binned_before_they_move_for_training(spark, rows, store, many_partitions):
+    def fit(own, name):
+        return RoleBooster(own, FEATURES, Boosting(max_depth=2, max_rounds=2), 0.9).fit(store.folder(name))
+
+    found = []
+    assert shuffled(spark, lambda: found.append(fit(rows, "late"))) < FEATURE_BYTES / 2
+    assert found == [fit(with_roles(rows, 0.9), "early")]
