@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from beckon.models import histograms, trees
+from beckon.models import histograms, splits, trees
 from beckon.models.cross_validation import folded_examples
 from beckon.models.epochs import sigmoid
 from beckon.models.forest import MISSING, Forest, Router, Tree, bin_edges
@@ -135,3 +135,15 @@ def test_folds_that_are_fitted_side_by_side_get_larger_tasks(spark):
     lines = spark.range(250_000).selectExpr("id AS line_no", "int(id % 2) AS label", "id % 3 AS a")
     stored = folded_examples(lines, ["a"]).stored()
     assert (stored.rdd.getNumPartitions(), stored.count()) == (2, 250_000)
+
+
+def test_the_nodes_of_a_level_are_judged_together_as_they_would_be_alone(rows):
+    def grown():
+        with mock.patch.object(splits, "_gains", wraps=splits._gains) as judged:
+            return examples.fit(True, Boosting(max_depth=6, min_leaf_rows=5, max_rounds=3)), judged.call_count
+
+    examples = TreeExamples(rows, FEATURES, "later")
+    together, few = grown()
+    with mock.patch.object(splits, "_BATCH_CELLS", 1):
+        alone, many = grown()
+    assert together == alone and few < many / 3
