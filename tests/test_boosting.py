@@ -147,3 +147,10 @@ def test_the_nodes_of_a_level_are_judged_together_as_they_would_be_alone(rows):
     with mock.patch.object(splits, "_BATCH_CELLS", 1):
         alone, many = grown()
     assert together == alone and few < many / 3
+
+
+def test_models_of_the_same_rows_bin_them_once_and_their_passes_ship_no_plan(rows):
+    with mock.patch.object(trees, "BinnedRows", wraps=trees.BinnedRows) as binned:
+        TreeModel.fit_each(rows, [["c"], ["d", "a"], FEATURES], Boosting(max_depth=1, max_rounds=1))
+    (blocks,) = {call.args[0] for call in binned.call_args_list}
+    assert binned.call_count == 3 and blocks.isCheckpointed()
