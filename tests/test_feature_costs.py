@@ -10,6 +10,7 @@ from beckon.features.habits import invited_answers
 from beckon.operators import neighbours
 from beckon.operators.encoding import Encoder
 from beckon.operators.pooling import VectorTable
+from beckon.operators.scaling import percentile_spans
 from beckon.snapshots import SNAPSHOTS
 from beckon.storage.scratch import pin
 from tests.support import plan_of, rows_of, shuffled
@@ -53,3 +54,13 @@ def test_cells_offer_no_candidate_that_the_longest_have_beaten(frame):
     with mock.patch.object(neighbours, "_ranked", wraps=neighbours._ranked) as ranked:
         found, _ = neighbours.largest_products(frame(schema, ("q", [1.0, 0.0])), candidates, 3, 2)
     assert rows_of(found, "candidate") == rows_of(ranked.call_args.args[0], "candidate") == [("0",), ("1",), ("2",)]
+
+
+def test_percentiles_do_not_move_the_name_of_a_column_with_its_values(spark):
+    def moved(name):
+        rows, spans = spark.range(1001, numPartitions=2).toDF(name), {}
+        size = shuffled(spark, lambda: spans.update(percentile_spans(rows, [name])))
+        assert spans == {name: (0, 900)}
+        return size
+
+    assert moved("x" + np.random.default_rng(0).bytes(2000).hex()) == pytest.approx(moved("x"), rel=0.1)
