@@ -1,5 +1,7 @@
 """What scoring with trees returns and moves, on made-up rows."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
@@ -77,3 +79,12 @@ def test_features_are_binned_before_they_move_for_training(spark, rows, store, m
     found = []
     assert shuffled(spark, lambda: found.append(fit(rows, "late"))) < FEATURE_BYTES / 2
     assert found == [fit(with_roles(rows, 0.9), "early")]
+
+
+def test_trees_are_walked_once_for_many_batches_and_every_row_keeps_its_score(spark):
+    lines, model = spark.range(130_000, numPartitions=1).selectExpr("id % 7 AS x"), stump(["x"])
+    # These log-odds tell how many rows were scored at once.
+    sizes = SimpleNamespace(binned=model.booster.binned, margins=lambda bins: np.log(np.full(bins.size, bins.size)))
+    found = score_together({"chance": model, "together": TreeModel(("x",), sizes)}, lines).toArrow().to_pandas()
+    assert np.allclose(found.chance, sigmoid(np.where(found.x > 0.5, 1.0, -1.0)))
+    assert set((found.together / (1 - found.together)).round()) == {100_000, 30_000}
