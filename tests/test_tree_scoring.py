@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from beckon.features.cold_start import with_segment
+from beckon.models.ensembles import OCCASION, occasion_scores
 from beckon.models.epochs import sigmoid
 from beckon.models.forest import MISSING, Forest, Tree
 from beckon.models.holdout import RoleBooster, score_by_role, score_with_roles
@@ -88,3 +89,9 @@ def test_trees_are_walked_once_for_many_batches_and_every_row_keeps_its_score(sp
     found = score_together({"chance": model, "together": TreeModel(("x",), sizes)}, lines).toArrow().to_pandas()
     assert np.allclose(found.chance, sigmoid(np.where(found.x > 0.5, 1.0, -1.0)))
     assert set((found.together / (1 - found.together)).round()) == {100_000, 30_000}
+
+
+def test_repeated_invitations_get_one_base_score_without_shuffling_the_features(spark, rows, many_partitions):
+    once, model, found = rows.selectExpr("*", "3861 AS day", "int(NULL) AS hour"), stump(FEATURES), []
+    moved = shuffled(spark, lambda: found.extend(rows_of(occasion_scores(model, once.union(once), "base"))))
+    assert moved < FEATURE_BYTES / 5 and found == rows_of(model.score(once, "base"), *OCCASION, "base")
